@@ -13,18 +13,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chunkwise.functions.buckets import chunk_end, chunk_start, month_start, next_month, window_key
 from chunkwise.functions.fingerprint import source_fingerprint
 from chunkwise.functions.timetext import parse_timestamp_text
+from chunkwise.operators import ledger as L
 from chunkwise.operators import normalize as N
+from chunkwise.operators import profile as Prof
+from chunkwise.operators import progress as P
 from chunkwise.operators import reconcile as R
-from chunkwise.operators.windows import in_range, tag_job_windows, tag_many_jobs
+from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs
 from chunkwise.plans.config import job_config, job_config_validation as _validation, job_plans
 from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
 from chunkwise.sources.relation import FILES, JDBC, read_job_source
-from chunkwise.tables import Tables
+from chunkwise.session import checkpoint_root
+from chunkwise.tables import TRADE_COLUMNS, Tables
 
 # The target table the given ``target_trades`` rows stand for.
 MAIN_TARGET = "lake.market.trades"
@@ -301,3 +306,229 @@ def empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     spine = _spine(jobs)
     return (spine.join(src.select(*R.JOB_WINDOW).distinct(), R.JOB_WINDOW, "left_anti")
             .select("job_id", "dataset", "range_start", "range_end"))
+
+
+# Ledger and control table ---------------------------------------------------
+
+
+def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.ledger_current_state(Tables(spark, data_dir).load_ledger)
+
+
+def ledger_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return L.ledger_integrity_check(tables.load_ledger, tables.load_jobs)
+
+
+def window_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.window_attempt_history(Tables(spark, data_dir).load_ledger)
+
+
+def window_load_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.window_load_durations(Tables(spark, data_dir).load_ledger)
+
+
+def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return L.failure_report(tables.load_ledger, tables.load_control)
+
+
+def job_progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return P.job_progress_summary(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
+
+
+def control_pending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return P.control_pending_windows(job_plans(tables.load_jobs), tables.load_control, tables.load_ledger)
+
+
+def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return P.fingerprint_drift(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
+
+
+def window_plan_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return P.window_plan_overlaps(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
+
+
+def stuck_running_windows(spark: SparkSession, data_dir: str, as_of: str = "2025-03-01T00:00:00Z",
+                          max_age_hours: float = 6.0) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    cutoff = _utc_micros(spark, as_of) - int(max_age_hours * 3_600_000_000)
+    return P.stuck_running_windows(job_plans(tables.load_jobs), tables.load_ledger,
+                                   tables.load_control, cutoff)
+
+
+def pending_windows(ctx: JobContext, skip_running: bool = False) -> DataFrame:
+    """Planned windows of a ledger job still to load, with their state (NULL: new)."""
+    states = L.window_states(ctx.tables.load_ledger)
+    planned = ctx.spine.join(states, L.WINDOW_KEY, "left")
+    skip = [L.DONE] + ([L.RUNNING] if skip_running else [])
+    return planned.where(F.col("status").isNull() | ~F.col("status").isin(*skip))
+
+
+def _window_ranges(windows: DataFrame) -> list[tuple[int, int]]:
+    """Contiguous ranges covering the given windows (metadata only)."""
+    bounds = windows.select(F.unix_micros("range_start").alias("s"),
+                            F.unix_micros("range_end").alias("e")).collect()
+    return merged_ranges([(r["s"], r["e"]) for r in bounds])
+
+
+def pending_window_rows(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                        dataset: str = "ticks", skip_running: bool = False) -> DataFrame:
+    """Normalized source rows of every planned window that still needs loading.
+
+    The pending windows become a few range predicates that reach the scan.
+    """
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    ranges = _window_ranges(pending_windows(ctx, skip_running))
+    if not ranges:
+        rows = R.job_window_rows(spark, ctx.job, ctx.relations).limit(0)
+    else:
+        rows = R.job_window_rows(spark, ctx.job, ctx.relations, ranges=ranges)
+    return rows.select(*TRADE_COLUMNS, "range_start", "range_end")
+
+
+def backfill_dry_run(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                     dataset: str = "ticks", skip_running: bool = False) -> DataFrame:
+    """Windows a run would load, why, and their source rows; nothing is written."""
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    pending = pending_windows(ctx, skip_running)
+    ranges = _window_ranges(pending)
+    raw = read_job_source(spark, ctx.job, ranges or None, ctx.relations)
+    counts = R.count_by_window(tag_job_windows(raw, ctx.job), "src_row_count")
+    out = pending.join(counts, R.JOB_WINDOW, "left").fillna(0, subset=["src_row_count"])
+    return out.select("job_id", "dataset", "range_start", "range_end",
+                      F.coalesce("status", F.lit("NEW")).alias("pending_reason"), "src_row_count")
+
+
+def late_rows_after_done(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per DONE window of ledger jdbc jobs: source rows that arrived after it was read."""
+    tables = Tables(spark, data_dir)
+    jobs = job_plans(tables.load_jobs).where(
+        (F.col("store_type") == "ledger") & (F.col("source_type") == JDBC)
+        & (F.col("relation") == "ticks"))
+    planned = plan_windows(jobs).select(*L.WINDOW_KEY)
+    done = P.done_read_times(tables.load_ledger).join(planned, L.WINDOW_KEY)
+    rows = tag_many_jobs(tables.ticks, jobs, F.col("trade_timestamp")).select(
+        *L.WINDOW_KEY, "ingested_at")
+    late = rows.join(done, L.WINDOW_KEY).where(F.col("ingested_at") > F.col("read_at"))
+    return late.groupBy(*L.WINDOW_KEY, "read_at").agg(
+        F.count(F.lit(1)).alias("late_row_count"), F.max("ingested_at").alias("last_ingested_at"))
+
+
+def window_settle_time(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                       dataset: str = "ticks") -> DataFrame:
+    """Per window with rows: how long after it closes its rows finish arriving."""
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    raw = tag_job_windows(read_job_source(spark, ctx.job, None, ctx.relations), ctx.job)
+    keys = ["job_id", "dataset", "range_start", "range_end"]
+    return Prof.settle_times(raw, keys).select(*keys, "row_count", "settle_p99_us", "settle_max_us")
+
+
+def approx_window_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                         dataset: str = "ticks", fraction: float | None = None) -> DataFrame:
+    """Cheap per-window row estimates for sizing batches.
+
+    By default only the timestamp column is read (column pruning and pushed
+    range filters, no normalization); with ``fraction`` a Bernoulli sample of
+    rows is counted and scaled up.
+    """
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    ts = ctx.job["timestamp_column"]
+    raw = read_job_source(spark, ctx.job, None, ctx.relations).select(ts)
+    if fraction is not None:
+        raw = raw.sample(fraction=fraction, seed=17)
+    counts = tag_job_windows(raw, ctx.job).groupBy(*R.JOB_WINDOW).agg(
+        (F.count(F.lit(1)) / F.lit(fraction or 1.0)).alias("estimated_rows"))
+    out = ctx.spine.join(counts, R.JOB_WINDOW, "left").fillna(0.0, subset=["estimated_rows"])
+    return out.select("job_id", "dataset", "range_start", "range_end",
+                      F.col("estimated_rows").cast("double").alias("estimated_rows"))
+
+
+def approx_distinct_ticks_per_window(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                                     dataset: str = "ticks", rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct tick ids per window, with the exact row count."""
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    raw = tag_job_windows(read_job_source(spark, ctx.job, None, ctx.relations), ctx.job)
+    return raw.groupBy("job_id", "dataset", "range_start", "range_end").agg(
+        F.approx_count_distinct("tick_id", rsd).cast("double").alias("distinct_ticks"),
+        F.count(F.lit(1)).alias("rows_total"))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prof.price_quantiles(Tables(spark, data_dir).ticks)
+
+
+def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prof.export_file_quality(as_text(Tables(spark, data_dir).tick_exports))
+
+
+def sampled_row_check(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                      dataset: str = "ticks", fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A Bernoulli sample of target rows, each checked for an equal normalized source row.
+
+    The sample is checkpointed so its rows stay fixed if tasks rerun; the
+    check is a null-safe semi-join on the window, the tick id and all other
+    columns, shuffled on the window and tick id (tick ids repeat only on exact
+    copies, so this key is not skewed).
+    """
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    checkpoint_root(spark)
+    target = ctx.target_rows().select(*R.JOB_WINDOW, "range_end", *TRADE_COLUMNS)
+    sample = (target.where(F.rand(seed) < F.lit(fraction))
+              .withColumn("sample_id", F.monotonically_increasing_id()).checkpoint())
+    source = ctx.source_rows().select(*R.JOB_WINDOW, *TRADE_COLUMNS)
+    s, c = sample.alias("s"), source.alias("c")
+    cond = [F.col(f"s.{k}") == F.col(f"c.{k}") for k in R.JOB_WINDOW + ["tick_id"]]
+    cond += [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in TRADE_COLUMNS if k != "tick_id"]
+    found = s.join(c, cond, "left_semi").select("sample_id", F.lit(True).alias("found"))
+    out = sample.join(found, "sample_id", "left")
+    return out.select("job_id", "dataset", "range_start", "range_end", "tick_id", "trade_timestamp",
+                      F.coalesce("found", F.lit(False)).alias("found"))
+
+
+def late_row_forecast(spark: SparkSession, data_dir: str, chunk_days: int = 7,
+                      horizon_days: int = 60) -> DataFrame:
+    """Forecast the late rows each recently closed window will still receive.
+
+    The data's own clock is the latest ``ingested_at``.  From windows closed
+    more than ``horizon_days`` ago (whose arrivals are complete), the share of
+    a window's rows that has arrived ``d`` whole days after it closed gives a
+    completion curve.  A recently closed window of age ``d`` that has
+    received ``r`` rows is forecast to receive ``r / share(d) - r`` more.
+    Ledger windows with the same bounds report when they were last loaded
+    and with how many rows.
+    """
+    tables = Tables(spark, data_dir)
+    ticks = tables.ticks.select("trade_timestamp", "ingested_at")
+    now_us = ticks.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    day = 86_400_000_000
+    rows = ticks.where(F.col("trade_timestamp").isNotNull()).select(
+        chunk_start("trade_timestamp", chunk_days).alias("range_start"),
+        chunk_end("trade_timestamp", chunk_days).alias("range_end"), "ingested_at")
+    lag_days = F.greatest(F.lit(0), F.floor((F.unix_micros("ingested_at") - F.unix_micros("range_end")) / day))
+    closed_long_ago = F.unix_micros("range_end") < F.lit(now_us - horizon_days * day)
+    history = (rows.where(closed_long_ago).select(lag_days.alias("lag_day"))
+               .groupBy("lag_day").agg(F.count(F.lit(1)).alias("n")))
+    # One row per lag day (bounded by the longest observed delay): ordered on one task.
+    total = F.sum("n").over(Window.partitionBy())
+    curve = history.withColumn("share", F.sum("n").over(Window.orderBy("lag_day")) / total)
+    recent = rows.where(~closed_long_ago & (F.unix_micros("range_end") <= F.lit(now_us)))
+    received = recent.groupBy("range_start", "range_end").agg(F.count(F.lit(1)).alias("received_rows"))
+    age = F.floor((F.lit(now_us) - F.unix_micros("range_end")) / day)
+    received = received.withColumn("age_days", age.cast("long"))
+    share = (received.join(curve.select("lag_day", "share"),
+                           F.col("lag_day") <= F.col("age_days"), "left")
+             .groupBy("range_start", "range_end", "received_rows", "age_days")
+             .agg(F.max("share").alias("arrived_share")))
+    forecast = F.when(F.col("arrived_share") > 0,
+                      F.col("received_rows") / F.col("arrived_share") - F.col("received_rows"))
+    loads = L.window_states(tables.load_ledger).where(F.col("status") == L.DONE).groupBy(
+        "range_start", "range_end").agg(F.max("done_src_row_count").alias("loaded_rows"))
+    return (share.withColumn("forecast_late_rows", F.round(forecast, 1))
+            .join(loads, ["range_start", "range_end"], "left")
+            .select("range_start", "range_end", "age_days", "received_rows", "arrived_share",
+                    "forecast_late_rows", "loaded_rows"))
