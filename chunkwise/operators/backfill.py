@@ -68,7 +68,8 @@ class BackfillOptions:
     ``windows_per_batch`` of None loads all pending windows as one batch;
     ``stop`` ends the run at the first FAILED window (``window``), after the
     batch holding one (``batch``), or never; ``windows`` restricts the run
-    to the given window starts (epoch µs).
+    to the given window starts (epoch µs); ``reload_done`` loads those
+    windows even when they are DONE (a reload after late rows).
     """
 
     skip_running: bool = False
@@ -79,6 +80,7 @@ class BackfillOptions:
     transform: Callable[[DataFrame], DataFrame] | None = None
     windows: frozenset[int] | None = None
     stage_source: bool = True
+    reload_done: bool = False
 
 
 @dataclass
@@ -109,9 +111,10 @@ def files_fingerprint() -> F.Column:
 class LedgerProgress:
     """Progress in an append-only ledger of events."""
 
-    def __init__(self, store: LedgerStore):
+    def __init__(self, store: LedgerStore, clock_us: int | None = None):
         self.store = store
         self.start_seq = store.max_seq()
+        self.clock_us = clock_us
 
     def states(self, job: dict) -> dict[int, str | None]:
         ev = self.store.read().where((F.col("job_id") == job["job_id"]) & (F.col("dataset") == job["dataset"]))
@@ -128,6 +131,8 @@ class LedgerProgress:
                                          "dst_row_count long, error string")
         df = df.withColumns({"range_start": F.timestamp_micros("s"),
                              "range_end": F.timestamp_micros("e")}).drop("s", "e")
+        if self.clock_us is not None:
+            df = df.withColumn("event_at", F.timestamp_micros(F.lit(self.clock_us)))
         self.store.append(df)
 
     def claim(self, spark: SparkSession, job: dict, windows: list[PlannedWindow]) -> None:
@@ -232,7 +237,8 @@ class Backfill:
                               states.get((r["s"], r["e"]))) for r in rows]
 
     def pending(self, plan: list[PlannedWindow]) -> list[PlannedWindow]:
-        skip = {DONE} | ({RUNNING} if self.options.skip_running else set())
+        skip = set() if self.options.reload_done else {DONE}
+        skip |= {RUNNING} if self.options.skip_running else set()
         out = [w for w in plan if w.status not in skip]
         if self.options.windows is not None:
             out = [w for w in out if w.start_us in self.options.windows]

@@ -46,19 +46,13 @@ def window_states(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_current_state(ledger: DataFrame) -> DataFrame:
-    """One current row per window, in the shape of the control table.
-
-    ``fingerprint`` and ``started_at`` come from the highest-seq RUNNING
-    event; ``finished_at`` from the highest-seq DONE or FAILED event when it
-    follows that claim; counts from the highest-seq DONE event; ``last_error``
-    from the highest-seq FAILED event (a later DONE does not clear it).
-    """
+def ledger_fold() -> list[Column]:
+    """Aggregates folding a window's events into its current state (see below)."""
     running = F.col("status") == RUNNING
     outcome = F.col("status").isin(DONE, FAILED)
     done = F.col("status") == DONE
     failed = F.col("status") == FAILED
-    folded = ledger.groupBy(*WINDOW_KEY).agg(
+    return [
         F.max_by("status", "seq").alias("status"),
         _last_by(F.col("fingerprint"), running).alias("fingerprint"),
         _last_by(F.col("event_at"), running).alias("started_at"),
@@ -68,13 +62,28 @@ def ledger_current_state(ledger: DataFrame) -> DataFrame:
         _last_by(F.col("src_row_count"), done).alias("src_row_count"),
         _last_by(F.col("dst_row_count"), done).alias("dst_row_count"),
         _last_by(F.col("error"), failed).alias("last_error"),
-    )
+    ]
+
+
+def finish_current_state(folded: DataFrame) -> DataFrame:
+    """Final projection of ``ledger_fold`` into the control-table shape."""
     finished = F.when(F.col("__out_seq") > F.col("__run_seq"), F.col("__out_at"))
     return folded.select(*WINDOW_KEY, "status", "fingerprint", "started_at",
                          finished.alias("finished_at"), "src_row_count", "dst_row_count",
                          "last_error")
 
 
+def ledger_current_state(ledger: DataFrame) -> DataFrame:
+    """One current row per window, in the shape of the control table.
+
+    ``fingerprint`` and ``started_at`` come from the highest-seq RUNNING
+    event; ``finished_at`` from the highest-seq DONE or FAILED event when it
+    follows that claim; counts from the highest-seq DONE event; ``last_error``
+    from the highest-seq FAILED event (a later DONE does not clear it).
+    """
+    return finish_current_state(ledger.groupBy(*WINDOW_KEY).agg(*ledger_fold()))
+
+
 def window_attempt_history(ledger: DataFrame) -> DataFrame:
     """Claims, failures, outcomes, first claim and final status per window."""
     s = F.col("status")

@@ -28,7 +28,7 @@ from chunkwise.plans.config import job_config, job_config_validation as _validat
 from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
 from chunkwise.sources.relation import FILES, JDBC, read_job_source
-from chunkwise.session import checkpoint_root
+from chunkwise.session import checkpoint_root, scratch_path
 from chunkwise.tables import TRADE_COLUMNS, Tables
 
 # The target table the given ``target_trades`` rows stand for.
@@ -173,10 +173,15 @@ def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rejected rows of both sources; written to ``quarantine_path`` when given."""
+    """Rejected rows of both sources, written to a quarantine table and read back.
+
+    Without ``quarantine_path`` the table goes to a fresh folder under the
+    session's checkpoint root.
+    """
     tables = Tables(spark, data_dir)
     rejects = N.normalize_quarantine(tables.ticks, tables.tick_exports)
-    return rejects if quarantine_path is None else N.write_quarantine(rejects, quarantine_path)
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    return N.write_quarantine(rejects, path)
 
 
 # Buckets ------------------------------------------------------------------
@@ -532,3 +537,42 @@ def late_row_forecast(spark: SparkSession, data_dir: str, chunk_days: int = 7,
             .join(loads, ["range_start", "range_end"], "left")
             .select("range_start", "range_end", "age_days", "received_rows", "arrived_share",
                     "forecast_late_rows", "loaded_rows"))
+
+
+# Largest plan matched to rows through a broadcast table of window bounds.
+MAX_BROADCAST_WINDOWS = 1_000_000
+
+
+def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "exports-2024",
+                       dataset: str = "exports") -> DataFrame:
+    """Lines a raw-text range filter returns for a window but whose parsed time lies elsewhere.
+
+    A source that compares the trade time text with the bounds written
+    ``yyyy-MM-ddTHH:mm:ssZ`` (code-point order) returns lines with offsets,
+    spaces or junk for the wrong window; those lines must fail the window
+    before anything is written.  The plan's bound texts are broadcast after a
+    size check and matched with a range condition.
+    """
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    n = ctx.spine.count()
+    if n > MAX_BROADCAST_WINDOWS:
+        raise ValueError(f"plan of {n} windows exceeds the broadcast limit {MAX_BROADCAST_WINDOWS}")
+    bounds = ctx.spine.select("job_id", "dataset", "range_start", "range_end",
+                              F.date_format("range_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("lo"),
+                              F.date_format("range_end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("hi"))
+    lines = read_job_source(spark, ctx.job, None, ctx.relations).select(
+        "line_id", F.col(ctx.job["timestamp_column"]).alias("raw_trade_timestamp"))
+    t = F.col("raw_trade_timestamp")
+    returned = lines.where(t.isNotNull()).join(
+        F.broadcast(bounds), (t >= F.col("lo")) & (t < F.col("hi")))
+    parsed = parse_timestamp_text(t)
+    out = returned.withColumn("parsed_trade_timestamp", parsed)
+    p = F.col("parsed_trade_timestamp")
+    return (out.where(p.isNull() | (p < F.col("range_start")) | (p >= F.col("range_end")))
+            .select("job_id", "dataset", "range_start", "range_end", "line_id",
+                    "raw_trade_timestamp", "parsed_trade_timestamp"))
+
+
+# Reference SQL (DuckDB) for queries whose result SQL can state ------------------
+
+REFERENCE_SQL: dict[str, str] = {}
