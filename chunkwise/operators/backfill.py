@@ -133,7 +133,7 @@ class LedgerProgress:
                              "range_end": F.timestamp_micros("e")}).drop("s", "e")
         if self.clock_us is not None:
             df = df.withColumn("event_at", F.timestamp_micros(F.lit(self.clock_us)))
-        self.store.append(df)
+        self.store.append(df, max_seq=seq0 + len(data))
 
     def claim(self, spark: SparkSession, job: dict, windows: list[PlannedWindow]) -> None:
         self._events(spark, job, [(w.start_us, w.end_us, RUNNING, w.fingerprint, None, None, None)

@@ -186,6 +186,7 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = pin_utc(spark)
         self.path = path
+        self._max_seq: int | None = None
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -193,13 +194,21 @@ class LedgerStore:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
     def max_seq(self) -> int:
-        value = self.read().agg(F.max("seq")).first()[0]
-        return 0 if value is None else int(value)
-
-    def append(self, events: DataFrame) -> None:
-        """Append events (columns of the ledger schema; ``event_at`` defaults to now)."""
+        """Largest ``seq``; read once, then followed through this store's appends."""
+        if self._max_seq is None:
+            value = self.read().agg(F.max("seq")).first()[0]
+            self._max_seq = 0 if value is None else int(value)
+        return self._max_seq
+
+    def append(self, events: DataFrame, max_seq: int | None = None) -> None:
+        """Append events (columns of the ledger schema; ``event_at`` defaults to now).
+
+        ``max_seq``, when the caller knows it, keeps the store's view of the
+        largest seq without reading the ledger again.
+        """
         if "event_at" not in events.columns:
             events = events.withColumn("event_at", F.current_timestamp())
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in events.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
         events.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
+        self._max_seq = None if max_seq is None or self._max_seq is None else max(self._max_seq, max_seq)

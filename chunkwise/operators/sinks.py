@@ -21,15 +21,24 @@ table (Iceberg and other v2 tables) is written through ``writeTo``.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkwise.functions.buckets import utc_day
 from chunkwise.operators.windows import in_ranges
-from chunkwise.session import exists, list_children, pin_utc
+from chunkwise.session import list_children, pin_utc
 
 APPEND, OVERWRITE_PARTITIONS = "append", "overwrite_partitions"
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def utc_date(micros: int) -> date:
+    """UTC calendar day of an epoch-microsecond instant."""
+    return (_EPOCH + timedelta(microseconds=micros)).date()
 WRITE_MODES = (APPEND, OVERWRITE_PARTITIONS)
 DAY_COLUMN = "ts_day"
 
@@ -55,28 +64,40 @@ class DayPartitionedTable:
         return T.StructType(list(self.schema.fields) + [T.StructField(DAY_COLUMN, T.DateType())])
 
     def has_data(self) -> bool:
-        return exists(self.spark, self.path) and any(
-            n.startswith(f"{DAY_COLUMN}=") for n in list_children(self.spark, self.path))
+        return bool(self.days())
 
     def read(self, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
         """The table's rows (declared columns only); empty when it has no data files.
 
-        With ``ranges`` (epoch-µs half-open bounds) only rows in them are
-        returned, and only the day partitions they touch are listed.
+        With ``ranges`` (epoch-µs half-open bounds) only the day folders the
+        ranges touch are listed and read, then rows are filtered to the
+        ranges; the rest of the table is never listed.
         """
-        if not self.has_data():
-            return self.spark.createDataFrame([], self.schema)
-        df = (self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
-              .parquet(self.path))
+        days = self.days()
         if ranges is not None:
-            days = F.lit(False)
+            wanted = set()
             for lo, hi in ranges:
-                lo_day = utc_day(F.timestamp_micros(F.lit(lo)))
-                hi_day = utc_day(F.timestamp_micros(F.lit(hi - 1)))
-                days = days | ((F.col(DAY_COLUMN) >= lo_day) & (F.col(DAY_COLUMN) <= hi_day))
-            df = df.where(days).where(in_ranges(F.col(self.ts_col), ranges))
+                first, last = utc_date(lo), utc_date(hi - 1)
+                wanted |= {d for d in days if first <= d <= last}
+            days = sorted(wanted)
+        if not days:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        if ranges is None:
+            df = reader.parquet(self.path)
+        else:
+            df = reader.parquet(*[f"{self.path}/{DAY_COLUMN}={d.isoformat()}" for d in days])
+            df = df.where(in_ranges(F.col(self.ts_col), ranges))
         return df.select(*self.columns)
 
+    def days(self) -> list[date]:
+        """Day partitions present, from one listing of the table folder."""
+        out = []
+        for name in list_children(self.spark, self.path):
+            if name.startswith(f"{DAY_COLUMN}="):
+                out.append(date.fromisoformat(name.split("=", 1)[1]))
+        return sorted(out)
+
     def write(self, df: DataFrame, mode: str) -> None:
         """Write rows by day partition: append, or replace the days receiving rows."""
         check_write_mode(mode)
