@@ -573,6 +573,161 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
                     "raw_trade_timestamp", "parsed_trade_timestamp"))
 
 
-# Reference SQL (DuckDB) for queries whose result SQL can state ------------------
+# Reference SQL (DuckDB) ---------------------------------------------------------
+#
+# Each statement runs over the loader's tables registered as views under their
+# own names and states what the query of the same name returns; timestamps are
+# returned as naive UTC values.  The tests compare each report with it.
+
+
+def _spine_sql(job_id: str, dataset: str) -> str:
+    """CTEs ``j`` (the job's settings) and ``spine`` (its windows) in DuckDB SQL."""
+    return f"""
+j AS (
+  SELECT CAST(replace(windowing."start", 'Z', '') AS TIMESTAMP) AS s,
+         CAST(replace(windowing."end", 'Z', '') AS TIMESTAMP) AS e,
+         CAST(trim(coalesce(windowing.chunk_days, '7')) AS INTEGER) AS n,
+         source.symbol AS sym
+  FROM load_jobs
+  WHERE coalesce(job_id, legacy_job_id) = '{job_id}' AND dataset = '{dataset}'),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 MONTH)) AS m,
+         e, n, sym
+  FROM j),
+spine AS (
+  SELECT '{job_id}' AS job_id, '{dataset}' AS dataset,
+         m + to_days(CAST(k * n AS INTEGER)) AS range_start,
+         least(m + to_days(CAST((k + 1) * n AS INTEGER)), m + INTERVAL 1 MONTH, e) AS range_end, sym
+  FROM months, range(0, 31) r(k)
+  WHERE m + to_days(CAST(k * n AS INTEGER)) < least(m + INTERVAL 1 MONTH, e))"""
+
+
+TICKS_UTC_SQL = """
+  SELECT tick_id, symbol, venue, timezone('UTC', trade_timestamp) AS trade_timestamp,
+         timezone('UTC', dispatcher_time) AS dispatcher_time, price, volume, side,
+         timezone('UTC', ingested_at) AS ingested_at, conditions, meta, note
+"""
+
+TIME_RANGE_FILTER_SQL = TICKS_UTC_SQL + """
+  FROM ticks
+  WHERE trade_timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    AND trade_timestamp < TIMESTAMPTZ '2024-01-08 00:00:00+00'
+"""
+
+TARGET_TABLE_SCAN_SQL = TICKS_UTC_SQL + """
+  FROM target_trades
+  WHERE trade_timestamp >= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+    AND trade_timestamp < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+"""
+
+MONTH_CHUNK_BUCKETS_SQL = """
+WITH t AS (SELECT timezone('UTC', trade_timestamp) AS ts FROM ticks WHERE trade_timestamp IS NOT NULL),
+c AS (SELECT date_trunc('month', ts) AS m,
+             date_trunc('month', ts) + to_days(CAST(((day(ts) - 1) // 7) * 7 AS INTEGER)) AS chunk_start
+      FROM t)
+SELECT chunk_start, least(chunk_start + INTERVAL 7 DAY, m + INTERVAL 1 MONTH) AS chunk_end,
+       count(*) AS row_count
+FROM c GROUP BY ALL
+"""
+
+SOURCE_WINDOW_COUNTS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+src AS (SELECT timezone('UTC', trade_timestamp) AS ts, symbol FROM ticks)
+SELECT job_id, dataset, range_start, range_end,
+       (SELECT count(*) FROM src WHERE ts >= range_start AND ts < range_end
+          AND (spine.sym IS NULL OR src.symbol = spine.sym)) AS src_row_count
+FROM spine
+"""
+
+TARGET_WINDOW_COUNTS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+dst AS (SELECT timezone('UTC', trade_timestamp) AS ts FROM target_trades)
+SELECT job_id, dataset, range_start, range_end,
+       (SELECT count(*) FROM dst WHERE ts >= range_start AND ts < range_end) AS dst_row_count
+FROM spine
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+src AS (SELECT timezone('UTC', trade_timestamp) AS ts, symbol FROM ticks),
+dst AS (SELECT timezone('UTC', trade_timestamp) AS ts FROM target_trades),
+counted AS (
+  SELECT job_id, dataset, range_start, range_end,
+         (SELECT count(*) FROM src WHERE ts >= range_start AND ts < range_end
+            AND (spine.sym IS NULL OR src.symbol = spine.sym)) AS src_row_count,
+         (SELECT count(*) FROM dst WHERE ts >= range_start AND ts < range_end) AS dst_row_count
+  FROM spine)
+SELECT job_id, dataset, range_start, range_end,
+       strftime(range_start, '%Y-%m-%dT%H:%M:%S') || '+00:00__' || strftime(range_end, '%Y-%m-%dT%H:%M:%S')
+         || '+00:00' AS window_key,
+       src_row_count, dst_row_count, src_row_count = dst_row_count AS matched
+FROM counted
+"""
+
+LEDGER_CURRENT_STATE_SQL = """
+SELECT job_id, dataset, timezone('UTC', range_start) AS range_start, timezone('UTC', range_end) AS range_end,
+       arg_max_null(status, seq) AS status,
+       arg_max_null(fingerprint, seq) FILTER (WHERE status = 'RUNNING') AS fingerprint,
+       timezone('UTC', arg_max_null(event_at, seq) FILTER (WHERE status = 'RUNNING')) AS started_at,
+       CASE WHEN max(seq) FILTER (WHERE status IN ('DONE', 'FAILED'))
+                 > max(seq) FILTER (WHERE status = 'RUNNING')
+            THEN timezone('UTC', arg_max_null(event_at, seq) FILTER (WHERE status IN ('DONE', 'FAILED')))
+       END AS finished_at,
+       arg_max_null(src_row_count, seq) FILTER (WHERE status = 'DONE') AS src_row_count,
+       arg_max_null(dst_row_count, seq) FILTER (WHERE status = 'DONE') AS dst_row_count,
+       arg_max_null(error, seq) FILTER (WHERE status = 'FAILED') AS last_error
+FROM load_ledger
+GROUP BY job_id, dataset, range_start, range_end
+"""
+
+WINDOW_ATTEMPT_HISTORY_SQL = """
+SELECT job_id, dataset, timezone('UTC', range_start) AS range_start, timezone('UTC', range_end) AS range_end,
+       count(*) FILTER (WHERE status = 'RUNNING') AS attempts,
+       count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       count(*) FILTER (WHERE status = 'DONE') AS done_events,
+       timezone('UTC', min(event_at) FILTER (WHERE status = 'RUNNING')) AS first_claim_at,
+       timezone('UTC', arg_max_null(event_at, seq)) AS last_event_at,
+       arg_max_null(status, seq) AS final_status
+FROM load_ledger
+GROUP BY job_id, dataset, range_start, range_end
+"""
+
+WINDOW_LOAD_DURATIONS_SQL = """
+SELECT seq, job_id, dataset, timezone('UTC', range_start) AS range_start, timezone('UTC', range_end) AS range_end,
+       epoch_us(event_at) - epoch_us(claim_at) AS duration_us
+FROM (
+  SELECT *, last_value(CASE WHEN status = 'RUNNING' THEN event_at END IGNORE NULLS) OVER (
+           PARTITION BY job_id, dataset, range_start, range_end ORDER BY seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS claim_at
+  FROM load_ledger)
+WHERE status = 'DONE' AND claim_at IS NOT NULL
+"""
+
+FAILURE_REPORT_SQL = """
+SELECT 'ledger' AS store, job_id, dataset, timezone('UTC', range_start) AS range_start,
+       timezone('UTC', range_end) AS range_end,
+       arg_max_null(error, seq) FILTER (WHERE status = 'FAILED') AS last_error,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS INTEGER) AS failures,
+       arg_max_null(src_row_count, seq) FILTER (WHERE status = 'FAILED') AS src_row_count,
+       arg_max_null(dst_row_count, seq) FILTER (WHERE status = 'FAILED') AS dst_row_count
+FROM load_ledger
+GROUP BY job_id, dataset, range_start, range_end
+HAVING arg_max_null(status, seq) = 'FAILED'
+UNION ALL
+SELECT 'control', job_id, dataset, timezone('UTC', range_start), timezone('UTC', range_end), last_error,
+       1, src_row_count, dst_row_count
+FROM load_control WHERE status = 'FAILED'
+"""
 
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "time_range_filter": TIME_RANGE_FILTER_SQL,
+    "target_table_scan": TARGET_TABLE_SCAN_SQL,
+    "month_chunk_buckets": MONTH_CHUNK_BUCKETS_SQL,
+    "source_window_counts": SOURCE_WINDOW_COUNTS_SQL,
+    "target_window_counts": TARGET_WINDOW_COUNTS_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "ledger_current_state": LEDGER_CURRENT_STATE_SQL,
+    "window_attempt_history": WINDOW_ATTEMPT_HISTORY_SQL,
+    "window_load_durations": WINDOW_LOAD_DURATIONS_SQL,
+    "failure_report": FAILURE_REPORT_SQL,
+}
