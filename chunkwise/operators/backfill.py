@@ -49,7 +49,7 @@ from chunkwise.operators.windows import merged_ranges, tag_job_windows
 from chunkwise.plans.config import job_config, job_plans
 from chunkwise.plans.spine import plan_windows
 from chunkwise.functions.timetext import parse_timestamp_text
-from chunkwise.session import pin_utc, scratch_path
+from chunkwise.session import path_bytes, pin_utc, scratch_path
 from chunkwise.sources.relation import FILES, read_job_source
 from chunkwise.tables import (CONTROL_COLUMNS, DONE, EXPORT_SCHEMA, FAILED, RUNNING, TRADE_SCHEMA,
                               WINDOW_KEY)
@@ -229,9 +229,12 @@ class Backfill:
         return EXPORT_SCHEMA if self.is_files else TRADE_SCHEMA
 
     def plan(self) -> list[PlannedWindow]:
-        rows = self.spine_df.select("window_index", F.unix_micros("range_start").alias("s"),
-                                    F.unix_micros("range_end").alias("e"), "window_key",
-                                    "fingerprint").orderBy("window_index").collect()
+        """The job's windows (collected once per instance) with their current states."""
+        if getattr(self, "_plan_rows", None) is None:
+            self._plan_rows = self.spine_df.select(
+                "window_index", F.unix_micros("range_start").alias("s"), F.unix_micros("range_end").alias("e"),
+                "window_key", "fingerprint").orderBy("window_index").collect()
+        rows = self._plan_rows
         states = self.progress.states(self.job)
         return [PlannedWindow(r["window_index"], r["s"], r["e"], r["window_key"], r["fingerprint"],
                               states.get((r["s"], r["e"]))) for r in rows]
@@ -252,10 +255,14 @@ class Backfill:
         if not self.strict:
             rows = rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
         rows = rows.withColumn(DAY_COLUMN, F.to_date(self.job["timestamp_column"]))
+        self._write_tasks = None
         if self.options.stage_source:
             path = f"{self.run_dir}/extract/batch={self._batches:05d}"
             rows.write.mode("errorifexists").parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
+            # One write task per 128 MiB of staged rows, at least the session's parallelism.
+            floor = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._write_tasks = max(floor, -(-path_bytes(self.spark, path) // (128 << 20)))
         return rows
 
     def _judge(self, batch: list[PlannedWindow], rows: DataFrame, ranges) -> None:
@@ -304,8 +311,11 @@ class Backfill:
         clean = [w.start_us for w in attempted if w.rejected == 0]
         to_write = rows.where(F.unix_micros("range_start").isin(clean)) if clean else None
         if to_write is not None and any(w.src > 0 for w in attempted if w.rejected == 0):
-            self.target.write(to_write.select(*[f.name for f in self.target_schema.fields]),
-                              self.job["write_mode"])
+            columns = to_write.select(*[f.name for f in self.target_schema.fields])
+            if self._write_tasks is not None and hasattr(self.target, "path"):
+                self.target.write(columns, self.job["write_mode"], self._write_tasks)
+            else:
+                self.target.write(columns, self.job["write_mode"])
         read_ranges = merged_ranges([(w.start_us, w.end_us) for w in attempted])
         back = tag_job_windows(self.target.read(read_ranges), self.job)
         dst = {r["s"]: r["count"] for r in
@@ -326,6 +336,7 @@ class Backfill:
             else:
                 outcomes.append((w.start_us, w.end_us, DONE, w.fingerprint, w.src, d, None))
         self.progress.record(self.spark, self.job, outcomes)
+        self.done_in_run += sum(1 for o in outcomes if o[2] == DONE)
         return stop or (failed and self.options.stop != NEVER_STOP)
 
     def quarantine(self) -> DataFrame | None:
@@ -342,6 +353,7 @@ class Backfill:
         """Load the pending windows and return one report row per planned window."""
         plan = self.plan()
         pending = self.pending(plan)
+        self.done_in_run = 0
         if self.is_files:
             self.quarantine()
         size = self.options.windows_per_batch or max(len(pending), 1)
@@ -395,16 +407,14 @@ def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, datas
     target = targets.table(target_name(job["target"]), job["timestamp_column"], schema)
     first = LedgerProgress(ledger)
     options = BackfillOptions(windows_per_batch=windows_per_batch, stop=STOP_AT_BATCH)
+    runner = Backfill(spark, load_jobs, job_id, dataset, relations, target, first, options)
     for _ in range(max_runs):
-        before = ledger.max_seq()
-        run = Backfill(spark, load_jobs, job_id, dataset, relations, target, LedgerProgress(ledger), options)
-        run.run()
-        new_done = ledger.read().where((F.col("seq") > before) & (F.col("status") == DONE)
-                                       & (F.col("job_id") == job_id) & (F.col("dataset") == dataset))
-        if new_done.limit(1).count() == 0:
+        runner.progress = LedgerProgress(ledger)
+        runner.run()
+        if runner.done_in_run == 0:
             break
-    last = Backfill(spark, load_jobs, job_id, dataset, relations, target, first, options)
-    return last.report()
+    runner.progress = first
+    return runner.report()
 
 
 def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,

@@ -13,8 +13,9 @@ partitions, so replacing a window's days can never erase another window's
 rows (see ``overwrite_partition_conflicts`` for plans where it could).
 
 A path table stores Parquet under ``<path>/ts_day=<yyyy-mm-dd>/``.  Before
-the write the rows are rebalanced on the day, so adaptive execution can split
-a hot day across tasks and merge small ones.  Timestamps are stored as
+the write the rows are range-partitioned on the day and a hash of the row, so
+each task writes a contiguous run of days and a hot day is split across
+tasks.  Timestamps are stored as
 INT64 microseconds so that range filters can use file statistics.  A catalog
 table (Iceberg and other v2 tables) is written through ``writeTo``.
 """
@@ -98,12 +99,21 @@ class DayPartitionedTable:
                 out.append(date.fromisoformat(name.split("=", 1)[1]))
         return sorted(out)
 
-    def write(self, df: DataFrame, mode: str) -> None:
-        """Write rows by day partition: append, or replace the days receiving rows."""
+    def write(self, df: DataFrame, mode: str, num_partitions: int | None = None) -> None:
+        """Write rows by day partition: append, or replace the days receiving rows.
+
+        Rows are range-partitioned on (day, hash of the row) into
+        ``num_partitions`` tasks (default: the session's shuffle partitions):
+        each task writes a contiguous run of days, and a hot day is split
+        across several tasks by the hash, which is deterministic so a retried
+        task writes the same rows.
+        """
         check_write_mode(mode)
         self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        rows = rows.withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col))).hint("rebalance", DAY_COLUMN)
+        n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        rows = df.select(*cols).withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col)))
+        rows = rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
         writer = rows.write.partitionBy(DAY_COLUMN)
         if mode == APPEND:
             writer.mode("append").parquet(self.path)

@@ -78,3 +78,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def data_path(data_dir: str, table: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (0 when absent)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())
