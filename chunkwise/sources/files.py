@@ -17,17 +17,31 @@ from chunkwise.operators.windows import in_range
 from chunkwise.session import pin_utc
 from chunkwise.tables import EXPORT_TEXT_SCHEMA
 
-# CSV options that round-trip text exactly: quoted fields may hold commas,
-# quotes and line breaks; an empty quoted field is empty text, an empty
-# unquoted field is NULL.
+# CSV options under which text round-trips exactly: quoted fields may hold
+# commas, quotes and line breaks; spaces around values are kept; an empty
+# quoted field ("") is empty text and an empty unquoted field is NULL.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"},
+                     "emptyValue": '""', "quoteAll": "false"}
+# A quoted empty field is read as this marker (a NUL character cannot occur in
+# the text fields) and turned back into empty text, so it stays apart from NULL.
+_EMPTY_MARK = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the empty-field marker of CSV reads back into empty text."""
+    return df.select([
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields])
 
 
 def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -35,7 +49,7 @@ def read_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     pin_utc(spark)
     reader = spark.read.schema(EXPORT_TEXT_SCHEMA)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return restore_empty_text(reader.options(**CSV_READ_OPTIONS).csv(path))
     return reader.format(fmt).load(path)
 
 

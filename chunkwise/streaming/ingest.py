@@ -21,7 +21,7 @@ from chunkwise.functions.buckets import chunk_end, chunk_start, utc_day
 from chunkwise.functions.timetext import parse_timestamp_text
 from chunkwise.operators.normalize import LENIENT
 from chunkwise.operators.sinks import DAY_COLUMN, DayPartitionedTable
-from chunkwise.sources.files import CSV_OPTIONS
+from chunkwise.sources.files import CSV_READ_OPTIONS, restore_empty_text
 from chunkwise.streaming.common import read_batches, write_batch
 from chunkwise.tables import EXPORT_SCHEMA, EXPORT_TEXT_SCHEMA
 
@@ -54,7 +54,7 @@ def read_export_stream(spark: SparkSession, landing: str, fmt: str = "csv",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(landing)
+        return restore_empty_text(reader.options(**CSV_READ_OPTIONS).csv(landing))
     return reader.format(fmt).load(landing)
 
 
