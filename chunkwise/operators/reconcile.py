@@ -156,3 +156,20 @@ def rejected_by_window(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col(REJECT_REASON).isNotNull())
             .groupBy(*JOB_WINDOW)
             .agg(F.count(F.lit(1)).alias("rejected_rows"), F.min(REJECT_REASON).alias("reject_reason")))
+
+
+def conflicting_ids(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+    """Per window, ids that appear with more than one distinct row content.
+
+    Exact copies of a row are not conflicts (a feed may repeat a row); an id
+    whose copies differ in any column (for example, the price) is.  Contents
+    are first reduced per (window, id, content), combining map-side, then
+    counted per (window, id); ids are not skewed, so neither step is.
+    """
+    keys = JOB_WINDOW + ["range_end", id_col]
+    others = [c for c in columns if c != id_col]
+    per_content = rows.groupBy(*keys, *others).agg(F.count(F.lit(1)).alias("copies"))
+    return (per_content.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("long").alias("rows"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+            .where(F.col("versions") > 1))

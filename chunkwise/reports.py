@@ -539,6 +539,20 @@ def late_row_forecast(spark: SparkSession, data_dir: str, chunk_days: int = 7,
                     "forecast_late_rows", "loaded_rows"))
 
 
+def conflicting_target_ticks(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                             dataset: str = "ticks") -> DataFrame:
+    """Target tick ids in each planned window stored with more than one content.
+
+    A second writer or a bad reload can leave rows that repeat a tick id with
+    another price; the window's count may still match the source, so this
+    check looks at content per id instead.
+    """
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    out = R.conflicting_ids(ctx.target_rows(), "tick_id", TRADE_COLUMNS)
+    return out.select("job_id", "dataset", "range_start", "range_end", "tick_id", "versions", "rows",
+                      "min_price", "max_price")
+
+
 # Largest plan matched to rows through a broadcast table of window bounds.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
@@ -719,7 +733,24 @@ SELECT 'control', job_id, dataset, timezone('UTC', range_start), timezone('UTC',
 FROM load_control WHERE status = 'FAILED'
 """
 
+CONFLICTING_TARGET_TICKS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+dst AS ({TICKS_UTC_SQL} FROM target_trades),
+tagged AS (SELECT spine.job_id, spine.dataset, spine.range_start, spine.range_end, dst.*
+           FROM dst JOIN spine ON dst.trade_timestamp >= spine.range_start
+                              AND dst.trade_timestamp < spine.range_end)
+SELECT job_id, dataset, range_start, range_end, tick_id,
+       count(DISTINCT row(symbol, venue, trade_timestamp, dispatcher_time, price, volume, side,
+                          ingested_at, conditions, meta, note)) AS versions,
+       count(*) AS "rows", min(price) AS min_price, max(price) AS max_price
+FROM tagged
+GROUP BY job_id, dataset, range_start, range_end, tick_id
+HAVING count(DISTINCT row(symbol, venue, trade_timestamp, dispatcher_time, price, volume, side,
+                          ingested_at, conditions, meta, note)) > 1
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "conflicting_target_ticks": CONFLICTING_TARGET_TICKS_SQL,
     "time_range_filter": TIME_RANGE_FILTER_SQL,
     "target_table_scan": TARGET_TABLE_SCAN_SQL,
     "month_chunk_buckets": MONTH_CHUNK_BUCKETS_SQL,
