@@ -32,6 +32,7 @@ its windows RUNNING and the next run (by default) loads them again, and
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +124,10 @@ class LedgerProgress:
         return {(r["s"], r["e"]): r["status"] for r in rows}
 
     def _events(self, spark: SparkSession, job: dict, rows: list[tuple]) -> None:
-        seq0 = self.store.max_seq()
-        data = [(seq0 + i + 1, job["job_id"], job["dataset"], s, e, status, fp, src, dst, err)
+        if not rows:
+            return
+        first = self.store.allocate(len(rows))
+        data = [(first + i, job["job_id"], job["dataset"], s, e, status, fp, src, dst, err)
                 for i, (s, e, status, fp, src, dst, err) in enumerate(rows)]
         df = spark.createDataFrame(data, "seq long, job_id string, dataset string, s long, e long, "
                                          "status string, fingerprint string, src_row_count long, "
@@ -133,7 +136,7 @@ class LedgerProgress:
                              "range_end": F.timestamp_micros("e")}).drop("s", "e")
         if self.clock_us is not None:
             df = df.withColumn("event_at", F.timestamp_micros(F.lit(self.clock_us)))
-        self.store.append(df, max_seq=seq0 + len(data))
+        self.store.append(df, max_seq=first + len(data) - 1)
 
     def claim(self, spark: SparkSession, job: dict, windows: list[PlannedWindow]) -> None:
         self._events(spark, job, [(w.start_us, w.end_us, RUNNING, w.fingerprint, None, None, None)
@@ -461,18 +464,35 @@ def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset
 
 def run_all_ledger_jobs(spark: SparkSession, load_jobs: DataFrame,
                         relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
-                        ledger: LedgerStore) -> DataFrame:
+                        ledger: LedgerStore, parallel: int = 4) -> DataFrame:
     """Run every valid ledger-store job once, each on its own plan, source and target.
 
     A job's first FAILED window ends only that job.  Jobs are told apart by
-    resolved id and dataset.
+    resolved id and dataset.  Jobs writing different targets are independent
+    and run concurrently (up to ``parallel`` at a time, each submitting its
+    own Spark jobs); jobs sharing a target run one after another, so two
+    writes never go to one table path at once.
     """
     jobs = (job_plans(load_jobs).where(F.col("store_type") == "ledger")
-            .select("config_path", "job_id", "dataset").orderBy("config_path").collect())
-    reports = []
+            .select("config_path", "job_id", "dataset",
+                    F.concat_ws(".", F.col("target")["catalog"], F.col("target")["database"],
+                                F.col("target")["table"]).alias("target_name"))
+            .orderBy("config_path").collect())
+    if not jobs:
+        raise ValueError("no valid ledger-store job to run")
+    groups: dict[str, list] = {}
     for j in jobs:
-        report = run_job(spark, load_jobs, j["job_id"], j["dataset"], relations, targets, ledger=ledger)
-        reports.append(report.withColumn("config_path", F.lit(j["config_path"])))
+        groups.setdefault(j["target_name"], []).append(j)
+
+    def run_group(group: list) -> list[DataFrame]:
+        out = []
+        for j in group:
+            report = run_job(spark, load_jobs, j["job_id"], j["dataset"], relations, targets, ledger=ledger)
+            out.append(report.withColumn("config_path", F.lit(j["config_path"])))
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        reports = [r for rs in pool.map(run_group, groups.values()) for r in rs]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

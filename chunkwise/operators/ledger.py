@@ -16,6 +16,8 @@ so that no single task has to hold the whole ledger.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -180,13 +182,23 @@ class LedgerStore:
     """An append-only ledger table at a path, read with a fixed schema.
 
     One writer per ``(job_id, dataset)`` is assumed; ``seq`` values of new
-    events continue from the largest existing one.
+    events continue from the largest existing one.  Jobs of one application
+    may share a store from several threads: ``allocate`` hands out seq ranges
+    under a lock.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = pin_utc(spark)
         self.path = path
         self._max_seq: int | None = None
+        self._lock = threading.RLock()
+
+    def allocate(self, n: int) -> int:
+        """Reserve ``n`` new seq values; returns the first."""
+        with self._lock:
+            first = self.max_seq() + 1
+            self._max_seq = first + n - 1
+            return first
 
     def read(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -210,5 +222,11 @@ class LedgerStore:
             events = events.withColumn("event_at", F.current_timestamp())
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in events.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-        events.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
-        self._max_seq = None if max_seq is None or self._max_seq is None else max(self._max_seq, max_seq)
+        # Appends to one folder share the committer's temporary directory, so
+        # writers of this store take turns; each append is a single small file.
+        with self._lock:
+            events.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
+            if max_seq is None or self._max_seq is None:
+                self._max_seq = None
+            else:
+                self._max_seq = max(self._max_seq, max_seq)
