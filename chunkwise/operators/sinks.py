@@ -159,6 +159,17 @@ class TargetCatalog:
         return DayPartitionedTable(self.spark, f"{self.root}/{name}", schema or self.schema, ts_col)
 
 
+class CatalogTargets:
+    """Targets that are tables of the session's catalogs (for example Iceberg)."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def table(self, name: str, ts_col: str = "trade_timestamp",
+              schema: T.StructType | None = None) -> CatalogTable:
+        return CatalogTable(self.spark, name, ts_col)
+
+
 def target_name(target: dict) -> str:
     """``catalog.database.table`` of a job's target settings."""
     return ".".join(str(target[k]) for k in ("catalog", "database", "table"))

@@ -31,11 +31,16 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for run state, from ``spark.checkpoint.dir``.
 
-    When the session has none (local runs and tests) a private temporary
-    folder is created and registered, so later calls reuse it.
+    A local-mode session without the setting (a laptop, a test) gets a
+    private temporary folder, registered so later calls reuse it.  A cluster
+    session must name a folder every executor can reach, so there the missing
+    setting is an error rather than a machine-local fallback.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster "
+                             "(for example on the object store) before running loads")
         root = tempfile.mkdtemp(prefix="chunkwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,10 +2,12 @@
 
 The job's SQL template holds ``{start}`` and ``{end}``, replaced by the
 bounds as ISO text ending in ``Z``.  Pending windows are first coalesced into
-contiguous ranges, so a long backfill issues one query per range of windows
-rather than one per window, and each range can further be split into
-``partitions`` parallel reads on the event-time column.  Rows are then tagged
-with their window by timestamp arithmetic.
+contiguous ranges, and each range is then cut into pieces of at most
+``max_range_days`` (the window length by default), one query each.  Every
+query is its own read task, so a long backfill reads its pieces in parallel
+over several connections instead of one range through one connection, and
+the database sees bounded queries.  Rows are then tagged with their window by
+timestamp arithmetic.
 """
 
 from __future__ import annotations
@@ -45,12 +47,15 @@ class JdbcSource:
     password: str | None = None
     driver: str | None = None
     fetch_size: int | None = None
+    max_range_days: int | None = 7
 
     @classmethod
-    def from_config(cls, source: dict, password: str | None = None) -> "JdbcSource":
+    def from_config(cls, source: dict, password: str | None = None,
+                    max_range_days: int | None = 7) -> "JdbcSource":
         return cls(url=source["jdbc_url"], template=source["query_template"],
                    user=source.get("user"), password=password,
-                   driver=source.get("driver"), fetch_size=source.get("fetch_size"))
+                   driver=source.get("driver"), fetch_size=source.get("fetch_size"),
+                   max_range_days=max_range_days)
 
     def _reader(self, spark: SparkSession):
         reader = (spark.read.format("jdbc")
@@ -68,9 +73,21 @@ class JdbcSource:
         sql = fill_template(self.template, start_us, end_us)
         return self._reader(spark).option("query", sql).load()
 
+    def pieces(self, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Ranges cut into pieces of at most ``max_range_days``."""
+        if not self.max_range_days:
+            return list(ranges)
+        step = self.max_range_days * 86_400_000_000
+        out = []
+        for lo, hi in ranges:
+            while lo < hi:
+                out.append((lo, min(lo + step, hi)))
+                lo += step
+        return out
+
     def read_ranges(self, spark: SparkSession, ranges: list[tuple[int, int]]) -> DataFrame:
-        """One query per contiguous range, combined by name."""
+        """One query per piece of the ranges, combined by name."""
         if not ranges:
             raise ValueError("no range to read")
-        frames = [self.read_range(spark, lo, hi) for lo, hi in ranges]
+        frames = [self.read_range(spark, lo, hi) for lo, hi in self.pieces(ranges)]
         return reduce(lambda a, b: a.unionByName(b), frames)

@@ -40,7 +40,8 @@ def read_job_source(spark: SparkSession, job: dict, ranges: list[tuple[int, int]
         if relation is None:
             if not ranges:
                 raise ValueError("no range to read")
-            return JdbcSource.from_config(source, password).read_ranges(spark, ranges)
+            reader = JdbcSource.from_config(source, password, max_range_days=job.get("chunk_days"))
+            return reader.read_ranges(spark, ranges)
         rows = symbol_filter(relation, job.get("symbol"))
         return rows.where(in_ranges(F.col(job["timestamp_column"]), ranges))
     if kind == FILES:

@@ -95,3 +95,12 @@ def test_settle_percentile_matches_brute_force(spark, sf001):
         values.sort()
         k = -(-99 * len(values) // 100)
         assert got[start] == (values[k - 1], values[-1])
+
+
+def test_jdbc_ranges_are_cut_into_bounded_queries():
+    from chunkwise.sources.jdbc import JdbcSource
+    day = 86_400_000_000
+    src = JdbcSource(url="jdbc:x", template="SELECT '{start}', '{end}'", max_range_days=7)
+    assert src.pieces([(0, 10 * day), (20 * day, 21 * day)]) == [(0, 7 * day), (7 * day, 10 * day),
+                                                                  (20 * day, 21 * day)]
+    assert JdbcSource(url="jdbc:x", template="", max_range_days=None).pieces([(0, 10 * day)]) == [(0, 10 * day)]
