@@ -6,8 +6,8 @@ shuffle.  The plan's outer bounds are literals, so the range filter reaches the
 scan (Parquet statistics, JDBC ``WHERE``).  Rows outside the plan, or with a
 NULL timestamp, belong to no window and are dropped.
 
-For reports across many jobs the rows are matched to a broadcast table of job
-bounds; its size is the number of configurations, which is checked.
+For reports across many jobs the rows are matched to a broadcast table of
+(job, month) pairs by a hash join on the month; its size is checked.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.buckets import chunk_end, chunk_start
 
-# Largest number of jobs matched to rows through a broadcast table.
-MAX_BROADCAST_JOBS = 10_000
+# Largest number of (job, month) pairs matched to rows through a broadcast table.
+MAX_BROADCAST_JOB_MONTHS = 1_000_000
 
 
 def micros_literal(micros: int) -> Column:
@@ -57,29 +57,35 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
     """Match rows to every job whose plan (and symbol filter) holds them.
 
     ``jobs`` carries ``job_id``, ``dataset``, ``plan_start``, ``plan_end``,
-    ``chunk_days`` and ``symbol``; it is broadcast after a size check.
+    ``chunk_days`` and ``symbol``.  It is expanded to one row per job and
+    month of its plan (windows never cross a month), broadcast after a size
+    check, and joined to the rows on the month of their timestamp: a hash
+    join, followed by the exact range and symbol conditions.
     """
-    n_jobs = jobs.count()
-    if n_jobs > MAX_BROADCAST_JOBS:
-        raise ValueError(f"{n_jobs} jobs exceed the broadcast limit {MAX_BROADCAST_JOBS}")
+    months = jobs.select(
+        F.col("job_id").alias("__job_id"), F.col("dataset").alias("__dataset"),
+        F.col("plan_start").alias("__lo"), F.col("plan_end").alias("__hi"),
+        F.col("chunk_days").alias("__n"), F.col("symbol").alias("__symbol"),
+        F.explode(F.expr("sequence(plan_start, timestamp_micros(unix_micros(plan_end) - 1), "
+                         "INTERVAL 1 MONTH)")).alias("__month"))
+    n_months = months.count()
+    if n_months > MAX_BROADCAST_JOB_MONTHS:
+        raise ValueError(f"{n_months} job months exceed the broadcast limit {MAX_BROADCAST_JOB_MONTHS}")
     bounds = jobs.agg(F.unix_micros(F.min("plan_start")).alias("lo"),
                       F.unix_micros(F.max("plan_end")).alias("hi")).first()
     if bounds["lo"] is None:
         return rows.limit(0).crossJoin(jobs.limit(0))
-    rows = rows.withColumn("__ts", ts).where(in_range(F.col("__ts"), bounds["lo"], bounds["hi"]))
-    j = jobs.select(
-        F.col("job_id").alias("__job_id"), F.col("dataset").alias("__dataset"),
-        F.col("plan_start").alias("__lo"), F.col("plan_end").alias("__hi"),
-        F.col("chunk_days").alias("__n"), F.col("symbol").alias("__symbol"))
-    cond = (F.col("__ts") >= F.col("__lo")) & (F.col("__ts") < F.col("__hi"))
+    rows = (rows.withColumn("__ts", ts).where(in_range(F.col("__ts"), bounds["lo"], bounds["hi"]))
+            .withColumn("__month", F.date_trunc("MONTH", F.col("__ts"))))
+    matched = rows.join(F.broadcast(months), "__month", "inner").where(
+        (F.col("__ts") >= F.col("__lo")) & (F.col("__ts") < F.col("__hi")))
     if with_symbol:
-        cond = cond & (F.col("__symbol").isNull() | (F.col("symbol") == F.col("__symbol")))
-    matched = rows.join(F.broadcast(j), cond, "inner")
+        matched = matched.where(F.col("__symbol").isNull() | (F.col("symbol") == F.col("__symbol")))
     return (matched.withColumns({
         "job_id": F.col("__job_id"), "dataset": F.col("__dataset"),
         "range_start": chunk_start(F.col("__ts"), F.col("__n")),
         "range_end": chunk_end(F.col("__ts"), F.col("__n"), F.col("__hi")),
-    }).drop("__job_id", "__dataset", "__lo", "__hi", "__n", "__symbol", "__ts"))
+    }).drop("__job_id", "__dataset", "__lo", "__hi", "__n", "__symbol", "__ts", "__month"))
 
 
 def merged_ranges(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:

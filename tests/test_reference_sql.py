@@ -54,3 +54,14 @@ def test_report_matches_reference_sql(spark, sf001, duck, name):
     assert cols == df.columns
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("job_id,dataset", [("ticks-2023", "ticks"), ("ticks-2023", "ticks_eu"),
+                                            ("zor-usd-backfill", "zor_usd")])
+def test_all_jobs_reconcile_equals_per_job(spark, sf001, job_id, dataset):
+    from pyspark.sql import functions as F
+    every = reports.reconcile_all_jobs(spark, sf001).where(
+        (F.col("job_id") == job_id) & (F.col("dataset") == dataset))
+    one = reports.reconcile_counts(spark, sf001, job_id, dataset).drop("window_key")
+    assert every.count() == one.count() > 0
+    assert every.exceptAll(one).count() == 0
