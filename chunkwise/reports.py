@@ -29,7 +29,8 @@ from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
 from chunkwise.sources.relation import FILES, JDBC, read_job_source
 from chunkwise.session import checkpoint_root, scratch_path
-from chunkwise.tables import TRADE_COLUMNS, Tables
+from chunkwise.operators.sinks import target_name
+from chunkwise.tables import TRADE_COLUMNS, TRADE_SCHEMA, Tables
 
 # The target table the given ``target_trades`` rows stand for.
 MAIN_TARGET = "lake.market.trades"
@@ -59,8 +60,14 @@ class JobContext:
         return R.job_window_rows(self.spark, self.job, self.relations, normalizer, transform,
                                  with_reason=with_reason)
 
+    def target(self) -> DataFrame:
+        """The job's own target: ``target_trades`` for the main table, else empty."""
+        if target_name(self.job["target"]) == MAIN_TARGET:
+            return self.tables.target_trades
+        return self.spark.createDataFrame([], TRADE_SCHEMA)
+
     def target_rows(self, target: DataFrame | None = None) -> DataFrame:
-        target = self.tables.target_trades if target is None else target
+        target = self.target() if target is None else target
         return R.target_window_rows(target, self.job)
 
 
@@ -244,7 +251,7 @@ def custom_transform(spark: SparkSession, data_dir: str, job_id: str = "ticks-20
 def target_window_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                          dataset: str = "ticks") -> DataFrame:
     ctx = JobContext(spark, data_dir, job_id, dataset)
-    return R.target_window_counts(ctx.spine, ctx.tables.target_trades, ctx.job)
+    return R.target_window_counts(ctx.spine, ctx.target(), ctx.job)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
