@@ -50,7 +50,7 @@ from chunkwise.operators.windows import merged_ranges, tag_job_windows
 from chunkwise.plans.config import job_config, job_plans
 from chunkwise.plans.spine import plan_windows
 from chunkwise.functions.timetext import parse_timestamp_text
-from chunkwise.session import path_bytes, pin_utc, scratch_path
+from chunkwise.session import path_bytes, pin_utc, remove_own, scratch_path
 from chunkwise.sources.relation import FILES, read_job_source
 from chunkwise.tables import (CONTROL_COLUMNS, DONE, EXPORT_SCHEMA, FAILED, RUNNING, TRADE_SCHEMA,
                               WINDOW_KEY)
@@ -259,8 +259,10 @@ class Backfill:
             rows = rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
         rows = rows.withColumn(DAY_COLUMN, F.to_date(self.job["timestamp_column"]))
         self._write_tasks = None
+        self._extract_path = None
         if self.options.stage_source:
             path = f"{self.run_dir}/extract/batch={self._batches:05d}"
+            self._extract_path = path
             rows.write.mode("errorifexists").parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
             # One write task per 128 MiB of staged rows, at least the session's parallelism.
@@ -340,6 +342,9 @@ class Backfill:
                 outcomes.append((w.start_us, w.end_us, DONE, w.fingerprint, w.src, d, None))
         self.progress.record(self.spark, self.job, outcomes)
         self.done_in_run += sum(1 for o in outcomes if o[2] == DONE)
+        if self._extract_path is not None:
+            # The batch is written and recorded: its staged copy is no longer needed.
+            remove_own(self.spark, self._extract_path)
         return stop or (failed and self.options.stop != NEVER_STOP)
 
     def quarantine(self) -> DataFrame | None:

@@ -93,3 +93,19 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(jpath):
         return 0
     return int(fs.getContentSummary(jpath).getLength())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the current run under the checkpoint root.
+
+    Paths outside the checkpoint root are refused, so nothing the caller or
+    the data named is ever removed.
+    """
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/chunkwise/"):
+        raise ValueError(f"refusing to remove {path!r}: not a folder of this library's runs")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
