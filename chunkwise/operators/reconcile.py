@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.operators.normalize import LENIENT, REJECT_REASON, Normalizer
+from chunkwise.operators.normalize import LENIENT, Normalizer
 from chunkwise.operators.windows import tag_job_windows
 from chunkwise.sources.relation import FILES, read_job_source
 from chunkwise.tables import TRADE_COLUMNS
@@ -151,13 +151,6 @@ def symbol_window_counts(src_rows: DataFrame, dst_rows: DataFrame) -> DataFrame:
                       (F.col("src") == F.col("dst")).alias("matched"))
 
 
-def rejected_by_window(rows: DataFrame) -> DataFrame:
-    """Per window: rows strict normalization rejects and the first reason seen."""
-    return (rows.where(F.col(REJECT_REASON).isNotNull())
-            .groupBy(*JOB_WINDOW)
-            .agg(F.count(F.lit(1)).alias("rejected_rows"), F.min(REJECT_REASON).alias("reject_reason")))
-
-
 def conflicting_ids(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Per window, ids that appear with more than one distinct row content.
 

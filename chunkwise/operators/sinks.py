@@ -64,9 +64,6 @@ class DayPartitionedTable:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(DAY_COLUMN, T.DateType())])
 
-    def has_data(self) -> bool:
-        return bool(self.days())
-
     def read(self, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
         """The table's rows (declared columns only); empty when it has no data files.
 

@@ -53,15 +53,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/chunkwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python I/O."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
