@@ -265,9 +265,8 @@ class Backfill:
             self._extract_path = path
             rows.write.mode("errorifexists").parquet(path)
             rows = self.spark.read.schema(rows.schema).parquet(path)
-            # One write task per 128 MiB of staged rows, at least the session's parallelism.
-            floor = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._write_tasks = max(floor, -(-path_bytes(self.spark, path) // (128 << 20)))
+            # One write task per 128 MiB of staged rows.
+            self._write_tasks = max(1, -(-path_bytes(self.spark, path) // (128 << 20)))
         return rows
 
     def _judge(self, batch: list[PlannedWindow], rows: DataFrame, ranges) -> None:
