@@ -1,0 +1 @@
+"""Column expressions: timestamp text, decimals, month chunks, window keys, fingerprints."""

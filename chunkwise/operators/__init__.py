@@ -1,0 +1 @@
+"""Operators: normalization, windows, reconciliation, sinks, ledger, control table, backfills, profiles."""

@@ -361,7 +361,7 @@ class Backfill:
         plan = self.plan()
         pending = self.pending(plan)
         self.done_in_run = 0
-        if self.is_files:
+        if self.is_files and pending:
             self.quarantine()
         size = self.options.windows_per_batch or max(len(pending), 1)
         for i in range(0, len(pending), size):

@@ -1,0 +1 @@
+"""Job configuration checks and window plans."""

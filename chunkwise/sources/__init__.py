@@ -1,0 +1 @@
+"""Sources: JDBC templates, text export files and job sources."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingestion, stateful counts, ledger state, reconciliation, reloads."""

@@ -245,3 +245,27 @@ def test_control_store_backfill(spark, world):
     assert W[3][0] not in table
     assert ledger.read().count() == 0
     assert all(c in TRADE_COLUMNS for c in targets.table("lake.db.t").read().columns)
+
+
+def test_crash_after_claims_resumes_to_a_clean_result(spark, world, scratch):
+    jobs, rel, targets, ledger, control = world
+    fixed = {"ticks": rel["ticks"].where("tick_id != 4")}
+    clean_targets = TargetCatalog(spark, f"{scratch}/lake-clean", TRADE_SCHEMA)
+    clean = by_start(run_job(spark, jobs, "j", "d", fixed, clean_targets, LedgerStore(spark, f"{scratch}/l-clean"),
+                             control))
+    # A run that died after its claims: RUNNING events recorded, part of one day written twice.
+    from chunkwise.operators.backfill import Backfill, LedgerProgress
+    from chunkwise.operators.normalize import STRICT
+    target = targets.table("lake.db.t")
+    crashed = Backfill(spark, jobs, "j", "d", fixed, target, LedgerProgress(ledger))
+    crashed.progress.claim(spark, crashed.job, crashed.plan())
+    partial = STRICT.apply(fixed["ticks"].where("tick_id = 1"))
+    target.write(partial.unionByName(partial), "append")
+    resumed = by_start(run_job(spark, jobs, "j", "d", fixed, targets, ledger, control))
+    assert all(r["attempted"] for r in resumed.values())
+    for start, _ in W:
+        assert (resumed[start]["status"], resumed[start]["src_row_count"], resumed[start]["dst_row_count"]) == (
+            clean[start]["status"], clean[start]["src_row_count"], clean[start]["dst_row_count"])
+    got = sorted(tuple(r) for r in target.read().collect())
+    want = sorted(tuple(r) for r in clean_targets.table("lake.db.t").read().collect())
+    assert got == want
