@@ -48,7 +48,7 @@ def parse_bound(text: Column) -> Column:
 
 def _chunk_days(text: Column) -> Column:
     trimmed = F.trim(text)
-    number = F.when(trimmed.rlike(r"^\+?\d{1,9}$"), trimmed.try_cast("int"))
+    number = F.when(trimmed.rlike(r"^[+-]?\d{1,9}$"), trimmed.try_cast("int"))
     return F.when(text.isNull(), F.lit(DEFAULT_CHUNK_DAYS)).otherwise(number)
 
 

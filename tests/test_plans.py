@@ -93,6 +93,7 @@ def test_validation_reasons(spark):
         job("zone", "2024-01-01T00:00:00", "2024-02-01T00:00:00Z"),
         job("date", "2024-02-30T00:00:00Z", "2024-04-01T00:00:00Z"),
         job("chunk0", "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z", chunk="0"),
+        job("chunk-neg", "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z", chunk="-3"),
         job("chunk-text", "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z", chunk="seven"),
         job("chunk-space", "2024-01-01T00:00:00Z", "2024-02-01T00:00:00Z", chunk=" 15"),
         job("range", "2024-03-15T00:00:00Z", "2024-03-02T00:00:00Z"),
@@ -105,12 +106,14 @@ def test_validation_reasons(spark):
     assert reasons == {
         "ok": None, "legacy": None, "no-id": "missing job id", "no-ds": "missing dataset",
         "mode": "unsupported mode", "zone": "bound not UTC", "date": "invalid bound",
-        "chunk0": "invalid chunk_days", "chunk-text": "invalid chunk_days", "chunk-space": None,
+        "chunk0": "invalid chunk_days", "chunk-neg": "invalid chunk_days", "chunk-text": "invalid chunk_days",
+        "chunk-space": None,
         "range": "empty range", "wm": "unsupported write_mode", "tpl": "bad template",
         "braces": "bad template",
     }
     assert out["legacy"]["resolved_job_id"] == "old"
     assert out["chunk-space"]["chunk_days"] == 15 and out["chunk-text"]["chunk_days"] is None
+    assert out["chunk0"]["chunk_days"] == 0 and out["chunk-neg"]["chunk_days"] == -3
     assert out["ok"]["write_mode"] == "overwrite_partitions" and out["wm"]["write_mode"] == "APPEND"
 
 
