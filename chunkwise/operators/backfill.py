@@ -270,28 +270,36 @@ class Backfill:
         return rows
 
     def _judge(self, batch: list[PlannedWindow], rows: DataFrame, ranges) -> None:
+        """Per-window source counts, rejects and days, and target rows kept, in one job.
+
+        The staged rows and the target rows of the batch's ranges are reduced
+        to one row per (side, window, day) by a single aggregation over their
+        union; only that small summary is collected.
+        """
         by_start = {w.start_us: w for w in batch}
-        summary = rows.groupBy(F.unix_micros("range_start").alias("s"), DAY_COLUMN).agg(
-            F.count(F.lit(1)).alias("n"), F.count(REJECT_REASON).alias("bad"),
-            F.min(REJECT_REASON).alias("reason")).collect()
+        ts = self.job["timestamp_column"]
+        src = rows.select(F.lit("src").alias("side"), F.unix_micros("range_start").alias("s"),
+                          F.col(DAY_COLUMN).alias("d"), F.col(REJECT_REASON).alias("reason"))
+        kept = tag_job_windows(self.target.read(ranges), self.job).select(
+            F.lit("dst").alias("side"), F.unix_micros("range_start").alias("s"),
+            F.to_date(ts).alias("d"), F.lit(None).cast("string").alias("reason"))
+        summary = src.unionByName(kept).groupBy("side", "s", "d").agg(
+            F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad"),
+            F.min("reason").alias("reason")).collect()
         for r in summary:
             w = by_start.get(r["s"])
-            if w is None:
-                continue
-            w.src += r["n"]
-            w.rejected += r["bad"]
-            w.reason = w.reason or r["reason"]
-            w.src_days.add(r[DAY_COLUMN])
-        kept = tag_job_windows(self.target.read(ranges), self.job)
-        kept = kept.groupBy(F.unix_micros("range_start").alias("s"),
-                            F.to_date(self.job["timestamp_column"]).alias("d")).count().collect()
+            if w is not None and r["side"] == "src":
+                w.src += r["n"]
+                w.rejected += r["bad"]
+                w.reason = w.reason or r["reason"]
+                w.src_days.add(r["d"])
         append = self.job["write_mode"] == "append"
         for w in batch:
             w.predicted_dst = w.src
-        for r in kept:
+        for r in summary:
             w = by_start.get(r["s"])
-            if w is not None and (append or r["d"] not in w.src_days):
-                w.predicted_dst += r["count"]
+            if w is not None and r["side"] == "dst" and (append or r["d"] not in w.src_days):
+                w.predicted_dst += r["n"]
 
     def _will_fail(self, w: PlannedWindow) -> bool:
         if w.rejected > 0:
