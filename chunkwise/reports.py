@@ -756,7 +756,30 @@ HAVING count(DISTINCT row(symbol, venue, trade_timestamp, dispatcher_time, price
                           ingested_at, conditions, meta, note)) > 1
 """
 
+# Decimal normalization in DuckDB: price rounds on the cast; a double volume is
+# taken in its shortest decimal text first, NaN becomes NULL.
+_DECIMALS_SQL = """TRY_CAST(price AS DECIMAL(18,8)) AS price,
+       CASE WHEN isnan(volume) THEN NULL ELSE TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(26,8)) END AS volume"""
+
+NORMALIZE_DECIMALS_SQL = f"""
+SELECT tick_id, timezone('UTC', trade_timestamp) AS trade_timestamp, {_DECIMALS_SQL}
+FROM ticks
+"""
+
+MONTH_BUCKETS_SQL = f"""
+WITH months AS (
+  SELECT unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-02-01', INTERVAL 1 MONTH)) AS month_start),
+b AS (SELECT month_start, least(month_start + INTERVAL 1 MONTH, TIMESTAMP '2024-02-10') AS month_end FROM months),
+t AS (SELECT timezone('UTC', trade_timestamp) AS ts, {_DECIMALS_SQL} FROM ticks)
+SELECT month_start, month_end, count(t.ts) AS row_count,
+       CAST(sum(t.price) AS DECIMAL(38,8)) AS price_sum, CAST(sum(t.volume) AS DECIMAL(38,8)) AS volume_sum
+FROM b LEFT JOIN t ON t.ts >= b.month_start AND t.ts < b.month_end
+GROUP BY month_start, month_end
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "normalize_decimals": NORMALIZE_DECIMALS_SQL,
+    "month_buckets": MONTH_BUCKETS_SQL,
     "conflicting_target_ticks": CONFLICTING_TARGET_TICKS_SQL,
     "time_range_filter": TIME_RANGE_FILTER_SQL,
     "target_table_scan": TARGET_TABLE_SCAN_SQL,
