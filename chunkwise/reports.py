@@ -777,7 +777,60 @@ FROM b LEFT JOIN t ON t.ts >= b.month_start AND t.ts < b.month_end
 GROUP BY month_start, month_end
 """
 
+WINDOW_DECIMAL_SUMS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+src AS (SELECT timezone('UTC', trade_timestamp) AS ts, symbol, {_DECIMALS_SQL} FROM ticks),
+dst AS (SELECT timezone('UTC', trade_timestamp) AS ts, price, volume FROM target_trades),
+sums AS (
+  SELECT job_id, dataset, range_start, range_end,
+    (SELECT CAST(sum(price) AS DECIMAL(38,8)) FROM src WHERE ts >= range_start AND ts < range_end
+       AND (spine.sym IS NULL OR src.symbol = spine.sym)) AS src_price_sum,
+    (SELECT CAST(sum(price) AS DECIMAL(38,8)) FROM dst WHERE ts >= range_start AND ts < range_end) AS dst_price_sum,
+    (SELECT CAST(sum(volume) AS DECIMAL(38,8)) FROM src WHERE ts >= range_start AND ts < range_end
+       AND (spine.sym IS NULL OR src.symbol = spine.sym)) AS src_volume_sum,
+    (SELECT CAST(sum(volume) AS DECIMAL(38,8)) FROM dst WHERE ts >= range_start AND ts < range_end) AS dst_volume_sum
+  FROM spine)
+SELECT *, (src_price_sum IS NOT DISTINCT FROM dst_price_sum)
+          AND (src_volume_sum IS NOT DISTINCT FROM dst_volume_sum) AS sums_matched
+FROM sums
+"""
+
+SYMBOL_WINDOW_COUNTS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+s AS (SELECT spine.job_id, spine.dataset, spine.range_start, spine.range_end, t.symbol, count(*) AS n
+      FROM spine JOIN ticks t ON timezone('UTC', t.trade_timestamp) >= spine.range_start
+                             AND timezone('UTC', t.trade_timestamp) < spine.range_end
+                             AND (spine.sym IS NULL OR t.symbol = spine.sym)
+      GROUP BY ALL),
+d AS (SELECT spine.job_id, spine.dataset, spine.range_start, spine.range_end, t.symbol, count(*) AS n
+      FROM spine JOIN target_trades t ON timezone('UTC', t.trade_timestamp) >= spine.range_start
+                                     AND timezone('UTC', t.trade_timestamp) < spine.range_end
+      GROUP BY ALL)
+SELECT coalesce(s.job_id, d.job_id) AS job_id, coalesce(s.dataset, d.dataset) AS dataset,
+       coalesce(s.range_start, d.range_start) AS range_start, coalesce(s.range_end, d.range_end) AS range_end,
+       coalesce(s.symbol, d.symbol) AS symbol, coalesce(s.n, 0) AS src_row_count,
+       coalesce(d.n, 0) AS dst_row_count, coalesce(s.n, 0) = coalesce(d.n, 0) AS matched
+FROM s FULL OUTER JOIN d ON s.range_start = d.range_start AND s.symbol IS NOT DISTINCT FROM d.symbol
+"""
+
+REPEATED_SOURCE_ROWS_SQL = f"""
+WITH {_spine_sql("ticks-2023", "ticks")},
+t AS (SELECT spine.job_id, spine.dataset, spine.range_start, spine.range_end, x.*
+      FROM spine LEFT JOIN ticks x ON timezone('UTC', x.trade_timestamp) >= spine.range_start
+                                  AND timezone('UTC', x.trade_timestamp) < spine.range_end
+                                  AND (spine.sym IS NULL OR x.symbol = spine.sym)),
+c AS (SELECT job_id, dataset, range_start, range_end, count(tick_id) AS row_count,
+             count(DISTINCT CASE WHEN tick_id IS NOT NULL THEN row(tick_id, symbol, venue, trade_timestamp,
+                   dispatcher_time, price, volume, side, ingested_at, conditions, meta, note) END) AS distinct_rows
+      FROM t GROUP BY job_id, dataset, range_start, range_end)
+SELECT job_id, dataset, range_start, range_end, row_count, distinct_rows, row_count - distinct_rows AS repeated_rows
+FROM c
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "window_decimal_sums": WINDOW_DECIMAL_SUMS_SQL,
+    "symbol_window_counts": SYMBOL_WINDOW_COUNTS_SQL,
+    "repeated_source_rows": REPEATED_SOURCE_ROWS_SQL,
     "normalize_decimals": NORMALIZE_DECIMALS_SQL,
     "month_buckets": MONTH_BUCKETS_SQL,
     "conflicting_target_ticks": CONFLICTING_TARGET_TICKS_SQL,
