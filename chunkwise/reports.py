@@ -827,7 +827,30 @@ SELECT job_id, dataset, range_start, range_end, row_count, distinct_rows, row_co
 FROM c
 """
 
+LEDGER_INTEGRITY_CHECK_SQL = """
+WITH e AS (
+  SELECT *, lag(status) OVER (PARTITION BY job_id, dataset, range_start, range_end ORDER BY seq) AS prev_status,
+         lag(event_at) OVER (ORDER BY seq) AS prev_at
+  FROM load_ledger),
+jobs AS (
+  SELECT DISTINCT coalesce(job_id, legacy_job_id) AS job_id, dataset FROM load_jobs
+  WHERE coalesce(job_id, legacy_job_id) IS NOT NULL AND dataset IS NOT NULL)
+SELECT seq, 'unknown status' AS rule FROM e
+WHERE status IS NULL OR status NOT IN ('PENDING', 'RUNNING', 'DONE', 'FAILED')
+UNION ALL
+SELECT seq, 'outcome without claim' FROM e
+WHERE status IN ('DONE', 'FAILED') AND (prev_status IS NULL OR prev_status <> 'RUNNING')
+UNION ALL
+SELECT seq, 'repeated outcome' FROM e WHERE status = 'DONE' AND prev_status = 'DONE'
+UNION ALL
+SELECT seq, 'unconfigured job' FROM load_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = l.job_id AND j.dataset = l.dataset)
+UNION ALL
+SELECT seq, 'clock behind' FROM e WHERE event_at < prev_at
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "ledger_integrity_check": LEDGER_INTEGRITY_CHECK_SQL,
     "window_decimal_sums": WINDOW_DECIMAL_SUMS_SQL,
     "symbol_window_counts": SYMBOL_WINDOW_COUNTS_SQL,
     "repeated_source_rows": REPEATED_SOURCE_ROWS_SQL,

@@ -34,19 +34,21 @@ def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reports.REFERENCE_SQL))
-def test_report_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(reports, name)(spark, sf001)
+def test_report_matches_reference_sql(spark, data_root, folder, name):
+    data = os.path.join(data_root, folder)
+    duck = _duck(data)
+    df = getattr(reports, name)(spark, data)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     cur = duck.execute(reports.REFERENCE_SQL[name])
     cols = [c[0] for c in cur.description]
