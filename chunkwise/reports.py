@@ -57,6 +57,7 @@ class JobContext:
 
     def source_rows(self, normalizer: N.Normalizer = N.LENIENT, transform=None,
                     with_reason: bool = False) -> DataFrame:
+        """The job's normalized source rows tagged with their window."""
         return R.job_window_rows(self.spark, self.job, self.relations, normalizer, transform,
                                  with_reason=with_reason)
 
@@ -67,6 +68,7 @@ class JobContext:
         return self.spark.createDataFrame([], TRADE_SCHEMA)
 
     def target_rows(self, target: DataFrame | None = None) -> DataFrame:
+        """The job's target rows tagged with their window."""
         target = self.target() if target is None else target
         return R.target_window_rows(target, self.job)
 
@@ -75,14 +77,17 @@ class JobContext:
 
 
 def job_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each job configuration can run, its resolved id, effective settings and first failing check."""
     return _validation(Tables(spark, data_dir).load_jobs)
 
 
 def window_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window of each valid job's plan with its index and key, empty windows included."""
     return _spine(job_plans(Tables(spark, data_dir).load_jobs))
 
 
 def extraction_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window of each valid jdbc job stamped with the hash of its extraction settings and bounds."""
     jobs = job_plans(Tables(spark, data_dir).load_jobs).where(F.col("source_type") == JDBC)
     return plan_windows(jobs).select("job_id", "dataset", "range_start", "range_end",
                                      source_fingerprint().alias("fingerprint"))
@@ -131,18 +136,21 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_range_filter(spark: SparkSession, data_dir: str, lo: str = "2024-01-01T00:00:00Z",
                       hi: str = "2024-01-08T00:00:00Z", column: str = "trade_timestamp") -> DataFrame:
+    """Ticks rows with ``lo <= trade_timestamp < hi`` (UTC); NULL never matches, repeats kept."""
     ticks = Tables(spark, data_dir).ticks
     return ticks.where(in_range(F.col(column), _utc_micros(spark, lo), _utc_micros(spark, hi)))
 
 
 def target_table_scan(spark: SparkSession, data_dir: str, lo: str = "2023-01-01T00:00:00Z",
                       hi: str = "2024-01-01T00:00:00Z", column: str = "trade_timestamp") -> DataFrame:
+    """Target rows with ``lo <= timestamp < hi`` (UTC), all columns unchanged."""
     target = Tables(spark, data_dir).target_trades
     return target.where(in_range(F.col(column), _utc_micros(spark, lo), _utc_micros(spark, hi)))
 
 
 def file_window_scan(spark: SparkSession, data_dir: str, lo: str = "2024-01-01T00:00:00Z",
                      hi: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Export lines read as text whose parsed trade time lies in ``[lo, hi)``, with that time."""
     exports = Tables(spark, data_dir).tick_exports
     return _file_scan(exports, _utc_micros(spark, lo), _utc_micros(spark, hi))
 
@@ -164,18 +172,22 @@ def jdbc_window_scan(spark: SparkSession, data_dir: str, job_id: str = "ticks-20
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines with trade and dispatch time texts turned into UTC timestamps (lenient)."""
     return N.normalize_timestamps(Tables(spark, data_dir).tick_exports)
 
 
 def normalize_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick prices as ``decimal(18,8)`` and volumes as ``decimal(26,8)``, lenient."""
     return N.normalize_decimals(Tables(spark, data_dir).ticks)
 
 
 def normalize_trades(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Ticks with the full normalization applied, same columns and rows."""
     return N.normalize_trades(Tables(spark, data_dir).ticks, strict=strict)
 
 
 def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines normalized to the target types, lenient."""
     return N.normalize_exports(Tables(spark, data_dir).tick_exports)
 
 
@@ -229,6 +241,7 @@ def month_chunk_buckets(spark: SparkSession, data_dir: str, n: int = 7) -> DataF
 
 def source_window_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                          dataset: str = "ticks") -> DataFrame:
+    """Normalized source rows per planned window of a job, 0 for empty windows."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.source_window_counts(ctx.spine, ctx.source_rows())
 
@@ -250,30 +263,35 @@ def custom_transform(spark: SparkSession, data_dir: str, job_id: str = "ticks-20
 
 def target_window_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                          dataset: str = "ticks") -> DataFrame:
+    """Rows of the job's target per planned window, whoever wrote them."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.target_window_counts(ctx.spine, ctx.target(), ctx.job)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                      dataset: str = "ticks") -> DataFrame:
+    """Source and target counts per planned window of a job and whether they match."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.reconcile_counts(ctx.spine, ctx.source_rows(), ctx.target_rows())
 
 
 def window_decimal_sums(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                         dataset: str = "ticks") -> DataFrame:
+    """Price and volume sums per planned window on both sides, a check counts alone miss."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.window_decimal_sums(ctx.spine, ctx.source_rows(), ctx.target_rows())
 
 
 def window_content_diff(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                         dataset: str = "ticks") -> DataFrame:
+    """Row contents per planned window whose number of copies differs between source and target."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.window_content_diff(ctx.source_rows(), ctx.target_rows())
 
 
 def repeated_source_rows(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                          dataset: str = "ticks") -> DataFrame:
+    """Source rows, distinct rows and exact repeats per planned window."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     raw = tag_job_windows(read_job_source(spark, ctx.job, None, ctx.relations), ctx.job)
     columns = ctx.tables.ticks.columns
@@ -282,6 +300,7 @@ def repeated_source_rows(spark: SparkSession, data_dir: str, job_id: str = "tick
 
 def symbol_window_counts(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
                          dataset: str = "ticks") -> DataFrame:
+    """Source and target counts per planned window and exact symbol text."""
     ctx = JobContext(spark, data_dir, job_id, dataset)
     return R.symbol_window_counts(ctx.source_rows(), ctx.target_rows())
 
@@ -324,49 +343,59 @@ def empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger folded into one current row per window (control-table shape)."""
     return L.ledger_current_state(Tables(spark, data_dir).load_ledger)
 
 
 def ledger_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger events that break the window state rules, one row per event and rule."""
     tables = Tables(spark, data_dir)
     return L.ledger_integrity_check(tables.load_ledger, tables.load_jobs)
 
 
 def window_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, failures, outcomes, first claim and final status of every ledger window."""
     return L.window_attempt_history(Tables(spark, data_dir).load_ledger)
 
 
 def window_load_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Microseconds from the last claim to each DONE event of a window."""
     return L.window_load_durations(Tables(spark, data_dir).load_ledger)
 
 
 def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose current state is FAILED in either store, with the latest error and counts."""
     tables = Tables(spark, data_dir)
     return L.failure_report(tables.load_ledger, tables.load_control)
 
 
 def job_progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid job: windows planned, per state, rows loaded and whether it is complete."""
     tables = Tables(spark, data_dir)
     return P.job_progress_summary(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
 
 
 def control_pending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned windows of control-table jobs that a run would claim and load."""
     tables = Tables(spark, data_dir)
     return P.control_pending_windows(job_plans(tables.load_jobs), tables.load_control, tables.load_ledger)
 
 
 def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DONE windows whose recorded fingerprint differs from the current configuration's."""
     tables = Tables(spark, data_dir)
     return P.fingerprint_drift(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
 
 
 def window_plan_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded windows that overlap a planned window without the same bounds."""
     tables = Tables(spark, data_dir)
     return P.window_plan_overlaps(job_plans(tables.load_jobs), tables.load_ledger, tables.load_control)
 
 
 def stuck_running_windows(spark: SparkSession, data_dir: str, as_of: str = "2025-03-01T00:00:00Z",
                           max_age_hours: float = 6.0) -> DataFrame:
+    """Windows left RUNNING with a claim older than ``as_of - max_age`` in either store."""
     tables = Tables(spark, data_dir)
     cutoff = _utc_micros(spark, as_of) - int(max_age_hours * 3_600_000_000)
     return P.stuck_running_windows(job_plans(tables.load_jobs), tables.load_ledger,
@@ -471,10 +500,12 @@ def approx_distinct_ticks_per_window(spark: SparkSession, data_dir: str, job_id:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 99th-percentile price per symbol and month."""
     return Prof.price_quantiles(Tables(spark, data_dir).ticks)
 
 
 def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, distinct lines, lines that would not normalize, time span."""
     return Prof.export_file_quality(as_text(Tables(spark, data_dir).tick_exports))
 
 
