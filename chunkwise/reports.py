@@ -880,7 +880,44 @@ UNION ALL
 SELECT seq, 'clock behind' FROM e WHERE event_at < prev_at
 """
 
+JOB_CONFIG_VALIDATION_SQL = r"""
+WITH v AS (
+  SELECT config_path, coalesce(job_id, legacy_job_id) AS rid, dataset, windowing."mode" AS mode,
+         windowing."start" AS st, windowing."end" AS en, windowing.chunk_days AS cd,
+         coalesce(target.write_mode, 'overwrite_partitions') AS wm, source."type" AS stype,
+         source.query_template AS tpl
+  FROM load_jobs),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(st, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?Z')
+         THEN try_cast(replace(replace(st, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS s_ts,
+    CASE WHEN regexp_full_match(en, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?Z')
+         THEN try_cast(replace(replace(en, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS e_ts,
+    CASE WHEN cd IS NULL THEN 7
+         WHEN regexp_full_match(trim(cd), '[+-]?\d{1,9}') THEN CAST(trim(cd) AS INTEGER) END AS chunk,
+    replace(replace(tpl, '{start}', ''), '{end}', '') AS rest
+  FROM v),
+r AS (
+  SELECT *, CASE
+    WHEN rid IS NULL THEN 'missing job id'
+    WHEN dataset IS NULL THEN 'missing dataset'
+    WHEN mode IS DISTINCT FROM 'monthly_chunks' THEN 'unsupported mode'
+    WHEN NOT coalesce(ends_with(st, 'Z') AND ends_with(en, 'Z'), false) THEN 'bound not UTC'
+    WHEN s_ts IS NULL OR e_ts IS NULL THEN 'invalid bound'
+    WHEN chunk IS NULL OR chunk <= 0 THEN 'invalid chunk_days'
+    WHEN s_ts >= e_ts THEN 'empty range'
+    WHEN wm NOT IN ('append', 'overwrite_partitions') THEN 'unsupported write_mode'
+    WHEN stype = 'jdbc' AND (tpl IS NULL OR NOT contains(tpl, '{start}') OR NOT contains(tpl, '{end}')
+                             OR contains(rest, '{') OR contains(rest, '}')) THEN 'bad template'
+  END AS reason
+  FROM p)
+SELECT config_path, rid AS resolved_job_id, dataset, reason IS NULL AS valid, reason, chunk AS chunk_days,
+       wm AS write_mode
+FROM r
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "job_config_validation": JOB_CONFIG_VALIDATION_SQL,
     "ledger_integrity_check": LEDGER_INTEGRITY_CHECK_SQL,
     "window_decimal_sums": WINDOW_DECIMAL_SUMS_SQL,
     "symbol_window_counts": SYMBOL_WINDOW_COUNTS_SQL,
