@@ -513,24 +513,30 @@ def sampled_row_check(spark: SparkSession, data_dir: str, job_id: str = "ticks-2
                       dataset: str = "ticks", fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A Bernoulli sample of target rows, each checked for an equal normalized source row.
 
-    The sample is checkpointed so its rows stay fixed if tasks rerun; the
-    check is a null-safe semi-join on the window, the tick id and all other
-    columns, shuffled on the window and tick id (tick ids repeat only on exact
-    copies, so this key is not skewed).
+    The sample is checkpointed so its rows stay fixed if tasks rerun.  Both
+    sides are first reduced to distinct contents (a map-side combined
+    aggregation, so a row repeated many times counts once), the distinct
+    sampled contents are semi-joined null-safely to the distinct source
+    contents, and the verdicts are joined back to the sampled rows.
     """
     ctx = JobContext(spark, data_dir, job_id, dataset)
     checkpoint_root(spark)
-    target = ctx.target_rows().select(*R.JOB_WINDOW, "range_end", *TRADE_COLUMNS)
-    sample = (target.where(F.rand(seed) < F.lit(fraction))
-              .withColumn("sample_id", F.monotonically_increasing_id()).checkpoint())
-    source = ctx.source_rows().select(*R.JOB_WINDOW, *TRADE_COLUMNS)
-    s, c = sample.alias("s"), source.alias("c")
-    cond = [F.col(f"s.{k}") == F.col(f"c.{k}") for k in R.JOB_WINDOW + ["tick_id"]]
-    cond += [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in TRADE_COLUMNS if k != "tick_id"]
-    found = s.join(c, cond, "left_semi").select("sample_id", F.lit(True).alias("found"))
-    out = sample.join(found, "sample_id", "left")
-    return out.select("job_id", "dataset", "range_start", "range_end", "tick_id", "trade_timestamp",
-                      F.coalesce("found", F.lit(False)).alias("found"))
+    content = [*R.JOB_WINDOW, *TRADE_COLUMNS]
+    target = ctx.target_rows().select(*content, "range_end")
+    sample = target.where(F.rand(seed) < F.lit(fraction)).checkpoint()
+    source = ctx.source_rows().select(*content).distinct()
+    asked = sample.select(*content).distinct()
+
+    def same(left: str, right: str) -> list:
+        keys = [F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in R.JOB_WINDOW + ["tick_id"]]
+        return keys + [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+                       for k in TRADE_COLUMNS if k != "tick_id"]
+
+    found = (asked.alias("a").join(source.alias("c"), same("a", "c"), "left_semi")
+             .withColumn("found", F.lit(True)))
+    out = sample.alias("s").join(found.alias("f"), same("s", "f"), "left")
+    return out.select("s.job_id", "s.dataset", "s.range_start", "s.range_end", "s.tick_id",
+                      "s.trade_timestamp", F.coalesce(F.col("f.found"), F.lit(False)).alias("found"))
 
 
 def late_row_forecast(spark: SparkSession, data_dir: str, chunk_days: int = 7,

@@ -104,3 +104,27 @@ def test_jdbc_ranges_are_cut_into_bounded_queries():
     assert src.pieces([(0, 10 * day), (20 * day, 21 * day)]) == [(0, 7 * day), (7 * day, 10 * day),
                                                                   (20 * day, 21 * day)]
     assert JdbcSource(url="jdbc:x", template="", max_range_days=None).pieces([(0, 10 * day)]) == [(0, 10 * day)]
+
+
+def _frozen(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(_frozen(v) for v in value)
+    return value
+
+
+def test_sampled_row_verdicts_match_brute_force(spark, sf001):
+    from chunkwise.tables import TRADE_COLUMNS
+    ctx = reports.JobContext(spark, sf001, "ticks-2023", "ticks")
+    source = {_frozen(tuple(r)) for r in ctx.source_rows().select(*TRADE_COLUMNS).collect()}
+    by_key: dict = {}
+    for r in ctx.target_rows().select(*TRADE_COLUMNS).collect():
+        by_key.setdefault((r["tick_id"], r["trade_timestamp"]), []).append(_frozen(tuple(r)) in source)
+    rows = reports.sampled_row_check(spark, sf001, fraction=0.3).collect()
+    assert rows
+    checked = 0
+    for r in rows:
+        verdicts = set(by_key[(r["tick_id"], r["trade_timestamp"])])
+        if len(verdicts) == 1:
+            assert r["found"] == verdicts.pop()
+            checked += 1
+    assert checked > 0 and any(not r["found"] for r in rows)
