@@ -922,7 +922,32 @@ SELECT config_path, rid AS resolved_job_id, dataset, reason IS NULL AS valid, re
 FROM r
 """
 
+def _key_sql(col: str) -> str:
+    return (f"strftime({col}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us({col}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(epoch_us({col}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'")
+
+
+WINDOW_SPINE_SQL = f"""
+WITH valid AS (SELECT config_path, resolved_job_id, dataset, chunk_days FROM ({JOB_CONFIG_VALIDATION_SQL}) WHERE valid),
+j AS (SELECT v.resolved_job_id AS job_id, v.dataset, v.chunk_days AS n,
+             CAST(replace(replace(l.windowing."start", 'Z', ''), 'T', ' ') AS TIMESTAMP) AS s,
+             CAST(replace(replace(l.windowing."end", 'Z', ''), 'T', ' ') AS TIMESTAMP) AS e
+      FROM valid v JOIN load_jobs l ON v.config_path = l.config_path),
+months AS (SELECT job_id, dataset, n, e,
+                  unnest(generate_series(date_trunc('month', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 MONTH)) AS m
+           FROM j),
+w AS (SELECT job_id, dataset, m + to_days(CAST(k * n AS INTEGER)) AS range_start,
+             least(m + to_days(CAST((k + 1) * n AS INTEGER)), m + INTERVAL 1 MONTH, e) AS range_end
+      FROM months, range(0, 31) r(k)
+      WHERE m + to_days(CAST(k * n AS INTEGER)) < least(m + INTERVAL 1 MONTH, e))
+SELECT job_id, dataset,
+       CAST(row_number() OVER (PARTITION BY job_id, dataset ORDER BY range_start) - 1 AS INTEGER) AS window_index,
+       range_start, range_end, {_key_sql("range_start")} || '__' || {_key_sql("range_end")} AS window_key
+FROM w
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "window_spine": WINDOW_SPINE_SQL,
     "job_config_validation": JOB_CONFIG_VALIDATION_SQL,
     "ledger_integrity_check": LEDGER_INTEGRITY_CHECK_SQL,
     "window_decimal_sums": WINDOW_DECIMAL_SUMS_SQL,
