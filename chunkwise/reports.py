@@ -946,7 +946,27 @@ SELECT job_id, dataset,
 FROM w
 """
 
+STUCK_RUNNING_WINDOWS_SQL = f"""
+WITH spine AS (SELECT job_id, dataset, range_start, range_end FROM ({WINDOW_SPINE_SQL})),
+led AS (
+  SELECT 'ledger' AS store, job_id, dataset, timezone('UTC', range_start) AS range_start,
+         timezone('UTC', range_end) AS range_end, arg_max_null(status, seq) AS status,
+         timezone('UTC', arg_max_null(event_at, seq) FILTER (WHERE status = 'RUNNING')) AS running_since
+  FROM load_ledger GROUP BY job_id, dataset, range_start, range_end),
+ctl AS (
+  SELECT DISTINCT 'control' AS store, job_id, dataset, timezone('UTC', range_start) AS range_start,
+         timezone('UTC', range_end) AS range_end, status, timezone('UTC', started_at) AS running_since
+  FROM load_control),
+st AS (SELECT * FROM led UNION ALL SELECT * FROM ctl)
+SELECT store, job_id, dataset, range_start, range_end, running_since,
+       EXISTS (SELECT 1 FROM spine p WHERE p.job_id = st.job_id AND p.dataset = st.dataset
+                 AND p.range_start = st.range_start AND p.range_end = st.range_end) AS in_plan
+FROM st
+WHERE status = 'RUNNING' AND running_since < TIMESTAMP '2025-03-01 00:00:00' - INTERVAL 6 HOUR
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "stuck_running_windows": STUCK_RUNNING_WINDOWS_SQL,
     "window_spine": WINDOW_SPINE_SQL,
     "job_config_validation": JOB_CONFIG_VALIDATION_SQL,
     "ledger_integrity_check": LEDGER_INTEGRITY_CHECK_SQL,
