@@ -965,7 +965,43 @@ FROM st
 WHERE status = 'RUNNING' AND running_since < TIMESTAMP '2025-03-01 00:00:00' - INTERVAL 6 HOUR
 """
 
+JOB_PROGRESS_SUMMARY_SQL = f"""
+WITH spine AS (SELECT * FROM ({WINDOW_SPINE_SQL})),
+jt AS (SELECT DISTINCT coalesce(job_id, legacy_job_id) AS job_id, dataset, state_store."type" AS store
+       FROM load_jobs),
+led AS (
+  SELECT job_id, dataset, timezone('UTC', range_start) AS range_start, timezone('UTC', range_end) AS range_end,
+         arg_max_null(status, seq) AS status,
+         arg_max_null(src_row_count, seq) FILTER (WHERE status = 'DONE') AS done_src
+  FROM load_ledger GROUP BY job_id, dataset, range_start, range_end),
+ctl AS (
+  SELECT DISTINCT job_id, dataset, timezone('UTC', range_start) AS range_start,
+         timezone('UTC', range_end) AS range_end, status,
+         CASE WHEN status = 'DONE' THEN src_row_count END AS done_src
+  FROM load_control),
+planned AS (
+  SELECT sp.job_id, sp.dataset,
+         CASE WHEN jt.store = 'ledger' THEN l.status ELSE c.status END AS status,
+         CASE WHEN jt.store = 'ledger' THEN l.done_src ELSE c.done_src END AS done_src
+  FROM spine sp
+  JOIN jt ON jt.job_id = sp.job_id AND jt.dataset = sp.dataset
+  LEFT JOIN led l ON jt.store = 'ledger' AND l.job_id = sp.job_id AND l.dataset = sp.dataset
+                 AND l.range_start = sp.range_start AND l.range_end = sp.range_end
+  LEFT JOIN ctl c ON jt.store = 'postgres' AND c.job_id = sp.job_id AND c.dataset = sp.dataset
+                 AND c.range_start = sp.range_start AND c.range_end = sp.range_end)
+SELECT job_id, dataset, count(*) AS windows,
+       count(*) FILTER (WHERE status = 'DONE') AS done,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS running,
+       count(*) FILTER (WHERE status = 'PENDING') AS pending,
+       count(*) FILTER (WHERE status IS NULL) AS new,
+       CAST(coalesce(sum(done_src) FILTER (WHERE status = 'DONE'), 0) AS BIGINT) AS rows_loaded,
+       count(*) FILTER (WHERE status = 'DONE') = count(*) AS complete
+FROM planned GROUP BY job_id, dataset
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "job_progress_summary": JOB_PROGRESS_SUMMARY_SQL,
     "stuck_running_windows": STUCK_RUNNING_WINDOWS_SQL,
     "window_spine": WINDOW_SPINE_SQL,
     "job_config_validation": JOB_CONFIG_VALIDATION_SQL,
