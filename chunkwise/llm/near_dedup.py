@@ -144,18 +144,8 @@ def _links(n: int, percent: int):
     return run
 
 
-def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Two documents are linked when the shingles they share are at least
-    ``percent`` of all shingles of the two.  Words are compared after
-    lower-casing A-Z.  ``component_id`` is the smallest id reachable over
-    links.  One row of each component stays, that with the smallest id; of
-    repeated rows with that id, one.  Documents without words are linked with
-    nothing.  Rows without an id can link others but never name a component;
-    where all lack one, ``component_id`` is null.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
+    """One row per document with its group's best row as ``best`` (null where it is alone)."""
     given = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text"))
     hashed = given.withColumn("text_hash", F.xxhash64("text"))
     sketched = hashed.mapInArrow(_sketch(shingle), "id long, text_hash long, n_shingles long, set_a long, set_b long, "
@@ -188,11 +178,39 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     linked = components(links)
 
     named = classes.join(linked, "node", "left").select(*same, F.coalesce("component", "node").alias("group"))
-    placed = written(rows.select("id", "row", *same).join(named, same, "left")
+    placed = written(rows.select("id", "text_hash", "row", *same).join(named, same, "left")
                      .withColumn("group", F.coalesce("group", F.col("row"))), "near-copies")
     best = placed.groupBy("group").agg(
         F.min(F.struct(F.col("id").isNull().alias("absent"), "id", "row")).alias("best"), F.count(F.lit(1)).alias("n"))
-    return (placed.join(best.where("n > 1"), "group", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("component_id"),
-                    (F.col("n").isNull() | (F.col("best.row") == F.col("row"))).alias("kept")))
+    return placed.join(best.where("n > 1").drop("n"), "group", "left")
+
+
+def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Two documents are linked when the shingles they share are at least
+    ``percent`` of all shingles of the two.  Words are compared after
+    lower-casing A-Z.  ``component_id`` is the smallest id reachable over
+    links.  One row of each component stays, that with the smallest id; of
+    repeated rows with that id, one.  Documents without words are linked with
+    nothing.  Rows without an id can link others but never name a component;
+    where all lack one, ``component_id`` is null.
+    """
+    grouped = _grouped(docs, id_col, text_col, shingle, percent)
+    alone = F.col("best").isNull()
+    return grouped.select(
+        F.col("id").alias(id_col), "n_shingles",
+        F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("component_id"),
+        (alone | (F.col("best.row") == F.col("row"))).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The documents that stay, one of each group, with all their columns."""
+    near = _grouped(docs, id_col, text_col, shingle, percent).where("best IS NOT NULL")
+    marks = written(near.groupBy("id", "text_hash").agg(F.max(F.col("best.row") == F.col("row")).alias("stays")), "near-marks")
+    marked = (docs.select(F.struct("*").alias("doc"), F.xxhash64(whole(F.col(text_col))).alias("hash"))
+              .join(marks, F.col(f"doc.`{id_col}`").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left"))
+    once = marked.where("stays").dropDuplicates(["id", "text_hash"])  # of repeated rows, one
+    return marked.where("stays IS NULL").unionByName(once).select("doc.*")
