@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 TIMESTAMP_TEXT = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
-    r"(?:\.(\d{1,9}))?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+    r"(?:\.(\d{1,9}))?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
 
 

@@ -5,23 +5,25 @@ One run of a job:
 1. validates the configuration (before any claim) and plans its windows;
 2. reads progress from its store and keeps the windows still to load
    (not DONE; not RUNNING either when ``skip_running``);
-3. per batch of windows, reads the source once for all of them (contiguous
-   windows become one range predicate), normalizes the rows, tags each with
-   its window and stages the result under the run folder, so that counting and
-   writing see the same rows and a lost executor recomputes nothing upstream;
-4. from small per-window summaries (row counts, strict rejects, target rows
-   kept on days that receive none) decides which windows the run attempts:
-   by default all up to and including the first one that will fail;
-5. claims the attempted windows (RUNNING events, or a control-table upsert);
+3. per batch of windows, takes small per-window summaries (row counts, strict
+   rejects, target rows kept on days that receive none) from the columns that
+   can fail, and decides which windows the run attempts: by default all up to
+   and including the first one that will fail;
+4. claims the attempted windows (RUNNING events, or a control-table upsert);
+5. reads their rows (contiguous windows become one range predicate),
+   normalizes them, tags each with its window and stages the result under the
+   run folder, so that counting and writing see the same rows and a lost
+   executor recomputes nothing upstream;
 6. writes the rows of every attempted window that normalized cleanly in one
    write, by day partition (append or replace the days receiving rows);
 7. reads the target back and counts each attempted window;
 8. records DONE with both counts, or FAILED with the error (a count mismatch
-   keeps both counts; a normalization failure has none).
+   keeps both counts; a normalization failure has none).  An error in steps 5
+   to 7 is recorded on every claimed window and raised again.
 
 A batch costs a fixed number of Spark jobs however many windows it holds; only
 window metadata (bounds, counts, states) reaches the driver.  The cut in step
-4 is exact for a single writer per target day, which the plan guarantees
+3 is exact for a single writer per target day, which the plan guarantees
 within a job (windows own whole days) and the configuration is expected to
 guarantee across jobs.  Because the control and ledger updates and the data
 write are separate commits, loading is at least once: a crashed run leaves
@@ -66,7 +68,7 @@ class BackfillOptions:
     """How a run chooses, loads and judges windows.
 
     ``strict`` defaults to strict for database sources and lenient for files;
-    ``windows_per_batch`` of None loads all pending windows as one batch;
+    ``windows_per_batch`` windows are staged and loaded at a time;
     ``stop`` ends the run at the first FAILED window (``window``), after the
     batch holding one (``batch``), or never; ``windows`` restricts the run
     to the given window starts (epoch µs); ``reload_done`` loads those
@@ -76,7 +78,7 @@ class BackfillOptions:
     skip_running: bool = False
     validate_counts: bool = True
     strict: bool | None = None
-    windows_per_batch: int | None = None
+    windows_per_batch: int = 60
     stop: str = STOP_AT_WINDOW
     transform: Callable[[DataFrame], DataFrame] | None = None
     windows: frozenset[int] | None = None
@@ -145,7 +147,8 @@ class LedgerProgress:
     def record(self, spark: SparkSession, job: dict, outcomes: list[tuple]) -> None:
         self._events(spark, job, outcomes)
 
-    def report(self, spark: SparkSession, job: dict, spine: DataFrame) -> DataFrame:
+    def report(self, spark: SparkSession, job: dict, spine: DataFrame, stopped_us: int | None = None) -> DataFrame:
+        """Final state of every planned window; those after ``stopped_us`` carry no counts."""
         ev = self.store.read().where((F.col("job_id") == job["job_id"]) & (F.col("dataset") == job["dataset"]))
         states = window_states(ev)
         outcome = F.col("status").isin(DONE, FAILED)
@@ -155,8 +158,11 @@ class LedgerProgress:
             F.max_by(F.when(outcome, F.col("dst_row_count")), F.when(outcome, F.col("seq"))).alias("run_dst"))
         out = spine.join(states, WINDOW_KEY, "left").join(run, WINDOW_KEY, "left")
         attempted = F.coalesce(F.col("attempted"), F.lit(False))
-        src = F.when(attempted, F.col("run_src")).when(F.col("status") == DONE, F.col("done_src_row_count"))
-        dst = F.when(attempted, F.col("run_dst")).when(F.col("status") == DONE, F.col("done_dst_row_count"))
+        skipped = F.col("status") == DONE
+        if stopped_us is not None:
+            skipped &= F.unix_micros("range_start") <= stopped_us
+        src = F.when(attempted, F.col("run_src")).when(skipped, F.col("done_src_row_count"))
+        dst = F.when(attempted, F.col("run_dst")).when(skipped, F.col("done_dst_row_count"))
         return out.select("job_id", "dataset", "range_start", "range_end", "window_key", "status",
                           attempted.alias("attempted"), src.alias("src_row_count"),
                           dst.alias("dst_row_count"))
@@ -191,7 +197,7 @@ class ControlProgress:
                                                 "dst_row_count long, error string")
         self.store.write(C.record_outcomes(self.store.read(), df).select(*CONTROL_COLUMNS))
 
-    def report(self, spark: SparkSession, job: dict, spine: DataFrame) -> DataFrame:
+    def report(self, spark: SparkSession, job: dict, spine: DataFrame, stopped_us: int | None = None) -> DataFrame:
         return self.store.read()
 
 
@@ -226,6 +232,7 @@ class Backfill:
         self.spine_df = plan_windows(plans).select("job_id", "dataset", "window_index", "range_start",
                                                    "range_end", "window_key", fp.alias("fingerprint"))
         self._batches = 0
+        self.stopped_us: int | None = None
 
     @property
     def target_schema(self):
@@ -257,9 +264,12 @@ class Backfill:
                                self.options.transform, ranges, with_reason=True)
         if not self.strict:
             rows = rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
-        rows = rows.withColumn(DAY_COLUMN, F.to_date(self.job["timestamp_column"]))
+        return rows.withColumn(DAY_COLUMN, F.to_date(self.job["timestamp_column"]))
+
+    def _staged(self, ranges: list[tuple[int, int]]) -> DataFrame:
+        """The rows of the ranges, kept in the run folder until the batch is recorded."""
+        rows = self._rows(ranges)
         self._write_tasks = None
-        self._extract_path = None
         if self.options.stage_source:
             path = f"{self.run_dir}/extract/batch={self._batches:05d}"
             self._extract_path = path
@@ -309,9 +319,9 @@ class Backfill:
     def _load_batch(self, batch: list[PlannedWindow]) -> bool:
         """Load one batch; True when the run must stop after it."""
         ranges = merged_ranges([(w.start_us, w.end_us) for w in batch])
-        rows = self._rows(ranges)
         self._batches += 1
-        self._judge(batch, rows, ranges)
+        self._extract_path = None
+        self._judge(batch, self._rows(ranges), ranges)
         attempted, stop = [], False
         for w in batch:
             attempted.append(w)
@@ -320,18 +330,54 @@ class Backfill:
                 if self.options.stop == STOP_AT_WINDOW:
                     break
         self.progress.claim(self.spark, self.job, attempted)
-        clean = [w.start_us for w in attempted if w.rejected == 0]
-        to_write = rows.where(F.unix_micros("range_start").isin(clean)) if clean else None
-        if to_write is not None and any(w.src > 0 for w in attempted if w.rejected == 0):
+        try:
+            dst = self._transfer(attempted)
+        except Exception as error:
+            self.progress.record(self.spark, self.job, [
+                (w.start_us, w.end_us, FAILED, w.fingerprint, None, None, f"{type(error).__name__}: {error}")
+                for w in attempted])
+            raise
+        outcomes, failed = self._outcomes(attempted, dst)
+        self.progress.record(self.spark, self.job, outcomes)
+        self.done_in_run += sum(1 for o in outcomes if o[2] == DONE)
+        if self._extract_path is not None:
+            # The batch is written and recorded: its staged copy is no longer needed.
+            remove_own(self.spark, self._extract_path)
+        stop = stop or (failed and self.options.stop != NEVER_STOP)
+        if stop:
+            self.stopped_us = attempted[-1].start_us
+        return stop
+
+    def _transfer(self, claimed: list[PlannedWindow]) -> dict[int, int]:
+        """Read, write and count the claimed windows; target rows per window start.
+
+        Source counts and rejects are taken again from the rows as read now,
+        so a row that arrived since the check is loaded and counted too.
+        """
+        clean = [w for w in claimed if w.rejected == 0]
+        if clean:
+            rows = self._staged(merged_ranges([(w.start_us, w.end_us) for w in clean]))
+            seen = {r["s"]: r for r in rows.groupBy(F.unix_micros("range_start").alias("s")).agg(
+                F.count(F.lit(1)).alias("n"), F.count(REJECT_REASON).alias("bad"),
+                F.min(REJECT_REASON).alias("reason")).collect()}
+            for w in clean:
+                now = seen.get(w.start_us)
+                w.src, w.rejected, w.reason = (now["n"], now["bad"], now["reason"]) if now else (0, 0, None)
+            clean = [w for w in clean if w.rejected == 0]
+        if any(w.src > 0 for w in clean):
+            to_write = rows.where(F.unix_micros("range_start").isin([w.start_us for w in clean]))
             columns = to_write.select(*[f.name for f in self.target_schema.fields])
             if self._write_tasks is not None and hasattr(self.target, "path"):
                 self.target.write(columns, self.job["write_mode"], self._write_tasks)
             else:
                 self.target.write(columns, self.job["write_mode"])
-        read_ranges = merged_ranges([(w.start_us, w.end_us) for w in attempted])
+        read_ranges = merged_ranges([(w.start_us, w.end_us) for w in claimed])
         back = tag_job_windows(self.target.read(read_ranges), self.job)
-        dst = {r["s"]: r["count"] for r in
-               back.groupBy(F.unix_micros("range_start").alias("s")).count().collect()}
+        return {r["s"]: r["count"] for r in
+                back.groupBy(F.unix_micros("range_start").alias("s")).count().collect()}
+
+    def _outcomes(self, attempted: list[PlannedWindow], dst: dict[int, int]) -> tuple[list[tuple], bool]:
+        """One outcome per attempted window, and whether any failed."""
         outcomes, failed = [], False
         for w in attempted:
             if w.rejected > 0:
@@ -347,12 +393,7 @@ class Backfill:
                 failed = True
             else:
                 outcomes.append((w.start_us, w.end_us, DONE, w.fingerprint, w.src, d, None))
-        self.progress.record(self.spark, self.job, outcomes)
-        self.done_in_run += sum(1 for o in outcomes if o[2] == DONE)
-        if self._extract_path is not None:
-            # The batch is written and recorded: its staged copy is no longer needed.
-            remove_own(self.spark, self._extract_path)
-        return stop or (failed and self.options.stop != NEVER_STOP)
+        return outcomes, failed
 
     def quarantine(self) -> DataFrame | None:
         """For files sources: lines whose trade time does not parse, written aside."""
@@ -371,16 +412,17 @@ class Backfill:
         self.done_in_run = 0
         if self.is_files and pending:
             self.quarantine()
-        size = self.options.windows_per_batch or max(len(pending), 1)
+        self.stopped_us = None
+        size = self.options.windows_per_batch
         for i in range(0, len(pending), size):
             stop = self._load_batch(pending[i:i + size])
             if stop:
                 break
-        return self.report()
+        return self.report(self.stopped_us)
 
-    def report(self) -> DataFrame:
+    def report(self, stopped_us: int | None = None) -> DataFrame:
         spine = self.spine_df.drop("fingerprint", "window_index")
-        return self.progress.report(self.spark, self.job, spine)
+        return self.progress.report(self.spark, self.job, spine, stopped_us)
 
 
 def progress_for(job: dict, ledger: LedgerStore | None, control: C.ControlStore | None):
@@ -411,7 +453,7 @@ def run_job(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str
 
 def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,
                    relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
-                   ledger: LedgerStore, windows_per_batch: int = 4, max_runs: int = 1000) -> DataFrame:
+                   ledger: LedgerStore, windows_per_batch: int = 4) -> DataFrame:
     """Repeat batched runs until one makes no window DONE; report the final state.
 
     Each run loads pending windows in batches and stops after the first batch
@@ -423,7 +465,7 @@ def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, datas
     first = LedgerProgress(ledger)
     options = BackfillOptions(windows_per_batch=windows_per_batch, stop=STOP_AT_BATCH)
     runner = Backfill(spark, load_jobs, job_id, dataset, relations, target, first, options)
-    for _ in range(max_runs):
+    while True:
         runner.progress = LedgerProgress(ledger)
         runner.run()
         if runner.done_in_run == 0:
@@ -445,15 +487,15 @@ def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset
     target = targets.table(target_name(job["target"]), job["timestamp_column"], TRADE_SCHEMA)
     first = LedgerProgress(ledger)
     probe = Backfill(spark, load_jobs, job_id, dataset, relations, target, first)
-    failed_at_start = {w.start_us for w in probe.plan() if w.status == FAILED}
+    failed_at_start = {(w.start_us, w.end_us) for w in probe.plan() if w.status == FAILED}
     mine = (F.col("job_id") == job_id) & (F.col("dataset") == dataset)
 
     def eligible() -> frozenset[int]:
         ev = ledger.read().where(mine)
-        rows = ev.groupBy(F.unix_micros("range_start").alias("s"), "range_end").agg(
+        rows = ev.groupBy(F.unix_micros("range_start").alias("s"), F.unix_micros("range_end").alias("e")).agg(
             F.max_by("status", "seq").alias("status"),
             F.count(F.when(F.col("status") == FAILED, 1)).alias("failures")).collect()
-        return frozenset(r["s"] for r in rows if r["s"] in failed_at_start
+        return frozenset(r["s"] for r in rows if (r["s"], r["e"]) in failed_at_start
                          and r["status"] == FAILED and r["failures"] < max_attempts)
 
     while True:
@@ -469,8 +511,9 @@ def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset
         F.count(F.when(F.col("status") == FAILED, 1)).alias("failed_events"),
         F.max_by(F.when(outcome, F.col("src_row_count")), F.when(outcome, F.col("seq"))).alias("src_row_count"),
         F.max_by(F.when(outcome, F.col("dst_row_count")), F.when(outcome, F.col("seq"))).alias("dst_row_count"))
-    starts = spark.createDataFrame([(s,) for s in sorted(failed_at_start)], "s long")
-    return (folded.join(starts, F.unix_micros("range_start") == F.col("s"), "left_semi")
+    bounds = spark.createDataFrame(sorted(failed_at_start), "s long, e long")
+    return (folded.join(bounds, (F.unix_micros("range_start") == F.col("s"))
+                        & (F.unix_micros("range_end") == F.col("e")), "left_semi")
             .select(*WINDOW_KEY, "status", "failed_events", "src_row_count", "dst_row_count"))
 
 

@@ -1,10 +1,9 @@
 """Profiles of windows and export files: arrival lags, quantiles, repeats, quality.
 
 Exact order statistics (``rank_select``) are computed without sending a whole
-group to one task: rows are range-partitioned on (group, value), so a hot
-group is split across many partitions; per-partition counts (small) locate
-the partition holding the wanted rank, and only that partition's slice is
-ranked.  Approximate statistics use Spark's mergeable sketches
+group to one task: equal values are counted first, then counted by slices of
+the value's range; the slice holding the wanted rank is the only one whose
+values are ranked.  Approximate statistics use Spark's mergeable sketches
 (``approx_count_distinct``, ``percentile_approx``).
 """
 
@@ -18,34 +17,28 @@ from chunkwise.functions.decimals import decimal_problem, to_decimal
 from chunkwise.functions.timetext import parse_timestamp_text
 from chunkwise.tables import EXPORT_TEXT_SCHEMA, PRICE_TYPE, VOLUME_TYPE
 
+HOUR_MICROS = 3_600_000_000
 
-def rank_select(df: DataFrame, keys: list[str], value: str, rank: Column,
-                partitions: int | None = None) -> DataFrame:
-    """Per group of ``keys``, the ``value`` at 1-based ascending ``rank``.
+
+def rank_select(df: DataFrame, keys: list[str], value: str, rank: Column, width: int) -> DataFrame:
+    """Per group of ``keys``, the whole-number ``value`` at 1-based ascending ``rank``.
 
     ``rank`` is an expression over ``n`` (the group's row count).  Returns
-    ``keys``, ``n`` and ``selected``.
+    ``keys``, ``n`` and ``selected``.  ``width`` is the span of values that
+    are ranked together.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    ranged = rows.repartitionByRange(partitions, *keys, value).withColumn("__pid", F.spark_partition_id())
-    slices = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__cnt"))
-    by_group = Window.partitionBy(*keys).orderBy("__pid")
-    slices = slices.withColumns({
-        "__before": F.coalesce(F.sum("__cnt").over(
-            by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "n": F.sum("__cnt").over(Window.partitionBy(*keys)),
+    counted = (df.select(*keys, value).where(F.col(value).isNotNull()).groupBy(*keys, value)
+               .agg(F.count(F.lit(1)).alias("__cnt")).withColumn("__slice", F.floor(F.col(value) / F.lit(width))))
+    before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counted.groupBy(*keys, "__slice").agg(F.sum("__cnt").alias("__size")).withColumns({
+        "__before": F.coalesce(F.sum("__size").over(before), F.lit(0)),
+        "n": F.sum("__size").over(Window.partitionBy(*keys)),
     }).withColumn("__rank", rank)
-    hit = slices.where((F.col("__rank") > F.col("__before"))
-                       & (F.col("__rank") <= F.col("__before") + F.col("__cnt")))
-    # ``hit`` has at most one row per group: bounded by the number of groups.
-    chosen = ranged.join(hit.select("__pid", *keys, "n", "__before", "__rank"), ["__pid", *keys])
-    in_slice = Window.partitionBy("__pid", *keys).orderBy(value)
-    picked = (chosen.withColumn("__rn", F.row_number().over(in_slice))
-              .where(F.col("__before") + F.col("__rn") == F.col("__rank")))
-    return picked.select(*keys, "n", F.col(value).alias("selected"))
+    hit = slices.where((F.col("__rank") > F.col("__before")) & (F.col("__rank") <= F.col("__before") + F.col("__size")))
+    chosen = counted.join(hit.select(*keys, "__slice", "n", "__before", "__rank"), [*keys, "__slice"])
+    upto = F.sum("__cnt").over(Window.partitionBy(*keys, "__slice").orderBy(value))
+    reached = chosen.withColumn("__upto", F.col("__before") + upto).where(F.col("__upto") >= F.col("__rank"))
+    return reached.groupBy(*keys).agg(F.first("n").alias("n"), F.min(value).alias("selected"))
 
 
 def settle_times(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,7 +52,8 @@ def settle_times(rows: DataFrame, keys: list[str]) -> DataFrame:
     lagged = rows.select(*keys, (F.unix_micros("ingested_at") - F.unix_micros("range_end")).alias("lag"))
     stats = lagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"),
                                       F.max("lag").alias("settle_max_us"))
-    p99 = rank_select(lagged, keys, "lag", F.ceil(F.col("n") * F.lit(0.99)).cast("long"))
+    p99 = rank_select(lagged, keys, "lag", F.ceil(F.col("n") * F.lit(0.99)).cast("long"),
+                      width=HOUR_MICROS)
     return stats.join(p99.select(*keys, F.col("selected").alias("settle_p99_us")), keys)
 
 

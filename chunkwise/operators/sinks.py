@@ -42,6 +42,8 @@ def utc_date(micros: int) -> date:
     return (_EPOCH + timedelta(microseconds=micros)).date()
 WRITE_MODES = (APPEND, OVERWRITE_PARTITIONS)
 DAY_COLUMN = "ts_day"
+# Spark's folder name for rows without a day; no window holds them.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def check_write_mode(mode: str) -> str:
@@ -92,7 +94,7 @@ class DayPartitionedTable:
         """Day partitions present, from one listing of the table folder."""
         out = []
         for name in list_children(self.spark, self.path):
-            if name.startswith(f"{DAY_COLUMN}="):
+            if name.startswith(f"{DAY_COLUMN}=") and not name.endswith(NO_DAY):
                 out.append(date.fromisoformat(name.split("=", 1)[1]))
         return sorted(out)
 
@@ -100,8 +102,7 @@ class DayPartitionedTable:
         """Write rows by day partition: append, or replace the days receiving rows.
 
         Rows are range-partitioned on (day, hash of the row) into
-        ``num_partitions`` tasks (default: the session's shuffle partitions;
-        a single task writes without a shuffle):
+        ``num_partitions`` tasks (default: the session's shuffle partitions):
         each task writes a contiguous run of days, and a hot day is split
         across several tasks by the hash, which is deterministic so a retried
         task writes the same rows.
@@ -111,11 +112,7 @@ class DayPartitionedTable:
         n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         rows = df.select(*cols).withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col)))
-        if n == 1:
-            # Small enough for one task: no shuffle; the writer sorts by day itself.
-            rows = rows.coalesce(1)
-        else:
-            rows = rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
+        rows = rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
         writer = rows.write.partitionBy(DAY_COLUMN)
         if mode == APPEND:
             writer.mode("append").parquet(self.path)

@@ -6,8 +6,8 @@ shuffle.  The plan's outer bounds are literals, so the range filter reaches the
 scan (Parquet statistics, JDBC ``WHERE``).  Rows outside the plan, or with a
 NULL timestamp, belong to no window and are dropped.
 
-For reports across many jobs the rows are matched to a broadcast table of
-(job, month) pairs by a hash join on the month; its size is checked.
+For reports across many jobs the rows are matched to a table of (job, month)
+pairs by a join on the month, which Spark broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.buckets import chunk_end, chunk_start
 
-# Largest number of (job, month) pairs matched to rows through a broadcast table.
-MAX_BROADCAST_JOB_MONTHS = 1_000_000
-
 
 def micros_literal(micros: int) -> Column:
     """A timestamp literal from epoch microseconds (folded to a constant)."""
@@ -58,9 +55,9 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
 
     ``jobs`` carries ``job_id``, ``dataset``, ``plan_start``, ``plan_end``,
     ``chunk_days`` and ``symbol``.  It is expanded to one row per job and
-    month of its plan (windows never cross a month), broadcast after a size
-    check, and joined to the rows on the month of their timestamp: a hash
-    join, followed by the exact range and symbol conditions.
+    month of its plan (windows never cross a month) and joined to the rows on
+    the month of their timestamp, followed by the exact range and symbol
+    conditions.  Without jobs the result is empty.
     """
     months = jobs.select(
         F.col("job_id").alias("__job_id"), F.col("dataset").alias("__dataset"),
@@ -68,16 +65,11 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
         F.col("chunk_days").alias("__n"), F.col("symbol").alias("__symbol"),
         F.explode(F.expr("sequence(plan_start, timestamp_micros(unix_micros(plan_end) - 1), "
                          "INTERVAL 1 MONTH)")).alias("__month"))
-    n_months = months.count()
-    if n_months > MAX_BROADCAST_JOB_MONTHS:
-        raise ValueError(f"{n_months} job months exceed the broadcast limit {MAX_BROADCAST_JOB_MONTHS}")
     bounds = jobs.agg(F.unix_micros(F.min("plan_start")).alias("lo"),
                       F.unix_micros(F.max("plan_end")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return rows.limit(0).crossJoin(jobs.limit(0))
-    rows = (rows.withColumn("__ts", ts).where(in_range(F.col("__ts"), bounds["lo"], bounds["hi"]))
+    rows = (rows.withColumn("__ts", ts).where(in_range(F.col("__ts"), bounds["lo"] or 0, bounds["hi"] or 0))
             .withColumn("__month", F.date_trunc("MONTH", F.col("__ts"))))
-    matched = rows.join(F.broadcast(months), "__month", "inner").where(
+    matched = rows.join(months, "__month").where(
         (F.col("__ts") >= F.col("__lo")) & (F.col("__ts") < F.col("__hi")))
     if with_symbol:
         matched = matched.where(F.col("__symbol").isNull() | (F.col("symbol") == F.col("__symbol")))

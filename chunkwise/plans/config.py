@@ -33,14 +33,16 @@ DEFAULT_CHUNK_DAYS = 7
 DEFAULT_TIMESTAMP_COLUMN = "trade_timestamp"
 
 # ISO date, or date and time; the zone is checked separately.
-_ISO_BOUND = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?Z$"
+# Windows never cross a month, so longer chunks plan the same windows.
+MONTH_DAYS = 31
+_ISO_BOUND = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?Z\z"
 
 
 def parse_bound(text: Column) -> Column:
     """UTC instant of a configured bound (ISO text ending in ``Z``), else NULL."""
-    full = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}Z$"),
+    full = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}Z\z"),
                   F.concat(F.substring(text, 1, 10), F.lit("T00:00:00Z")))
-    full = full.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}Z$"),
+    full = full.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}Z\z"),
                      F.concat(F.substring(text, 1, 16), F.lit(":00Z")))
     full = full.otherwise(text)
     return F.when(text.rlike(_ISO_BOUND), parse_timestamp_text(full))
@@ -48,7 +50,9 @@ def parse_bound(text: Column) -> Column:
 
 def _chunk_days(text: Column) -> Column:
     trimmed = F.trim(text)
-    number = F.when(trimmed.rlike(r"^[+-]?\d{1,9}$"), trimmed.try_cast("int"))
+    # Any whole number is valid; one beyond an int means the same as the largest int, a window per month.
+    sign = F.when(trimmed.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    number = F.when(trimmed.rlike(r"^[+-]?\d+\z"), F.coalesce(trimmed.try_cast("int"), sign * F.lit(2_147_483_647)))
     return F.when(text.isNull(), F.lit(DEFAULT_CHUNK_DAYS)).otherwise(number)
 
 
@@ -147,6 +151,7 @@ def job_config(load_jobs: DataFrame, job_id: str, dataset: str) -> dict:
     if not row["valid"]:
         raise ValueError(f"job {job_id}/{dataset} ({row['config_path']}) cannot run: {row['reason']}")
     row["job_id"] = row.pop("resolved_job_id")
+    row["chunk_days"] = min(row["chunk_days"], MONTH_DAYS)
     row["symbol"] = row["source"]["symbol"]
     row["relation"] = row["source"]["relation"]
     return row
@@ -157,6 +162,7 @@ def job_plans(load_jobs: DataFrame) -> DataFrame:
     return valid_jobs(load_jobs).withColumns({
         "plan_start": F.date_trunc("MONTH", "start_ts"),
         "plan_end": F.col("end_ts"),
+        "chunk_days": F.least(F.col("chunk_days"), F.lit(MONTH_DAYS)),
         "symbol": F.col("source")["symbol"],
         "relation": F.col("source")["relation"],
         "source_type": F.col("source")["type"],

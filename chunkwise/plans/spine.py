@@ -25,13 +25,13 @@ flatten(transform(
     sequence(0, cast(ceil(
       (unix_micros(least(timestampadd(MONTH, i + 1, __plan_start), end_ts))
        - unix_micros(timestampadd(MONTH, i, __plan_start)))
-      / (chunk_days * {DAY_MICROS}D)) as int) - 1),
+      / (__days * {DAY_MICROS}D)) as int) - 1),
     k -> named_struct(
       'range_start', timestamp_micros(unix_micros(timestampadd(MONTH, i, __plan_start))
-                                      + cast(k as bigint) * chunk_days * {DAY_MICROS}L),
+                                      + cast(k as bigint) * __days * {DAY_MICROS}L),
       'range_end', least(
         timestamp_micros(unix_micros(timestampadd(MONTH, i, __plan_start))
-                         + cast(k + 1 as bigint) * chunk_days * {DAY_MICROS}L),
+                         + cast(k + 1 as bigint) * __days * {DAY_MICROS}L),
         least(timestampadd(MONTH, i + 1, __plan_start), end_ts))))))
 """
 
@@ -53,6 +53,7 @@ def plan_windows(jobs: DataFrame) -> DataFrame:
     """
     last = F.timestamp_micros(F.unix_micros("end_ts") - 1)
     staged = with_plan_bounds(jobs).withColumns({
+        "__days": F.least(F.col("chunk_days"), F.lit(31)),  # a chunk never crosses a month
         "__plan_start": F.col("plan_start"),
         "__n_months": (F.year(last) * 12 + F.month(last))
         - (F.year("plan_start") * 12 + F.month("plan_start")) + 1,
@@ -65,7 +66,7 @@ def plan_windows(jobs: DataFrame) -> DataFrame:
                 "range_end": F.col("w.range_end"),
             })
             .withColumn("window_key", window_key())
-            .drop("w", "__plan_start", "__n_months"))
+            .drop("w", "__plan_start", "__n_months", "__days"))
 
 
 def window_spine(valid: DataFrame) -> DataFrame:

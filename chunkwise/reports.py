@@ -597,10 +597,6 @@ def conflicting_target_ticks(spark: SparkSession, data_dir: str, job_id: str = "
                       "min_price", "max_price")
 
 
-# Largest plan matched to rows through a broadcast table of window bounds.
-MAX_BROADCAST_WINDOWS = 1_000_000
-
-
 def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "exports-2024",
                        dataset: str = "exports") -> DataFrame:
     """Lines a raw-text range filter returns for a window but whose parsed time lies elsewhere.
@@ -608,13 +604,9 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
     A source that compares the trade time text with the bounds written
     ``yyyy-MM-ddTHH:mm:ssZ`` (code-point order) returns lines with offsets,
     spaces or junk for the wrong window; those lines must fail the window
-    before anything is written.  The plan's bound texts are broadcast after a
-    size check and matched with a range condition.
+    before anything is written.
     """
     ctx = JobContext(spark, data_dir, job_id, dataset)
-    n = ctx.spine.count()
-    if n > MAX_BROADCAST_WINDOWS:
-        raise ValueError(f"plan of {n} windows exceeds the broadcast limit {MAX_BROADCAST_WINDOWS}")
     bounds = ctx.spine.select("job_id", "dataset", "range_start", "range_end",
                               F.date_format("range_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("lo"),
                               F.date_format("range_end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("hi"))
@@ -622,7 +614,7 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
         "line_id", F.col(ctx.job["timestamp_column"]).alias("raw_trade_timestamp"))
     t = F.col("raw_trade_timestamp")
     returned = lines.where(t.isNotNull()).join(
-        F.broadcast(bounds), (t >= F.col("lo")) & (t < F.col("hi")))
+        bounds, (t >= F.col("lo")) & (t < F.col("hi")))
     parsed = parse_timestamp_text(t)
     out = returned.withColumn("parsed_trade_timestamp", parsed)
     p = F.col("parsed_trade_timestamp")

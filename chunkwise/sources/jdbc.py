@@ -12,7 +12,9 @@ timestamp arithmetic.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+import re
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
@@ -37,6 +39,16 @@ def fill_template(template: str, start_us: int, end_us: int) -> str:
     return template.replace("{start}", iso_z(start_us)).replace("{end}", iso_z(end_us))
 
 
+def resolve_secret(reference: str | None) -> str | None:
+    """The value of the environment variable that ``${NAME}`` refers to; other text is not a reference."""
+    if reference is None:
+        return None
+    named = re.fullmatch(r"\$\{(\w+)\}", reference)
+    if named is None:
+        raise ValueError("a password must be a reference to an environment variable, ${NAME}")
+    return os.environ[named[1]]
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A database relation given by a SQL template over a time range."""
@@ -44,7 +56,7 @@ class JdbcSource:
     url: str
     template: str
     user: str | None = None
-    password: str | None = None
+    password: str | None = field(default=None, repr=False)
     driver: str | None = None
     fetch_size: int | None = None
     max_range_days: int | None = 7
@@ -52,8 +64,9 @@ class JdbcSource:
     @classmethod
     def from_config(cls, source: dict, password: str | None = None,
                     max_range_days: int | None = 7) -> "JdbcSource":
+        """A job's source; its password is ``password``, or what the configuration refers to."""
         return cls(url=source["jdbc_url"], template=source["query_template"],
-                   user=source.get("user"), password=password,
+                   user=source.get("user"), password=password or resolve_secret(source.get("password")),
                    driver=source.get("driver"), fetch_size=source.get("fetch_size"),
                    max_range_days=max_range_days)
 

@@ -156,5 +156,5 @@ def test_strict_normalizer_raises_and_names_missing(spark):
     df = spark.createDataFrame([("abc", "1")], "trade_timestamp string, price string")
     with pytest.raises(Exception, match="strict normalization rejected"):
         STRICT.apply(df).collect()
-    with pytest.raises(ValueError, match="Missing required columns"):
+    with pytest.raises(ValueError, match="the source lacks trade_timestamp"):
         STRICT.apply(spark.createDataFrame([("1",)], "Trade_Timestamp string"))

@@ -269,3 +269,53 @@ def test_crash_after_claims_resumes_to_a_clean_result(spark, world, scratch):
     got = sorted(tuple(r) for r in target.read().collect())
     want = sorted(tuple(r) for r in clean_targets.table("lake.db.t").read().collect())
     assert got == want
+
+
+def test_windows_after_the_stop_carry_no_counts(spark, world):
+    jobs, rel, targets, ledger, control = world
+    ledger.append(spark.createDataFrame([event(1, 4, "RUNNING", d(2024, 3, 1)),
+                                         event(2, 4, "DONE", d(2024, 3, 1), src=9, dst=9)], LEDGER_SCHEMA))
+    report = by_start(run_job(spark, jobs, "j", "d", rel, targets, ledger, control))
+    last = report[W[4][0]]
+    assert (last["status"], last["attempted"], last["src_row_count"]) == ("DONE", False, None)
+
+
+def test_failing_write_is_recorded_and_raised(spark, world, monkeypatch):
+    jobs, rel, targets, ledger, control = world
+
+    def broken(*args, **kwargs):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(DayPartitionedTable, "write", broken)
+    with pytest.raises(OSError, match="disk full"):
+        run_job(spark, jobs, "j", "d", rel, targets, ledger, control, BackfillOptions(windows_per_batch=2))
+    events = [(r["range_start"], r["status"], r["error"]) for r in ledger.read().orderBy("seq").collect()]
+    assert events == [(W[0][0], "RUNNING", None), (W[1][0], "RUNNING", None),
+                      (W[0][0], "FAILED", "OSError: disk full"), (W[1][0], "FAILED", "OSError: disk full")]
+
+
+def test_row_arriving_between_check_and_read_is_loaded_and_counted(spark, world, monkeypatch):
+    from chunkwise.operators.backfill import Backfill, LedgerProgress
+    jobs, rel, targets, ledger, control = world
+    relations = {"ticks": rel["ticks"].where("tick_id != 4")}
+    run = Backfill(spark, jobs, "j", "d", relations, targets.table("lake.db.t"), LedgerProgress(ledger))
+    claim = run.progress.claim
+
+    def claim_then_arrive(*args):
+        claim(*args)
+        late = spark.createDataFrame([tick(50, d(2024, 1, 3))], TICK_SCHEMA)
+        relations["ticks"] = relations["ticks"].unionByName(late)
+
+    monkeypatch.setattr(run.progress, "claim", claim_then_arrive)
+    first = by_start(run.run())[W[0][0]]
+    assert (first["status"], first["src_row_count"], first["dst_row_count"]) == ("DONE", 3, 3)
+
+
+def test_retry_ends_with_a_failed_window_of_an_older_plan(spark, world):
+    jobs, rel, targets, ledger, control = world
+    older = ("j", "d", W[2][0], d(2024, 1, 25))
+    ledger.append(spark.createDataFrame([
+        (1, *older, "FAILED", "f", None, None, "older plan", d(2024, 3, 1)),
+        event(2, 2, "FAILED", d(2024, 3, 1), err="newer plan")], LEDGER_SCHEMA))
+    retried = retry_failed(spark, jobs, "j", "d", rel, targets, ledger, 2).collect()
+    assert [(r["range_end"], r["failed_events"]) for r in retried] == [(W[2][1], 2)]

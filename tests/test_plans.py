@@ -123,3 +123,18 @@ def test_given_configurations(spark, sf001):
     valid = sorted(r["config_path"] for r in out.where("valid").collect())
     assert "jobs/ticks-2023.yaml" in valid and "jobs/legacy/ticks-h1.yaml" in valid
     assert out.where(F.col("valid") & F.col("reason").isNotNull()).count() == 0
+
+
+def test_very_long_chunks_plan_one_window_a_month(spark):
+    months = [(d(2024, 1, 1), d(2024, 2, 1)), (d(2024, 2, 1), d(2024, 2, 10))]
+    for chunk in ("31", "999999999", "123456789012"):
+        assert plan(spark, "2024-01-05T00:00:00Z", "2024-02-10T00:00:00Z", chunk) == months
+
+
+def test_line_break_at_the_end_makes_text_invalid(spark):
+    from chunkwise.functions.decimals import to_decimal
+    from chunkwise.functions.timetext import parse_timestamp_text
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z", "1.5"), ("2024-01-01T00:00:00Z\n", "1.5\n")], "t string, n string")
+    got = df.select(parse_timestamp_text("t"), to_decimal("n", T.StringType(), T.DecimalType(18, 8))).collect()
+    assert all(v is not None for v in got[0]) and list(got[1]) == [None, None]

@@ -128,3 +128,49 @@ def test_sampled_row_verdicts_match_brute_force(spark, sf001):
             assert r["found"] == verdicts.pop()
             checked += 1
     assert checked > 0 and any(not r["found"] for r in rows)
+
+
+def test_settle_times_do_not_depend_on_shuffle_reuse(spark, sf001):
+    results = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        results.append(sorted(tuple(r) for r in reports.window_settle_time(spark, sf001).collect()))
+    spark.conf.unset("spark.sql.exchange.reuse")
+    assert results[0] == results[1] and len(results[0]) == 59
+
+
+def test_database_reader_gets_the_configured_settings(monkeypatch):
+    from chunkwise.sources.jdbc import JdbcSource
+
+    class Reader:
+        """Stands in for Spark's reader and keeps the options it is given."""
+
+        def __init__(self):
+            self.read, self.options = self, {}
+
+        def format(self, name):
+            return self
+
+        def option(self, name, value):
+            self.options[name] = value
+            return self
+
+        def load(self):
+            return self.options
+
+    monkeypatch.setenv("LOADER_PASSWORD", "made-up for this test")
+    source = JdbcSource.from_config({"jdbc_url": "jdbc:x", "user": "loader", "password": "${LOADER_PASSWORD}",
+                                     "driver": "some.Driver", "fetch_size": 50, "query_template": "{start} {end}"})
+    options = source.read_range(Reader(), 0, 86_400_000_000)
+    assert options == {"url": "jdbc:x", "driver": "some.Driver", "fetchsize": "50", "user": "loader",
+                       "password": "made-up for this test", "query": "1970-01-01T00:00:00Z 1970-01-02T00:00:00Z"}
+    assert "made-up" not in repr(source)
+
+
+def test_reports_over_all_jobs_run_without_file_jobs(spark, sf001, monkeypatch):
+    from chunkwise.operators.windows import tag_many_jobs
+    from chunkwise.plans.config import job_plans
+    jobs = job_plans(spark.read.parquet(f"{sf001}/load_jobs.parquet")).where("source_type = 'none'")
+    ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
+    tagged = tag_many_jobs(ticks, jobs, F.col("trade_timestamp"))
+    assert tagged.count() == 0 and {"job_id", "dataset", "range_start", "range_end"} <= set(tagged.columns)
