@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,13 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", part: int = PA
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in texts:
-            found = [[i for ids in processor.encode(parts_of(t, part), num_threads=1) for i in ids] if t else []
-                     for t in batch.to_pylist()]
-            yield pa.array(found, pa.list_(pa.int32()))
+            found, ends = [np.empty(0, np.int32)], [0]
+            for i in range(len(batch)):  # one text at a time: ids as Python numbers take much memory
+                text = batch[i].as_py()
+                own = [np.array(ids, np.int32) for ids in processor.encode(parts_of(text, part), num_threads=1)] if text else []
+                found += own
+                ends.append(ends[-1] + sum(map(len, own)))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
 
     return given.select("doc", tokens("text").alias("tokens")).select("doc.*", "tokens")
 
@@ -61,6 +66,6 @@ def decode(encoded: DataFrame, model: bytes, tokens_col: str = "tokens") -> Data
     def text(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in ids:
-            yield pa.array([None if x is None else processor.decode(x) for x in batch.to_pylist()], pa.string())
+            yield pa.array((processor.decode(x.as_py()) if x.is_valid else None for x in batch), pa.string())
 
     return encoded.withColumn("decoded", text(tokens_col))
