@@ -83,7 +83,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the probability of each category and whether it is rejected as toxic."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     scored = toxicity.score(docs, toxicity_chain(spark, docs, data_dir), CATEGORIES)
-    return scored.select("doc_id", "scores.*").withColumn("rejected", F.col("toxic") >= 0.5)
+    return scored.select("doc_id", "scores.*").withColumn("rejected", F.col("toxic") >= toxicity.THRESHOLD)
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

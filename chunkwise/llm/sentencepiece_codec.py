@@ -41,8 +41,12 @@ def parts_of(text: str, size: int = PART) -> list[str]:
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", part: int = PART) -> DataFrame:
-    """Add ``tokens``, the ids of the whole text; null and empty texts have none."""
-    given = docs.select(F.struct("*").alias("doc"), whole(F.col(text_col)).alias("text"))
+    """Add ``tokens``, the ids of the whole text; null and empty texts have none.
+
+    A column that is already called so is replaced.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "tokens"]
+    given = docs.select(F.struct(*kept).alias("doc"), whole(F.col(text_col)).alias("text"))
 
     @F.arrow_udf("array<int>")
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ BUCKETS = 1 << 18
 BEGINNING = 4
 MOST_TRAINING_ROWS = 12_000
 FOLDS = 3
+#: Probability from which a document is rejected.
+THRESHOLD = 0.3
 
 
 def features(texts: pa.Array, beginnings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,24 +62,37 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_link(places: np.ndarray, starts: np.ndarray, before: np.ndarray, y: np.ndarray, rounds: int = 60,
-             rate: float = 0.3, decay: float = 1e-4) -> Link:
-    """Logistic regression by full-batch gradient steps scaled per weight."""
+def fit_link(places: np.ndarray, starts: np.ndarray, before: np.ndarray, y: np.ndarray, rounds: int = 300,
+             clear: float = 2.0, least: int = 3, decay: float = 1e-3) -> Link:
+    """Logistic regression on the words that tell the classes apart.
+
+    A word enters if ``least`` texts hold it and its log ratio of frequencies
+    in the two classes is at least ``clear``; that ratio is also its value, so
+    few examples suffice.  The weights follow from gradient steps with momentum.
+    """
+    n, ones = max(1, len(y)), float(y.sum())
     owner = np.repeat(np.arange(len(y)), np.diff(starts))
-    share = float(np.clip(y.mean(), 1e-3, 1 - 1e-3)) if len(y) else 0.5
-    link = Link(np.zeros(BUCKETS), np.zeros(before.shape[1]), float(np.log(share / (1 - share))))
-    seen_words, seen_before, seen_one = np.full(BUCKETS, 1e-8), np.full(before.shape[1], 1e-8), 1e-8
-    for _ in range(rounds):
-        off = (link.score(places, starts, before) - y) / max(1, len(y))
-        slope = np.bincount(places, off[owner], BUCKETS) + decay * link.words / max(1, len(y))
-        slope_before, slope_one = before.T @ off, off.sum()
-        seen_words += slope ** 2
-        seen_before += slope_before ** 2
-        seen_one += slope_one ** 2
-        link.words -= rate * slope / np.sqrt(seen_words)
-        link.earlier -= rate * slope_before / np.sqrt(seen_before)
-        link.intercept -= rate * slope_one / np.sqrt(seen_one)
-    return link
+    held = np.bincount(places, minlength=BUCKETS)
+    held_one = np.bincount(places, y[owner], BUCKETS)
+    ratio = np.log((held_one + ones / n) / (ones + 1) + 1e-12) - np.log((held - held_one + 1 - ones / n) / (n - ones + 1) + 1e-12)
+    ratio[(np.abs(ratio) < clear) | (held < least)] = 0
+    used = ratio[places] != 0
+    places, owner = places[used], owner[used]
+    value = ratio[places]
+    step = 6 / max(1.0, float((value ** 2).sum()) / n)
+    weights, earlier = np.zeros(BUCKETS), np.zeros(before.shape[1])
+    intercept = float(np.log((ones + 0.5) / (n - ones + 0.5))) if len(y) else 0.0
+    pace, pace_earlier, pace_one = np.zeros(BUCKETS), np.zeros(before.shape[1]), 0.0
+    for _ in range(rounds if len(y) else 0):
+        sums = np.bincount(owner, weights[places] * value, len(y)) + before @ earlier + intercept
+        off = (_sigmoid(sums) - y) / n
+        pace = 0.9 * pace + np.bincount(places, off[owner] * value, BUCKETS) + decay * weights / n
+        pace_earlier = 0.9 * pace_earlier + before.T @ off
+        pace_one = 0.9 * pace_one + off.sum()
+        weights -= step * pace
+        earlier -= min(step, 0.5) * pace_earlier
+        intercept -= min(step, 0.5) * pace_one
+    return Link(weights * ratio, earlier, intercept)
 
 
 def fit_chain(places: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> list[Link]:
@@ -127,8 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     columns = ", ".join(f"y{k} double" for k in range(len(categories)))
     sample = (given.withColumn("beginnings", _beginnings(F.col("text")))
               .mapInArrow(run, f"id long, places array<int>, {columns}").toArrow().sort_by("id").combine_chunks())
-    places = np.asarray(pa.compute.list_flatten(sample["places"]).combine_chunks(), np.int32)
-    starts = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(sample["places"]).to_numpy()))).astype(np.int64)
+    places = np.asarray(pc.list_flatten(sample["places"]).combine_chunks(), np.int32)
+    starts = np.concatenate(([0], np.cumsum(pc.list_value_length(sample["places"]).to_numpy()))).astype(np.int64)
     return fit_chain(places, starts, np.column_stack([sample[f"y{k}"].to_numpy() for k in range(len(categories))]))
 
 
@@ -154,7 +170,7 @@ def score(docs: DataFrame, chain: Sequence[Link], categories: Sequence[str], tex
 
 
 def drop_toxic(docs: DataFrame, chain: Sequence[Link], categories: Sequence[str], category: str = "toxic",
-               threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+               threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
     """The documents whose probability for a category lies under the threshold, with all their columns."""
     given = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
     return score(given, chain, categories).where(F.col(f"scores.`{category}`") < threshold).select("doc.*")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STEP = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -109,7 +110,7 @@ def runs_of(words: np.ndarray, n: int) -> np.ndarray:
 
 def batches(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``most_bytes`` each; a longer text stands alone."""
-    sizes = np.cumsum(np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64))
+    sizes = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), dtype=np.int64))
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
