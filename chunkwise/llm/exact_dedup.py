@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.llm.text import fold_ascii_case, whole, written
+from chunkwise.llm.text import fold_ascii_case, keep_marked, row_key, whole, written
 
 FAN_IN_BITS = 4
 PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition above this bit
@@ -70,16 +70,8 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns.
-
-    Only texts that have copies and stay are shuffled, to keep one of repeated rows.
-    """
-    groups = find_exact_copies(docs, id_col, text_col, keep).where("group_size > 1 AND kept")
-    groups = written(groups.select(F.unhex("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep")),
-                     "copy-groups")
-    whole_rows = with_digest(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("_text")), "_text")
-    marked = whole_rows.select("doc", "_digest").join(groups.withColumn("_copied", F.lit(True)), "_digest", "left")
-    alone = marked.where("_copied IS NULL")
-    stay = (marked.where(F.col("_copied") & F.col(f"doc.`{id_col}`").eqNullSafe(F.col("_keep")))
-            .dropDuplicates(["_digest"]))
-    return alone.unionByName(stay).select("doc.*")
+    """The documents that stay, with all their columns."""
+    copies = find_exact_copies(docs, id_col, text_col, keep).where("group_size > 1")
+    marks = written(copies.groupBy(row_key(F.col(id_col), F.col("text_sha256")).alias("key"))
+                    .agg(F.max("kept").alias("stays")), "copy-marks")
+    return keep_marked(docs, row_key(F.col(id_col), F.sha2(fold_ascii_case(whole(F.col(text_col))), 256)), marks)

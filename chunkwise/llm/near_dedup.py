@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwise.llm.components import components
-from chunkwise.llm.text import whole, written
+from chunkwise.llm.text import keep_marked, row_key, whole, written
 from chunkwise.llm.wordhash import batches, mix, runs_of, word_hashes
 
 MINIMA = 128
@@ -209,8 +209,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      percent: int = 80) -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
     near = _grouped(docs, id_col, text_col, shingle, percent).where("best IS NOT NULL")
-    marks = written(near.groupBy("id", "text_hash").agg(F.max(F.col("best.row") == F.col("row")).alias("stays")), "near-marks")
-    marked = (docs.select(F.struct("*").alias("doc"), F.xxhash64(whole(F.col(text_col))).alias("hash"))
-              .join(marks, F.col(f"doc.`{id_col}`").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left"))
-    once = marked.where("stays").dropDuplicates(["id", "text_hash"])  # of repeated rows, one
-    return marked.where("stays IS NULL").unionByName(once).select("doc.*")
+    marks = written(near.groupBy(row_key(F.col("id"), F.col("text_hash")).alias("key"))
+                    .agg(F.max(F.col("best.row") == F.col("row")).alias("stays")), "near-marks")
+    return keep_marked(docs, row_key(F.col(id_col), F.xxhash64(whole(F.col(text_col)))), marks)

@@ -55,3 +55,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_key(id_value: Column, content: Column) -> Column:
+    """One text for an id and a digest, so that rows meet by both and no group of copies is one key."""
+    return F.concat(F.coalesce(id_value.cast("string"), F.lit("")), F.lit("|"), content.cast("string"))
+
+
+def keep_marked(docs: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
+    """The rows that ``marks`` (``key``, ``stays``) let stay, in one shuffle.
+
+    Rows without a mark all stay; of repeated rows whose mark says stay, one does.
+    """
+    marked = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(marks, "key", "left")
+    unmarked = F.when(F.col("stays").isNull(), F.monotonically_increasing_id())
+    return (marked.where("stays IS NULL OR stays").withColumn("unmarked", unmarked)
+            .dropDuplicates(["key", "unmarked"]).select("doc.*"))
