@@ -77,22 +77,25 @@ def fit_link(places: np.ndarray, starts: np.ndarray, before: np.ndarray, y: np.n
     ratio = np.log((held_one + ones / n) / (ones + 1) + 1e-12) - np.log((held - held_one + 1 - ones / n) / (n - ones + 1) + 1e-12)
     ratio[(np.abs(ratio) < clear) | (held < least)] = 0
     used = ratio[places] != 0
-    places, owner = places[used], owner[used]
-    value = ratio[places]
-    step = 6 / max(1.0, float((value ** 2).sum()) / n)
-    weights, earlier = np.zeros(BUCKETS), np.zeros(before.shape[1])
+    entered, places = np.unique(places[used], return_inverse=True)  # the rounds run over these words only
+    owner, ratio = owner[used], ratio[entered]
+    count = len(entered)
+    step = 6 / max(1.0, float((ratio[places] ** 2).sum()) / n)
+    weights, earlier = np.zeros(count), np.zeros(before.shape[1])
     intercept = float(np.log((ones + 0.5) / (n - ones + 0.5))) if len(y) else 0.0
-    pace, pace_earlier, pace_one = np.zeros(BUCKETS), np.zeros(before.shape[1]), 0.0
+    pace, pace_earlier, pace_one = np.zeros(count), np.zeros(before.shape[1]), 0.0
     for _ in range(rounds if len(y) else 0):
-        sums = np.bincount(owner, weights[places] * value, len(y)) + before @ earlier + intercept
+        sums = np.bincount(owner, (weights * ratio)[places], len(y)) + before @ earlier + intercept
         off = (_sigmoid(sums) - y) / n
-        pace = 0.9 * pace + np.bincount(places, off[owner] * value, BUCKETS) + decay * weights / n
+        pace = 0.9 * pace + np.bincount(places, off[owner], count) * ratio + decay * weights / n
         pace_earlier = 0.9 * pace_earlier + before.T @ off
         pace_one = 0.9 * pace_one + off.sum()
         weights -= step * pace
         earlier -= min(step, 0.5) * pace_earlier
         intercept -= min(step, 0.5) * pace_one
-    return Link(weights * ratio, earlier, intercept)
+    words = np.zeros(BUCKETS)
+    words[entered] = weights * ratio
+    return Link(words, earlier, intercept)
 
 
 def fit_chain(places: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> list[Link]:
@@ -129,7 +132,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     known = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(categories)])
     chosen = known.dropna().orderBy(F.xxhash64("id"), "id").limit(most_rows)
     text = whole(F.col(text_col))
-    given = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(chosen, "id")
+    # At most ``most_rows`` short rows are broadcast, so the texts stay where they are.
+    given = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(F.broadcast(chosen), "id")
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
