@@ -16,7 +16,10 @@ A path table stores Parquet under ``<path>/ts_day=<yyyy-mm-dd>/``.  Before
 the write the rows are range-partitioned on the day and a hash of the row, so
 each task writes a contiguous run of days and a hot day is split across
 tasks.  Timestamps are stored as
-INT64 microseconds so that range filters can use file statistics.  A catalog
+INT64 microseconds so that range filters can use file statistics.  A stream
+adds each micro-batch in folders of its own inside the day folders, so a
+replayed batch replaces its rows, and a later overwrite of a day replaces the
+streamed rows with all others.  A catalog
 table (Iceberg and other v2 tables) is written through ``writeTo``.
 """
 
@@ -42,6 +45,7 @@ def utc_date(micros: int) -> date:
     return (_EPOCH + timedelta(microseconds=micros)).date()
 WRITE_MODES = (APPEND, OVERWRITE_PARTITIONS)
 DAY_COLUMN = "ts_day"
+BATCH_COLUMN = "stream_batch"
 # Spark's folder name for rows without a day; no window holds them.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,9 +67,6 @@ class DayPartitionedTable:
         self.ts_col = ts_col
         self.columns = [f.name for f in schema.fields]
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(DAY_COLUMN, T.DateType())])
-
     def read(self, ranges: list[tuple[int, int]] | None = None) -> DataFrame:
         """The table's rows (declared columns only); empty when it has no data files.
 
@@ -82,13 +83,14 @@ class DayPartitionedTable:
             days = sorted(wanted)
         if not days:
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        # Day folders hold files and folders of streamed batches alike.
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         if ranges is None:
             df = reader.parquet(self.path)
         else:
             df = reader.parquet(*[f"{self.path}/{DAY_COLUMN}={d.isoformat()}" for d in days])
             df = df.where(in_ranges(F.col(self.ts_col), ranges))
-        return df.select(*self.columns)
+        return df
 
     def days(self) -> list[date]:
         """Day partitions present, from one listing of the table folder."""
@@ -108,17 +110,29 @@ class DayPartitionedTable:
         task writes the same rows.
         """
         check_write_mode(mode)
-        self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        rows = df.select(*cols).withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col)))
-        rows = rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
-        writer = rows.write.partitionBy(DAY_COLUMN)
+        writer = self._by_day(df, num_partitions).write.partitionBy(DAY_COLUMN)
         if mode == APPEND:
             writer.mode("append").parquet(self.path)
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def write_batch(self, df: DataFrame, stream: str, batch_id: int) -> None:
+        """Add one micro-batch of the named stream; writing it again replaces only its own rows.
+
+        Streams that feed the same table need different names.
+        """
+        rows = self._by_day(df).withColumn(BATCH_COLUMN, F.lit(f"{stream}-{batch_id:010d}"))
+        (rows.write.partitionBy(DAY_COLUMN, BATCH_COLUMN).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+
+    def _by_day(self, df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+        conf = df.sparkSession.conf  # a micro-batch has a session of its own
+        conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        n = num_partitions or int(conf.get("spark.sql.shuffle.partitions"))
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        rows = df.select(*cols).withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col)))
+        return rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
+
 
 class CatalogTable:
     """A catalog table (for example Iceberg) written with the v2 writer API.

@@ -12,6 +12,10 @@ pairs by a join on the month, which Spark broadcasts when it is small.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +84,19 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
     }).drop("__job_id", "__dataset", "__lo", "__hi", "__n", "__symbol", "__ts", "__month"))
 
 
+def text_window(bounds: list[str]) -> Callable[[Column], Column]:
+    """Position of the half-open range ``[bounds[i], bounds[i + 1])`` that holds a text, by code point.
+
+    ``bounds`` are sorted.  Texts before the first bound get -1, those from
+    the last one on its position; NULL is not accepted.
+    """
+    @F.pandas_udf("int")
+    def position(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: bisect_right(bounds, text) - 1).astype("int32")
+
+    return position
+
+
 def merged_ranges(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Coalesce sorted ``(start_us, end_us)`` windows into contiguous ranges.
 

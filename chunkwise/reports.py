@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,10 +23,11 @@ from chunkwise.operators import normalize as N
 from chunkwise.operators import profile as Prof
 from chunkwise.operators import progress as P
 from chunkwise.operators import reconcile as R
-from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs
+from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs, text_window
 from chunkwise.plans.config import job_config, job_config_validation as _validation, job_plans
 from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
+from chunkwise.sources.jdbc import DEFAULT_DRIVER, DEFAULT_FETCH_SIZE
 from chunkwise.sources.relation import FILES, JDBC, read_job_source
 from chunkwise.session import checkpoint_root, scratch_path
 from chunkwise.operators.sinks import target_name
@@ -115,6 +116,50 @@ def overwrite_partition_conflicts(spark: SparkSession, data_dir: str,
             .where(F.col("window_count") >= 2))
 
 
+def overwrite_partition_conflicts_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each overwriting job writes, and those it shares between its windows or with other jobs.
+
+    Overwriting a day that another job of the same target also fills would
+    erase that job's rows (``foreign_days``).
+    """
+    jobs = job_plans(Tables(spark, data_dir).load_jobs).where(
+        F.col("write_mode") == "overwrite_partitions")
+    names = [F.col("target")[k].alias(k) for k in ("catalog", "database", "table")]
+    days = F.expr("sequence(to_date(range_start), to_date(timestamp_micros(unix_micros(range_end) - 1)))")
+    per_job = (plan_windows(jobs)
+               .select("config_path", "job_id", "dataset", *names, F.explode(days).alias("day"))
+               .groupBy("config_path", "job_id", "dataset", "catalog", "database", "table", "day")
+               .agg(F.count(F.lit(1)).alias("windows")))
+    same_day = Window.partitionBy("catalog", "database", "table", "day")
+    return (per_job.withColumn("jobs", F.count(F.lit(1)).over(same_day))
+            .groupBy("config_path", "job_id", "dataset")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count_if(F.col("windows") > 1).alias("shared_days"),
+                 F.count_if(F.col("jobs") > 1).alias("foreign_days")))
+
+
+def jdbc_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database request that reads each planned window, to check templates before a run.
+
+    Passwords are never shown, only whether a job has one.
+    """
+    s = F.col("source")
+
+    def bound(name: str) -> Column:
+        fraction = F.when(F.unix_micros(name) % 1_000_000 != 0, F.date_format(name, ".SSSSSS"))
+        return F.concat(F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss"), F.coalesce(fraction, F.lit("")), F.lit("Z"))
+
+    sql = F.replace(s["query_template"], F.lit("{start}"), bound("range_start"))
+    jobs = job_plans(Tables(spark, data_dir).load_jobs).where(F.col("source_type") == JDBC)
+    return plan_windows(jobs).select(
+        "config_path", "job_id", "dataset", "range_start", "range_end",
+        s["jdbc_url"].alias("url"), s["user"].alias("user"),
+        F.coalesce(s["driver"], F.lit(DEFAULT_DRIVER)).alias("driver"),
+        F.coalesce(s["fetch_size"].cast("long"), F.lit(DEFAULT_FETCH_SIZE).cast("long")).alias("fetch_size"),
+        F.replace(sql, F.lit("{end}"), bound("range_end")).alias("sql"),
+        s["password"].isNotNull().alias("has_password"))
+
+
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid job's source relation has its timestamp column (schema only)."""
     tables = Tables(spark, data_dir)
@@ -513,24 +558,26 @@ def sampled_row_check(spark: SparkSession, data_dir: str, job_id: str = "ticks-2
                       dataset: str = "ticks", fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A Bernoulli sample of target rows, each checked for an equal normalized source row.
 
-    The sample is checkpointed so its rows stay fixed if tasks rerun.  Both
-    sides are first reduced to distinct contents (a map-side combined
-    aggregation, so a row repeated many times counts once), the distinct
-    sampled contents are semi-joined null-safely to the distinct source
-    contents, and the verdicts are joined back to the sampled rows.
+    The sample is written first, so its rows stay fixed if tasks rerun and
+    Spark knows its size.  Only source rows with a sampled ``tick_id`` are
+    kept.  Both sides are then reduced to distinct contents (a map-side
+    combined aggregation, so a row repeated many times counts once), compared
+    null-safely, and the verdicts are joined back to the sampled rows.
     """
     ctx = JobContext(spark, data_dir, job_id, dataset)
-    checkpoint_root(spark)
     content = [*R.JOB_WINDOW, *TRADE_COLUMNS]
     target = ctx.target_rows().select(*content, "range_end")
-    sample = target.where(F.rand(seed) < F.lit(fraction)).checkpoint()
-    source = ctx.source_rows().select(*content).distinct()
+    path = scratch_path(spark, "sampled-rows")
+    target.where(F.rand(seed) < F.lit(fraction)).write.parquet(path)
+    sample = spark.read.schema(target.schema).parquet(path)
+    ids = sample.select(F.col("tick_id").alias("__id")).distinct()
+    source = (ctx.source_rows().select(*content)
+              .join(ids, F.col("tick_id").eqNullSafe(F.col("__id")), "left_semi").distinct())
     asked = sample.select(*content).distinct()
 
     def same(left: str, right: str) -> list:
-        keys = [F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in R.JOB_WINDOW + ["tick_id"]]
-        return keys + [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-                       for k in TRADE_COLUMNS if k != "tick_id"]
+        keys = [F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in R.JOB_WINDOW]
+        return keys + [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in TRADE_COLUMNS]
 
     found = (asked.alias("a").join(source.alias("c"), same("a", "c"), "left_semi")
              .withColumn("found", F.lit(True)))
@@ -562,17 +609,15 @@ def late_row_forecast(spark: SparkSession, data_dir: str, chunk_days: int = 7,
     closed_long_ago = F.unix_micros("range_end") < F.lit(now_us - horizon_days * day)
     history = (rows.where(closed_long_ago).select(lag_days.alias("lag_day"))
                .groupBy("lag_day").agg(F.count(F.lit(1)).alias("n")))
-    # One row per lag day (bounded by the longest observed delay): ordered on one task.
-    total = F.sum("n").over(Window.partitionBy())
-    curve = history.withColumn("share", F.sum("n").over(Window.orderBy("lag_day")) / total)
+    ages = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(horizon_days).cast("long")))
+    arrived = F.sum(F.when(F.col("lag_day") <= F.col("age_days"), F.col("n")))
+    curve = (history.select("*", ages.alias("age_days")).groupBy("age_days")
+             .agg((arrived / F.sum("n")).alias("arrived_share")))
     recent = rows.where(~closed_long_ago & (F.unix_micros("range_end") <= F.lit(now_us)))
     received = recent.groupBy("range_start", "range_end").agg(F.count(F.lit(1)).alias("received_rows"))
     age = F.floor((F.lit(now_us) - F.unix_micros("range_end")) / day)
     received = received.withColumn("age_days", age.cast("long"))
-    share = (received.join(curve.select("lag_day", "share"),
-                           F.col("lag_day") <= F.col("age_days"), "left")
-             .groupBy("range_start", "range_end", "received_rows", "age_days")
-             .agg(F.max("share").alias("arrived_share")))
+    share = received.join(curve, "age_days", "left")
     forecast = F.when(F.col("arrived_share") > 0,
                       F.col("received_rows") / F.col("arrived_share") - F.col("received_rows"))
     loads = L.window_states(tables.load_ledger).where(F.col("status") == L.DONE).groupBy(
@@ -605,19 +650,24 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
     ``yyyy-MM-ddTHH:mm:ssZ`` (code-point order) returns lines with offsets,
     spaces or junk for the wrong window; those lines must fail the window
     before anything is written.
+
+    The windows follow each other without gaps, so a text's window is found
+    in the sorted bounds.  A valid time written like the bounds is never
+    astray and is left out before that search.
     """
     ctx = JobContext(spark, data_dir, job_id, dataset)
-    bounds = ctx.spine.select("job_id", "dataset", "range_start", "range_end",
-                              F.date_format("range_start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("lo"),
-                              F.date_format("range_end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("hi"))
+    as_bound = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    bounds = ctx.spine.orderBy("window_index").select(
+        F.date_format("range_start", as_bound).alias("lo"), F.date_format("range_end", as_bound).alias("hi")).collect()
+    find_window = text_window([b["lo"] for b in bounds] + [bounds[-1]["hi"]])
     lines = read_job_source(spark, ctx.job, None, ctx.relations).select(
         "line_id", F.col(ctx.job["timestamp_column"]).alias("raw_trade_timestamp"))
     t = F.col("raw_trade_timestamp")
-    returned = lines.where(t.isNotNull()).join(
-        bounds, (t >= F.col("lo")) & (t < F.col("hi")))
-    parsed = parse_timestamp_text(t)
-    out = returned.withColumn("parsed_trade_timestamp", parsed)
     p = F.col("parsed_trade_timestamp")
+    like_bounds = t.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+    suspects = (lines.withColumn("parsed_trade_timestamp", parse_timestamp_text(t))
+                .where(t.isNotNull() & (p.isNull() | ~like_bounds)))
+    out = suspects.withColumn("window_index", find_window(t)).join(ctx.spine, "window_index")
     return (out.where(p.isNull() | (p < F.col("range_start")) | (p >= F.col("range_end")))
             .select("job_id", "dataset", "range_start", "range_end", "line_id",
                     "raw_trade_timestamp", "parsed_trade_timestamp"))

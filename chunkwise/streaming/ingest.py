@@ -1,14 +1,15 @@
 """Streaming ingestion of arriving ticks and of landing export files.
 
 Ticks arrive as a stream in arrival order; each row is normalized (lenient)
-and written by UTC day to the target through Spark's file sink, whose commit
-log makes every micro-batch land exactly once across stops and restarts.
+and written by UTC day to the target.  A micro-batch replayed after a stop
+replaces its own rows, so each row lands exactly once, and backfills can
+append to the same table or overwrite its days.
 
 Export files land in a folder and are read as a stream with the fixed
 all-text schema; the file source records processed files in its checkpoint,
 so a restart reads none twice.  Each micro-batch splits its lines into target
-rows (a usable trade time) and a quarantine (none), each written into its
-own batch folder, so a replayed batch replaces rather than duplicates.
+rows (a usable trade time) and a quarantine (none), both written so that a
+replayed batch replaces rather than duplicates.
 """
 
 from __future__ import annotations
@@ -20,20 +21,22 @@ from pyspark.sql.streaming import StreamingQuery
 from chunkwise.functions.buckets import chunk_end, chunk_start, utc_day
 from chunkwise.functions.timetext import parse_timestamp_text
 from chunkwise.operators.normalize import LENIENT
-from chunkwise.operators.sinks import DAY_COLUMN, DayPartitionedTable
+from chunkwise.operators.sinks import DayPartitionedTable
 from chunkwise.sources.files import CSV_READ_OPTIONS, restore_empty_text
 from chunkwise.streaming.common import read_batches, write_batch
-from chunkwise.tables import EXPORT_SCHEMA, EXPORT_TEXT_SCHEMA
+from chunkwise.tables import EXPORT_TEXT_SCHEMA
 
 
 def start_tick_ingest(ticks: DataFrame, target: DayPartitionedTable, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Normalize a stream of ticks and append it to a day-partitioned target, exactly once."""
-    rows = LENIENT.apply(ticks)
-    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
-    rows = rows.withColumn(DAY_COLUMN, utc_day(F.col(target.ts_col)))
-    writer = (rows.writeStream.format("parquet").partitionBy(DAY_COLUMN)
-              .option("path", target.path).option("checkpointLocation", checkpoint))
+                      available_now: bool = True, name: str = "ticks") -> StreamingQuery:
+    """Normalize a stream of ticks and add it to a day-partitioned target, exactly once.
+
+    ``name`` tells this stream's rows from those of other streams into the target.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        target.write_batch(LENIENT.apply(batch), name, batch_id)
+
+    writer = ticks.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -58,16 +61,14 @@ def read_export_stream(spark: SparkSession, landing: str, fmt: str = "csv",
     return reader.format(fmt).load(landing)
 
 
-def start_export_ingest(lines: DataFrame, target_root: str, quarantine_root: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+def start_export_ingest(lines: DataFrame, target: DayPartitionedTable, quarantine_root: str,
+                        checkpoint: str, available_now: bool = True, name: str = "exports") -> StreamingQuery:
     """Normalize landing export lines; target rows by day, unusable lines to a quarantine."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.withColumn("__t", parse_timestamp_text("trade_timestamp")).persist()
         try:
-            good = LENIENT.apply(parsed.where(F.col("__t").isNotNull()).drop("__t"))
-            good = good.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXPORT_SCHEMA.fields])
-            write_batch(good.withColumn(DAY_COLUMN, utc_day("trade_timestamp")), target_root, batch_id,
-                        [DAY_COLUMN])
+            good = parsed.where(F.col("__t").isNotNull()).drop("__t")
+            target.write_batch(LENIENT.apply(good), name, batch_id)
             write_batch(parsed.where(F.col("__t").isNull()).drop("__t"), quarantine_root, batch_id)
         finally:
             parsed.unpersist()
@@ -78,11 +79,9 @@ def start_export_ingest(lines: DataFrame, target_root: str, quarantine_root: str
     return writer.start()
 
 
-def export_day_counts(spark: SparkSession, target_root: str, quarantine_root: str) -> DataFrame:
+def export_day_counts(spark: SparkSession, target: DayPartitionedTable, quarantine_root: str) -> DataFrame:
     """Target rows per UTC day, plus one row with a NULL day for quarantined lines."""
-    from pyspark.sql import types as T
-    schema = T.StructType(list(EXPORT_SCHEMA.fields) + [T.StructField(DAY_COLUMN, T.DateType())])
-    days = (read_batches(spark, target_root, schema).groupBy(F.col(DAY_COLUMN).alias("day"))
+    days = (target.read().groupBy(utc_day(F.col(target.ts_col)).alias("day"))
             .agg(F.count(F.lit(1)).alias("row_count")))
     quarantined = read_batches(spark, quarantine_root, EXPORT_TEXT_SCHEMA).agg(
         F.count(F.lit(1)).alias("row_count")).select(F.lit(None).cast("date").alias("day"), "row_count")
