@@ -23,13 +23,14 @@ from chunkwise.operators import normalize as N
 from chunkwise.operators import profile as Prof
 from chunkwise.operators import progress as P
 from chunkwise.operators import reconcile as R
+from chunkwise.operators.compaction import compact, snapshot_states
 from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs, text_window
 from chunkwise.plans.config import job_config, job_config_validation as _validation, job_plans
 from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
 from chunkwise.sources.jdbc import DEFAULT_DRIVER, DEFAULT_FETCH_SIZE
 from chunkwise.sources.relation import FILES, JDBC, read_job_source
-from chunkwise.session import checkpoint_root, scratch_path
+from chunkwise.session import scratch_path
 from chunkwise.operators.sinks import target_name
 from chunkwise.tables import TRADE_COLUMNS, TRADE_SCHEMA, Tables
 
@@ -160,6 +161,18 @@ def jdbc_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         s["password"].isNotNull().alias("has_password"))
 
 
+def ledger_compaction(spark: SparkSession, data_dir: str, keep_from: str = "2024-01-01T00:00:00Z",
+                      path: str | None = None) -> DataFrame:
+    """Write the ledger with its old events folded into a snapshot per window; return the snapshots.
+
+    The compacted ledger goes to ``path``, a new folder (by default one under
+    the checkpoint folder); the ledger itself stays as it is.
+    """
+    compacted = compact(Tables(spark, data_dir).load_ledger, _utc_micros(spark, keep_from),
+                        path or scratch_path(spark, "compacted-ledger"))
+    return snapshot_states(compacted.snapshots())
+
+
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid job's source relation has its timestamp column (schema only)."""
     tables = Tables(spark, data_dir)
