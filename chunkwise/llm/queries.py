@@ -82,8 +82,9 @@ def toxicity_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the probability of each category and whether it is rejected as toxic."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    scored = toxicity.score(docs, toxicity_chain(spark, docs, data_dir), CATEGORIES)
-    return scored.select("doc_id", "scores.*").withColumn("rejected", F.col("toxic") >= toxicity.THRESHOLD)
+    chain = toxicity_chain(spark, docs, data_dir)
+    scored = toxicity.score(docs, chain, CATEGORIES)
+    return scored.select("doc_id", "scores.*").withColumn("rejected", toxicity.rejects(F.col("toxic"), chain, CATEGORIES))
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

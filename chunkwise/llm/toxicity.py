@@ -12,13 +12,14 @@ feature counts once per text, however long the text is.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkwise.llm.text import WORD, whole
@@ -46,11 +47,12 @@ def features(texts: pa.Array, beginnings: pa.Array) -> tuple[np.ndarray, np.ndar
 
 @dataclass
 class Link:
-    """One model of the chain: word weights, weights of earlier categories, and the intercept."""
+    """One model of the chain: word weights, weights of earlier categories, the intercept, and the number of examples."""
 
     words: np.ndarray
     earlier: np.ndarray
     intercept: float
+    examples: int
 
     def score(self, places: np.ndarray, starts: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Probabilities for texts given by their features and earlier probabilities."""
@@ -95,24 +97,31 @@ def fit_link(places: np.ndarray, starts: np.ndarray, before: np.ndarray, y: np.n
         intercept -= min(step, 0.5) * pace_one
     words = np.zeros(BUCKETS)
     words[entered] = weights * ratio
-    return Link(words, earlier, intercept)
+    return Link(words, earlier, intercept, len(y))
 
 
 def fit_chain(places: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> list[Link]:
-    """One link per label column, each fitted with out-of-fold probabilities of the earlier ones."""
+    """One link per label column, each fitted with out-of-fold probabilities of the earlier ones.
+
+    A link learns from the rows that have its own label; a missing label is NaN.
+    """
     fold = np.arange(len(labels)) % FOLDS
     before = np.empty((len(labels), 0))
     chain = []
+
+    def fitted(rows: np.ndarray, k: int) -> Link:
+        part = np.concatenate([np.arange(starts[r], starts[r + 1]) for r in rows]) if len(rows) else rows
+        ends = np.concatenate(([0], np.cumsum(np.diff(starts)[rows])))
+        return fit_link(places[part], ends, before[rows], labels[rows, k])
+
     for k in range(labels.shape[1]):
-        chain.append(fit_link(places, starts, before, labels[:, k]))
+        labelled = ~np.isnan(labels[:, k])
+        chain.append(fitted(np.flatnonzero(labelled), k))
         if k + 1 == labels.shape[1]:
             break
         held_out = np.empty(len(labels))
         for f in range(FOLDS):
-            rows = np.flatnonzero(fold != f)
-            part = np.concatenate([np.arange(starts[r], starts[r + 1]) for r in rows]) if len(rows) else rows
-            ends = np.concatenate(([0], np.cumsum(np.diff(starts)[rows])))
-            model = fit_link(places[part], ends, before[rows], labels[rows, k])
+            model = fitted(np.flatnonzero(labelled & (fold != f)), k)
             held_out[fold == f] = model.score(places, starts, before)[fold == f]
         before = np.column_stack([before, held_out])
     return chain
@@ -125,14 +134,16 @@ def _beginnings(text):
 
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text",
           most_rows: int = MOST_TRAINING_ROWS) -> list[Link]:
-    """Fit the chain on at most ``most_rows`` labelled documents, chosen by a hash of their id.
+    """Fit each category on at most ``most_rows`` documents that have its label, chosen by a hash of their id.
 
-    Rows with a null label are left out.  Without labelled rows, every probability is one half.
+    A category without labelled documents gives every text the probability one half, and rejects none.
     """
     known = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(categories)])
-    chosen = known.dropna().orderBy(F.xxhash64("id"), "id").limit(most_rows)
+    known = known.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    chosen = reduce(DataFrame.union, [known.where(f"y{k} IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(most_rows)
+                                      for k in range(len(categories))]).distinct()
     text = whole(F.col(text_col))
-    # At most ``most_rows`` short rows are broadcast, so the texts stay where they are.
+    # At most ``most_rows`` short rows a category are broadcast, so the texts stay where they are.
     given = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(F.broadcast(chosen), "id")
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
 def score(docs: DataFrame, chain: Sequence[Link], categories: Sequence[str], text_col: str = "text") -> DataFrame:
     """Add ``scores``, a struct with one probability per category; null texts score as empty ones."""
     kind = "struct<" + ", ".join(f"`{c}`: double" for c in categories) + ">"
-    small = [Link(m.words.astype(np.float32), m.earlier, m.intercept) for m in chain]
+    small = [replace(m, words=m.words.astype(np.float32)) for m in chain]
 
     @F.pandas_udf(kind)
     def scores(texts: pd.Series, beginnings: pd.Series) -> pd.DataFrame:
@@ -173,8 +184,15 @@ def score(docs: DataFrame, chain: Sequence[Link], categories: Sequence[str], tex
     return docs.withColumn("scores", scores(text, _beginnings(text)))
 
 
+def rejects(probability: Column, chain: Sequence[Link], categories: Sequence[str], category: str = "toxic",
+            threshold: float = THRESHOLD) -> Column:
+    """Whether a category's probability rejects a document; a category that had no examples rejects none."""
+    return F.lit(chain[list(categories).index(category)].examples > 0) & (probability >= threshold)
+
+
 def drop_toxic(docs: DataFrame, chain: Sequence[Link], categories: Sequence[str], category: str = "toxic",
                threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
-    """The documents whose probability for a category lies under the threshold, with all their columns."""
+    """The documents that a category does not reject, with all their columns."""
     given = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
-    return score(given, chain, categories).where(F.col(f"scores.`{category}`") < threshold).select("doc.*")
+    rejected = rejects(F.col(f"scores.`{category}`"), chain, categories, category, threshold)
+    return score(given, chain, categories).where(~rejected).select("doc.*")

@@ -215,6 +215,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score(docs, blank, ["even", "toxic"]).where("scores.toxic != 0.5").count() == 0
 
 
+def test_categories_without_labels_reject_nothing(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices([f"word{i}" for i in range(300)], k=40) + ["nasty"] * (i % 4 == 0))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    elsewhere = labels.withColumn("doc_id", F.col("doc_id") + 1000)
+    for given, kept in ((labels, 150), (elsewhere, 200), (labels.where("false"), 200), (labels.withColumn("toxic", F.col("quality")), 200)):
+        chain = toxicity.train(docs, given, ["quality", "toxic"])
+        assert toxicity.drop_toxic(docs, chain, ["quality", "toxic"]).count() == kept
+    among_others = toxicity.train(docs, elsewhere.union(labels), ["quality", "toxic"], most_rows=200)
+    assert among_others[1].examples == 200
+
+
 def test_token_ids_round_trip_and_do_not_depend_on_parts(docs, given):
     model = sentencepiece_codec.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = sentencepiece_codec.encode(docs, model)
