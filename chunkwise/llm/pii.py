@@ -7,7 +7,8 @@ letters around them.  They learn from the data itself: a stretch that holds a
 checked span is an example of personal data, any other is not; the checks are
 not among the features, so the trees also accept what a check misses, such as
 a card number with a typing error.  The score from which a stretch is taken is
-set on held-out stretches, where at least the wanted share must be right.
+set on all stretches that the trees did not learn from, where at least the
+wanted share must be right.
 """
 
 from __future__ import annotations
@@ -67,26 +68,33 @@ def _known(text: Column) -> Column:
 
 
 def _accepted(candidates: DataFrame, most_examples: int, precision: float, seed: int) -> DataFrame | None:
-    """Candidates that the trees accept; None where the examples show only one class."""
+    """Candidates that the trees accept; None where there are not two of each class, to learn from and to judge by."""
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    ready = features.transform(candidates).withColumn("label", F.col("checked").cast("double"))
-    chosen = written(ready.select("row", "start", "features", "label").orderBy(F.xxhash64(F.lit(seed), "row", "start"))
-                     .limit(most_examples), "pii-examples")
-    held_out = F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0
-    fitted = chosen.where(~held_out)
-    if fitted.select("label").distinct().count() < 2:
+    ready = features.transform(candidates).select(
+        "row", "start", "end", "checked", "features", F.col("checked").cast("double").alias("label"),
+        F.xxhash64(F.lit(seed), "row", "start").alias("draw"))
+    size = {r["checked"]: r["n"] for r in candidates.groupBy("checked").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if min(size.get(True, 0), size.get(False, 0)) < 2:
         return None
-    trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=seed).fit(fitted)
-    score = F.round(vector_to_array("probability")[1], 3)
-    graded = trees.transform(chosen.where(held_out)).groupBy(score.alias("score")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
-    right = n = 0
+    personal, other = (ready.where(F.col("checked") == c).orderBy("draw").limit(max(1, min(most_examples // 2, size[c] * 3 // 4)))
+                       for c in (True, False))
+    chosen = written(personal.union(other), "pii-examples")
+    last = {r["checked"]: r["last"] for r in chosen.groupBy("checked").agg(F.max("draw").alias("last")).collect()}
+    trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=seed).fit(chosen)
+    scored = written(trees.transform(ready).select(
+        "row", "start", "end", "checked", F.round(vector_to_array("probability")[1], 3).alias("score"),
+        (F.col("draw") <= F.when(F.col("checked"), last[True]).otherwise(last[False])).alias("learnt")), "pii-scores")
+    graded = scored.where("NOT learnt").groupBy("score").agg(
+        F.count_if("checked").alias("right"), F.count_if(~F.col("checked")).alias("wrong")).collect()  # at most 1,001 scores
+    # The trees took another share of each class, so what is left of a class stands for all of it.
+    each_right, each_wrong = size[True] / sum(r.right for r in graded), size[False] / sum(r.wrong for r in graded)
+    right = wrong = 0.0
     cut = None
-    for r in sorted(graded.collect(), key=lambda r: -r.score):  # at most a thousand scores
-        right, n = right + r.right, n + r.n
-        if right >= precision * n:
+    for r in sorted(graded, key=lambda r: -r.score):
+        right, wrong = right + r.right * each_right, wrong + r.wrong * each_wrong
+        if right >= precision * (right + wrong):
             cut = r.score
-    return trees.transform(ready).where(score >= cut) if cut is not None else None
+    return scored.where(F.col("score") >= cut) if cut is not None else None
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -95,8 +103,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Known kinds are ``email``, ``ip``, ``card`` and ``phone``.  Likely spans
     are stretches that the trees accept and that hold no known span.  The
-    trees are fitted on at most ``most_examples`` stretches.  Where all
-    examples are of one class, nothing is added.  A null text has no spans.
+    trees are fitted on at most ``most_examples`` stretches, half of them
+    personal data where there is enough.  Where fewer than two stretches are
+    of one class, or no score gives the wanted ``precision`` over all
+    stretches, nothing is added.  A null text has no spans.
     """
     text = F.col("text")
     found = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).select(

@@ -189,6 +189,27 @@ def test_personal_data(spark):
     assert spans_of(found, "known", "phone")[4] == [(5, 22)]
 
 
+def card_numbers(count: int, seed: int) -> list[str]:
+    """Made-up numbers of 16 digits with a right check digit."""
+    rng = random.Random(seed)
+    bodies = ["4" + "".join(rng.choices("0123456789", k=14)) for _ in range(count)]
+    doubled = lambda body: sum(int("0246813579"[int(d)] if i % 2 == 0 else d) for i, d in enumerate(body))
+    return [body + str(-doubled(body) % 10) for body in bodies]
+
+
+def mistyped(number: str) -> str:
+    return number[:-1] + str((int(number[-1]) + 1) % 10)
+
+
+def test_rare_personal_data_sets_the_score_over_all_stretches(spark):
+    cards = card_numbers(101, 1)
+    rows = [(i, f"paid {n} then") for i, n in enumerate([mistyped(cards[0]), *cards[1:]])]
+    rows += [(i, f"row {i} then") for i in range(1000, 5000)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), most_examples=60)
+    likely = spans_of(found, "likely", "likely")
+    assert {i: s for i, s in likely.items() if s} == {0: [(5, 21)]}
+
+
 def test_archive_gives_every_page_back(spark, scratch):
     page = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", page), (5, "http://b", page), (3, None, "short"), (4, "http://c", "short"), (6, "http://d", None)]
