@@ -1,9 +1,10 @@
 """Personal data in texts: checked patterns, and boosted trees over wider candidates.
 
 Four patterns with checks (ranges, check digits, number of digits) find what
-is surely personal data.  A second generator proposes every stretch that holds
-a digit or an @ sign.  Boosted trees judge those by their format and by the
-letters around them.  They learn from the data itself: a stretch that holds a
+is surely personal data.  Two more generators propose every token that holds
+a digit or an @ sign, and every run of digit groups, which may lie inside a
+token or span several.  Boosted trees judge those by their format and by the
+words before and after them.  They learn from the data itself: a stretch that holds a
 checked span is an example of personal data, any other is not; the checks are
 not among the features, so the trees also accept what a check misses, such as
 a card number with a typing error.  The score from which a stretch is taken is
@@ -14,9 +15,9 @@ wanted share must be right.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwise.llm import spans as S
@@ -26,12 +27,16 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WIDE = (r"(?<![^\x20\x09-\x0D])[^0-9@\x20\x09-\x0D]*+[0-9@][^\x20\x09-\x0D]*+"
-        r"(?:\x20[0-9().-]*+[0-9][0-9().-]*+(?![^\x20\x09-\x0D]))*+")
+TOKEN = r"(?<![^\x20\x09-\x0D])[^0-9@\x20\x09-\x0D]*+[0-9@][^\x20\x09-\x0D]*+"
+GROUPS = r"[+(]{0,2}+[0-9]++(?:[\x20().+-]++[0-9]++)*+"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 ORDER = ("rank", "start")
 MOST_EXAMPLES = 20_000
 PRECISION = 0.95
+#: Characters looked at on each side of a stretch, words taken from them, and places for hashed words.
+AROUND = 48
+WORDS_AROUND = 3
+WORD_PLACES = 256
 
 #: What the trees see of a stretch.
 FEATURES = {
@@ -67,12 +72,29 @@ def _known(text: Column) -> Column:
         S.find(text, PHONE, "phone", 3, lambda m: F.length(_digits(m)).between(9, 15)))
 
 
+def _stretches(text: Column, pattern: str) -> Column:
+    """All matches of a pattern, each with the text shortly before and after it, up to the next match."""
+    gaps = F.split(text, pattern, -1)
+    pairs = F.arrays_zip(S.find(text, pattern, "likely", 4, lambda m: F.lit(True)).alias("span"),
+                         F.transform(gaps, lambda g: F.right(g, F.lit(AROUND))).alias("before"),
+                         F.transform(F.slice(gaps, 2, F.size(gaps)), lambda g: F.left(g, F.lit(AROUND))).alias("after"))
+    return F.filter(pairs, lambda p: p["span"].isNotNull())
+
+
+def _context(before: Column, after: Column) -> Column:
+    """The nearest words on both sides in lower case, marked by their side."""
+    words = lambda side: F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}++"), F.lit(0))
+    return F.concat(F.transform(F.slice(F.reverse(words(before)), 1, WORDS_AROUND), lambda w: F.concat(F.lit("<"), w)),
+                    F.transform(F.slice(words(after), 1, WORDS_AROUND), lambda w: F.concat(F.lit(">"), w)))
+
+
 def _accepted(candidates: DataFrame, most_examples: int, precision: float, seed: int) -> DataFrame | None:
     """Candidates that the trees accept; None where there are not two of each class, to learn from and to judge by."""
-    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    ready = features.transform(candidates).select(
+    around = HashingTF(numFeatures=WORD_PLACES, binary=True, inputCol="context", outputCol="around")
+    features = VectorAssembler(inputCols=[*FEATURES, "around"], outputCol="features")
+    ready = features.transform(around.transform(candidates)).select(
         "row", "start", "end", "checked", "features", F.col("checked").cast("double").alias("label"),
-        F.xxhash64(F.lit(seed), "row", "start").alias("draw"))
+        F.xxhash64(F.lit(seed), "row", "start", "end").alias("draw"))
     size = {r["checked"]: r["n"] for r in candidates.groupBy("checked").agg(F.count(F.lit(1)).alias("n")).collect()}
     if min(size.get(True, 0), size.get(False, 0)) < 2:
         return None
@@ -102,7 +124,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: id, ``known`` spans and ``likely`` spans.
 
     Known kinds are ``email``, ``ip``, ``card`` and ``phone``.  Likely spans
-    are stretches that the trees accept and that hold no known span.  The
+    are stretches that the trees accept, that hold no known span and that lie
+    in no other such stretch.  The
     trees are fitted on at most ``most_examples`` stretches, half of them
     personal data where there is enough.  Where fewer than two stretches are
     of one class, or no score gives the wanted ``precision`` over all
@@ -110,17 +133,25 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.col("text")
     found = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).select(
-        "id", _known(text).alias("known"), S.find(text, WIDE, "likely", 4, lambda m: F.lit(True)).alias("wide"))
+        "id", _known(text).alias("known"), _stretches(text, TOKEN).alias("tokens"), _stretches(text, GROUPS).alias("groups"))
     rows = written(found.withColumn("row", F.monotonically_increasing_id()), "pii-spans")
     inside = F.exists("known", lambda k: (k["start"] < F.col("span.end")) & (F.col("span.start") < k["end"]))
-    candidates = rows.select("row", "known", F.explode("wide").alias("span")).select(
-        "row", "span.start", "span.end", inside.alias("checked"),
+    # Digit groups that are a whole token are among the tokens already.
+    whole_token = (~F.contains("near.span.found", F.lit(" ")) & ~F.col("near.before").rlike(r"[^\x20\x09-\x0D]\z")
+                   & ~F.col("near.after").rlike(r"\A[^\x20\x09-\x0D]"))
+    near = rows.select("row", "known", F.explode("tokens").alias("near")).union(
+        rows.select("row", "known", F.explode("groups").alias("near")).where(~whole_token))
+    candidates = near.select("row", "known", "near.*").select(
+        "row", "span.start", "span.end", inside.alias("checked"), _context(F.col("before"), F.col("after")).alias("context"),
         *[f(F.col("span.found")).cast("double").alias(name) for name, f in FEATURES.items()])
     candidates = written(candidates, "pii-candidates")
     accepted = _accepted(candidates, most_examples, precision, seed)
     if accepted is None:
         return rows.select(F.col("id").alias(id_col), "known", F.array().cast(f"array<{S.SPAN}>").alias("likely"))
-    likely = accepted.where("NOT checked").groupBy("row").agg(F.collect_list(F.struct(
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    outermost = (accepted.where("NOT checked").withColumn("reached", F.max("end").over(earlier))
+                 .where("reached IS NULL OR reached < end"))
+    likely = outermost.groupBy("row").agg(F.collect_list(F.struct(
         "start", "end", F.lit("likely").alias("kind"), F.lit(4).alias("rank"), F.lit("").alias("found"))).alias("likely"))
     return rows.join(likely, "row", "left").select(
         F.col("id").alias(id_col), "known", F.coalesce("likely", F.array().cast(f"array<{S.SPAN}>")).alias("likely"))

@@ -210,6 +210,17 @@ def test_rare_personal_data_sets_the_score_over_all_stretches(spark):
     assert {i: s for i, s in likely.items() if s} == {0: [(5, 21)]}
 
 
+def test_words_around_numbers_of_one_format_tell_them_apart(spark):
+    cards = card_numbers(800, 2)
+    spaced = lambda i, n: " ".join(n[k:k + 4] for k in range(0, 16, 4)) if i % 2 else n
+    rows = [(i, f"my card {spaced(i, n)} expired") for i, n in enumerate(cards[:400])]
+    rows += [(i, f"your order {spaced(i, mistyped(n))} shipped") for i, n in enumerate(cards[400:], 400)]
+    rows += [(i, f"my card {spaced(i, mistyped(cards[i - 1000]))} expired") for i in (1000, 1001)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    likely = spans_of(found, "likely", "likely")
+    assert {i: s for i, s in likely.items() if s} == {1000: [(8, 24)], 1001: [(8, 27)]}
+
+
 def test_archive_gives_every_page_back(spark, scratch):
     page = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", page), (5, "http://b", page), (3, None, "short"), (4, "http://c", "short"), (6, "http://d", None)]
