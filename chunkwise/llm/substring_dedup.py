@@ -1,4 +1,4 @@
-"""Repeated passages by relative Lempel-Ziv parsing of documents.
+"""Repeated passages by an index of word windows.
 
 Every document is factored against an index of the passages that documents
 with smaller ids hold.  The index maps each window of ``window`` words to the
