@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.llm import exact_dedup, mixing, near_dedup, pii, quality, secret_scan, sentencepiece_codec, spans, substring_dedup, toxicity, warc
+from chunkwise.llm import exact_dedup, mixing, near_dedup, pii, quality, secret_scan, sentencepiece_codec, sharding, spans, substring_dedup, toxicity, warc
 from chunkwise.session import data_path, scratch_path
 
 
@@ -94,3 +94,10 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = sentencepiece_codec.decode(encoded, model)
     return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its place in a uniform shuffle into 16 shards whose row counts differ by one at most."""
+    return sharding.assign_shards(documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
