@@ -5,61 +5,72 @@ One run of a job:
 1. validates the configuration (before any claim) and plans its windows;
 2. reads progress from its store and keeps the windows still to load
    (not DONE; not RUNNING either when ``skip_running``);
-3. per batch of windows, takes small per-window summaries (row counts, strict
-   rejects, target rows kept on days that receive none) from the columns that
-   can fail, and decides which windows the run attempts: by default all up to
-   and including the first one that will fail;
-4. claims the attempted windows (RUNNING events, or a control-table upsert);
-5. reads their rows (contiguous windows become one range predicate),
-   normalizes them, tags each with its window and stages the result under the
-   run folder, so that counting and writing see the same rows and a lost
-   executor recomputes nothing upstream;
-6. writes the rows of every attempted window that normalized cleanly in one
-   write, by day partition (append or replace the days receiving rows);
-7. reads the target back and counts each attempted window;
+3. takes them in groups of ``windows_per_batch`` and claims them (RUNNING
+   events, or a control-table upsert);
+4. reads the group's rows once (contiguous windows become one range
+   predicate), normalizes them, tags each with its window and stages the
+   result under the run folder, so that counting and writing see the same
+   rows and a lost executor recomputes nothing upstream;
+5. checks them: a row that strict normalization rejects, or that lies outside
+   the windows asked for, fails its window, which then writes nothing;
+6. writes the rows of all sound windows in one write, by day partition
+   (append or replace the days receiving rows);
+7. reads the target back and counts each window;
 8. records DONE with both counts, or FAILED with the error (a count mismatch
-   keeps both counts; a normalization failure has none).  An error in steps 5
-   to 7 is recorded on every claimed window and raised again.
-
-A batch costs a fixed number of Spark jobs however many windows it holds; only
-window metadata (bounds, counts, states) reaches the driver.  The cut in step
-3 is exact for a single writer per target day, which the plan guarantees
-within a job (windows own whole days) and the configuration is expected to
-guarantee across jobs.  Because the control and ledger updates and the data
-write are separate commits, loading is at least once: a crashed run leaves
-its windows RUNNING and the next run (by default) loads them again, and
-``overwrite_partitions`` makes that reload idempotent.
+   keeps both counts; other failures have none).
+
+A run that must end at the first FAILED window (``stop="window"``) claims only
+the first window of a group before the read.  The staged rows and the target's
+days then show which window will fail, if any, and the run claims and loads
+the windows up to that one.  With one window per batch every window is claimed
+before its own rows are read.
+
+An error in steps 4 to 7 fails only the window that met it: the group is taken
+again by halves until that window is alone, and what is already written is replaced by the same
+rows.  Only if an append may have taken place is the whole group FAILED, since
+writing again could double rows.  The run raises the first error after
+everything is recorded.
+
+A group costs a fixed number of Spark jobs however many windows it holds; only
+window metadata (bounds, counts, states) reaches the driver.  Because the
+control and ledger updates and the data write are separate commits, loading is
+at least once: a crashed run leaves its windows RUNNING and the next run (by
+default) loads them again, and ``overwrite_partitions`` makes that reload
+idempotent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chunkwise.functions.buckets import iso_utc
+from chunkwise.functions.buckets import chunk_start, iso_utc
 from chunkwise.functions.fingerprint import source_fingerprint
 from chunkwise.operators import control as C
 from chunkwise.operators.ledger import LedgerStore, window_states
 from chunkwise.operators.normalize import REJECT_REASON, Normalizer
-from chunkwise.operators.reconcile import job_window_rows
-from chunkwise.operators.sinks import DAY_COLUMN, TargetCatalog, check_write_mode, target_name
-from chunkwise.operators.windows import merged_ranges, tag_job_windows
+from chunkwise.operators.sinks import APPEND, TargetCatalog, check_write_mode, target_name
+from chunkwise.operators.windows import in_ranges, merged_ranges, tag_job_windows, without
+from chunkwise.plans.admission import require_admission
 from chunkwise.plans.config import job_config, job_plans
 from chunkwise.plans.spine import plan_windows
-from chunkwise.functions.timetext import parse_timestamp_text
 from chunkwise.session import path_bytes, pin_utc, remove_own, scratch_path
-from chunkwise.sources.relation import FILES, read_job_source
+from chunkwise.sources.lines import SplitLines
+from chunkwise.sources.relation import FILES, Relation, read_job_source
 from chunkwise.tables import (CONTROL_COLUMNS, DONE, EXPORT_SCHEMA, FAILED, RUNNING, TRADE_SCHEMA,
                               WINDOW_KEY)
 
 REPORT_COLUMNS = ["job_id", "dataset", "range_start", "range_end", "window_key", "status",
                   "attempted", "src_row_count", "dst_row_count"]
 
+WINDOW_START = "window_start_us"
+
 STOP_AT_WINDOW, STOP_AT_BATCH, NEVER_STOP = "window", "batch", "never"
 
 
@@ -68,9 +79,9 @@ class BackfillOptions:
     """How a run chooses, loads and judges windows.
 
     ``strict`` defaults to strict for database sources and lenient for files;
-    ``windows_per_batch`` windows are staged and loaded at a time;
-    ``stop`` ends the run at the first FAILED window (``window``), after the
-    batch holding one (``batch``), or never; ``windows`` restricts the run
+    ``windows_per_batch`` windows are read and loaded at a time; ``stop`` ends
+    the run at the first FAILED window (``window``), after the batch holding
+    one (``batch``), or never; ``windows`` restricts the run
     to the given window starts (epoch µs); ``reload_done`` loads those
     windows even when they are DONE (a reload after late rows).
     """
@@ -82,24 +93,32 @@ class BackfillOptions:
     stop: str = STOP_AT_WINDOW
     transform: Callable[[DataFrame], DataFrame] | None = None
     windows: frozenset[int] | None = None
-    stage_source: bool = True
     reload_done: bool = False
 
 
 @dataclass
 class PlannedWindow:
+    """A window of the plan; ``parts`` are the times of it to load (all by default)."""
+
     index: int
     start_us: int
     end_us: int
     key: str
     fingerprint: str | None
     status: str | None = None
-    # Filled while a batch is judged.
+    parts: list[tuple[int, int]] | None = None
+    # Filled when the window's rows have been read.
+    loaded: int = 0
     src: int = 0
     rejected: int = 0
     reason: str | None = None
-    predicted_dst: int = 0
-    src_days: set = field(default_factory=set)
+
+    def times(self) -> list[tuple[int, int]]:
+        return [(self.start_us, self.end_us)] if self.parts is None else self.parts
+
+
+class StrayRows(ValueError):
+    """The source returned rows outside the windows it was asked for."""
 
 
 def files_fingerprint() -> F.Column:
@@ -129,16 +148,17 @@ class LedgerProgress:
         if not rows:
             return
         first = self.store.allocate(len(rows))
-        data = [(first + i, job["job_id"], job["dataset"], s, e, status, fp, src, dst, err)
-                for i, (s, e, status, fp, src, dst, err) in enumerate(rows)]
-        df = spark.createDataFrame(data, "seq long, job_id string, dataset string, s long, e long, "
-                                         "status string, fingerprint string, src_row_count long, "
-                                         "dst_row_count long, error string")
-        df = df.withColumns({"range_start": F.timestamp_micros("s"),
-                             "range_end": F.timestamp_micros("e")}).drop("s", "e")
+        starts, ends, *values = zip(*rows)
+        times = [pa.array(t, pa.timestamp("us", "UTC")) for t in (starts, ends)]
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string())
+        # An Arrow table becomes a local relation: the few events need no job to get to the writer.
+        df = spark.createDataFrame(pa.table(
+            [pa.array(range(first, first + len(rows))), *times, *[pa.array(v, k) for v, k in zip(values, kinds)]],
+            names=["seq", "range_start", "range_end", "status", "fingerprint", "src_row_count", "dst_row_count", "error"]))
+        df = df.withColumns({"job_id": F.lit(job["job_id"]), "dataset": F.lit(job["dataset"])})
         if self.clock_us is not None:
             df = df.withColumn("event_at", F.timestamp_micros(F.lit(self.clock_us)))
-        self.store.append(df, max_seq=first + len(data) - 1)
+        self.store.append(df, max_seq=first + len(rows) - 1)
 
     def claim(self, spark: SparkSession, job: dict, windows: list[PlannedWindow]) -> None:
         self._events(spark, job, [(w.start_us, w.end_us, RUNNING, w.fingerprint, None, None, None)
@@ -211,7 +231,7 @@ class Backfill:
     """
 
     def __init__(self, spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,
-                 relations: Mapping[str, DataFrame] | None, target, progress,
+                 relations: Mapping[str, Relation] | None, target, progress,
                  options: BackfillOptions = BackfillOptions(), run_dir: str | None = None):
         self.spark = pin_utc(spark)
         self.job = job_config(load_jobs, job_id, dataset)
@@ -231,7 +251,9 @@ class Backfill:
         fp = files_fingerprint() if self.is_files else source_fingerprint()
         self.spine_df = plan_windows(plans).select("job_id", "dataset", "window_index", "range_start",
                                                    "range_end", "window_key", fp.alias("fingerprint"))
-        self._batches = 0
+        self._groups = 0
+        self._extracts: list[str] = []
+        self._lines: SplitLines | None = None
         self.stopped_us: int | None = None
 
     @property
@@ -257,167 +279,184 @@ class Backfill:
             out = [w for w in out if w.start_us in self.options.windows]
         return out
 
-    # One batch -------------------------------------------------------------
+    # One group of windows ----------------------------------------------------
 
     def _rows(self, ranges: list[tuple[int, int]]) -> DataFrame:
-        rows = job_window_rows(self.spark, self.job, self.relations, self.normalizer,
-                               self.options.transform, ranges, with_reason=True)
+        """Normalized rows read for the ranges, with their window; rows outside the ranges have none."""
+        raw = read_job_source(self.spark, self.job, ranges, self.relations)
+        rows = self.normalizer.apply_with_reason(raw)
         if not self.strict:
             rows = rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
-        return rows.withColumn(DAY_COLUMN, F.to_date(self.job["timestamp_column"]))
+        if self.options.transform is not None:
+            rows = self.options.transform(rows)
+        ts = F.col(self.job["timestamp_column"])
+        start = F.when(in_ranges(ts, ranges), chunk_start(ts, self.job["chunk_days"]))
+        return rows.withColumn(WINDOW_START, F.unix_micros(start))
 
     def _staged(self, ranges: list[tuple[int, int]]) -> DataFrame:
-        """The rows of the ranges, kept in the run folder until the batch is recorded."""
+        """The rows of the ranges, kept in a folder of this run."""
+        self._groups += 1
+        path = f"{self.run_dir}/extract/group={self._groups:05d}"
         rows = self._rows(ranges)
-        self._write_tasks = None
-        if self.options.stage_source:
-            path = f"{self.run_dir}/extract/batch={self._batches:05d}"
-            self._extract_path = path
-            rows.write.mode("errorifexists").parquet(path)
-            rows = self.spark.read.schema(rows.schema).parquet(path)
-            # One write task per 128 MiB of staged rows.
-            self._write_tasks = max(1, -(-path_bytes(self.spark, path) // (128 << 20)))
+        rows.write.mode("errorifexists").parquet(path)
+        self._extracts.append(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _judge(self, windows: list[PlannedWindow], rows: DataFrame) -> None:
+        """Take each window's counts and rejects from the staged rows, in one job."""
+        seen = {r[WINDOW_START]: r for r in rows.groupBy(WINDOW_START).agg(
+            F.count(F.lit(1)).alias("n"), F.count(REJECT_REASON).alias("bad"), F.min(REJECT_REASON).alias("reason"),
+            F.collect_set(F.to_date(self.job["timestamp_column"])).alias("days")).collect()}
+        stray = seen.pop(None, None)
+        self._filled = {(s, day) for s, r in seen.items() for day in r["days"]}
+        if stray is not None and len(windows) > 1:
+            raise StrayRows(f"{stray['n']} row(s) lie outside the windows read")
+        for w in windows:
+            w.loaded = w.rejected = 0
+            if (r := seen.get(w.start_us)) is not None:
+                w.loaded, w.rejected, w.reason = r["n"], r["bad"], r["reason"]
+            w.src = w.loaded
+            if stray is not None:
+                w.rejected, w.reason = stray["n"], "outside the window"
+
+    def _count_covered(self, windows: list[PlannedWindow]) -> None:
+        """Add the source rows of times that are not loaded to the windows' source counts."""
+        rest = merged_ranges([t for w in windows for t in without([(w.start_us, w.end_us)], w.times())])
+        if rest:
+            rows = self._rows(rest).groupBy(WINDOW_START).count().collect()
+            covered = {r[WINDOW_START]: r["count"] for r in rows}
+            for w in windows:
+                w.src += covered.get(w.start_us, 0)
+
+    def _read(self, windows: list[PlannedWindow]) -> DataFrame | None:
+        """The windows' rows, staged and judged; None if no time of them is to be read."""
+        ranges = merged_ranges([t for w in windows for t in w.times()])
+        if not ranges:
+            return None
+        rows = self._staged(ranges)
+        self._judge(windows, rows)
         return rows
 
-    def _judge(self, batch: list[PlannedWindow], rows: DataFrame, ranges) -> None:
-        """Per-window source counts, rejects and days, and target rows kept, in one job.
-
-        The staged rows and the target rows of the batch's ranges are reduced
-        to one row per (side, window, day) by a single aggregation over their
-        union; only that small summary is collected.
-        """
-        by_start = {w.start_us: w for w in batch}
-        ts = self.job["timestamp_column"]
-        src = rows.select(F.lit("src").alias("side"), F.unix_micros("range_start").alias("s"),
-                          F.col(DAY_COLUMN).alias("d"), F.col(REJECT_REASON).alias("reason"))
-        kept = tag_job_windows(self.target.read(ranges), self.job).select(
-            F.lit("dst").alias("side"), F.unix_micros("range_start").alias("s"),
-            F.to_date(ts).alias("d"), F.lit(None).cast("string").alias("reason"))
-        summary = src.unionByName(kept).groupBy("side", "s", "d").agg(
-            F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad"),
-            F.min("reason").alias("reason")).collect()
-        for r in summary:
-            w = by_start.get(r["s"])
-            if w is not None and r["side"] == "src":
-                w.src += r["n"]
-                w.rejected += r["bad"]
-                w.reason = w.reason or r["reason"]
-                w.src_days.add(r["d"])
-        append = self.job["write_mode"] == "append"
-        for w in batch:
-            w.predicted_dst = w.src
-        for r in summary:
-            w = by_start.get(r["s"])
-            if w is not None and r["side"] == "dst" and (append or r["d"] not in w.src_days):
-                w.predicted_dst += r["n"]
-
-    def _will_fail(self, w: PlannedWindow) -> bool:
-        if w.rejected > 0:
-            return True
-        return self.options.validate_counts and w.predicted_dst != w.src
-
-    def _load_batch(self, batch: list[PlannedWindow]) -> bool:
-        """Load one batch; True when the run must stop after it."""
-        ranges = merged_ranges([(w.start_us, w.end_us) for w in batch])
-        self._batches += 1
-        self._extract_path = None
-        self._judge(batch, self._rows(ranges), ranges)
-        attempted, stop = [], False
-        for w in batch:
-            attempted.append(w)
-            if self._will_fail(w):
-                stop = self.options.stop != NEVER_STOP
-                if self.options.stop == STOP_AT_WINDOW:
-                    break
-        self.progress.claim(self.spark, self.job, attempted)
-        try:
-            dst = self._transfer(attempted)
-        except Exception as error:
-            self.progress.record(self.spark, self.job, [
-                (w.start_us, w.end_us, FAILED, w.fingerprint, None, None, f"{type(error).__name__}: {error}")
-                for w in attempted])
-            raise
-        outcomes, failed = self._outcomes(attempted, dst)
-        self.progress.record(self.spark, self.job, outcomes)
-        self.done_in_run += sum(1 for o in outcomes if o[2] == DONE)
-        if self._extract_path is not None:
-            # The batch is written and recorded: its staged copy is no longer needed.
-            remove_own(self.spark, self._extract_path)
-        stop = stop or (failed and self.options.stop != NEVER_STOP)
-        if stop:
-            self.stopped_us = attempted[-1].start_us
-        return stop
-
-    def _transfer(self, claimed: list[PlannedWindow]) -> dict[int, int]:
-        """Read, write and count the claimed windows; target rows per window start.
-
-        Source counts and rejects are taken again from the rows as read now,
-        so a row that arrived since the check is loaded and counted too.
-        """
-        clean = [w for w in claimed if w.rejected == 0]
-        if clean:
-            rows = self._staged(merged_ranges([(w.start_us, w.end_us) for w in clean]))
-            seen = {r["s"]: r for r in rows.groupBy(F.unix_micros("range_start").alias("s")).agg(
-                F.count(F.lit(1)).alias("n"), F.count(REJECT_REASON).alias("bad"),
-                F.min(REJECT_REASON).alias("reason")).collect()}
-            for w in clean:
-                now = seen.get(w.start_us)
-                w.src, w.rejected, w.reason = (now["n"], now["bad"], now["reason"]) if now else (0, 0, None)
-            clean = [w for w in clean if w.rejected == 0]
-        if any(w.src > 0 for w in clean):
-            to_write = rows.where(F.unix_micros("range_start").isin([w.start_us for w in clean]))
-            columns = to_write.select(*[f.name for f in self.target_schema.fields])
-            if self._write_tasks is not None and hasattr(self.target, "path"):
-                self.target.write(columns, self.job["write_mode"], self._write_tasks)
+    def _until_failure(self, windows: list[PlannedWindow]) -> list[PlannedWindow]:
+        """The windows up to the first that will fail, by its rows or by what the target keeps beside them."""
+        rows = tag_job_windows(self.target.read(merged_ranges([(w.start_us, w.end_us) for w in windows])), self.job)
+        day = F.to_date(self.job["timestamp_column"])
+        kept: dict[int, int] = {}
+        for r in rows.groupBy(F.unix_micros("range_start").alias("s"), day.alias("d")).count().collect():
+            if self.job["write_mode"] == APPEND or (r["s"], r["d"]) not in self._filled:
+                kept[r["s"]] = kept.get(r["s"], 0) + r["count"]
+        for i, w in enumerate(windows):
+            if w.rejected or (self.options.validate_counts and kept.get(w.start_us)):
+                return windows[:i + 1]
+        return windows
+
+    def _transfer(self, windows: list[PlannedWindow], rows: DataFrame | None) -> dict[int, int]:
+        """Read (unless ``rows`` are), write and count the claimed windows; target rows per window start."""
+        self._writing = False
+        rows = self._read(windows) if rows is None else rows
+        sound = [w for w in windows if w.rejected == 0]
+        partial = any(w.parts is not None for w in windows)
+        if rows is not None and (partial or any(w.loaded for w in sound)):
+            # One write task per 128 MiB of staged rows, or 32 days, whose files it opens one by one.
+            tasks = max(-(-path_bytes(self.spark, self._extracts[-1]) // (128 << 20)), -(-len(self._filled) // 32))
+            columns = (rows.where(F.col(WINDOW_START).isin([w.start_us for w in sound]))
+                       .select(*[f.name for f in self.target_schema.fields]))
+            self._writing = True
+            if partial:
+                self.target.replace_times(columns, merged_ranges([t for w in sound for t in w.times()]), tasks)
             else:
-                self.target.write(columns, self.job["write_mode"])
-        read_ranges = merged_ranges([(w.start_us, w.end_us) for w in claimed])
-        back = tag_job_windows(self.target.read(read_ranges), self.job)
+                self.target.write(columns, self.job["write_mode"], tasks)
+        self._count_covered(windows)
+        back = tag_job_windows(self.target.read(merged_ranges([(w.start_us, w.end_us) for w in windows])), self.job)
         return {r["s"]: r["count"] for r in
                 back.groupBy(F.unix_micros("range_start").alias("s")).count().collect()}
 
-    def _outcomes(self, attempted: list[PlannedWindow], dst: dict[int, int]) -> tuple[list[tuple], bool]:
-        """One outcome per attempted window, and whether any failed."""
-        outcomes, failed = [], False
-        for w in attempted:
-            if w.rejected > 0:
-                err = (f"strict normalization rejected {w.rejected} row(s) of window={w.key}: "
-                       f"{w.reason}")
-                outcomes.append((w.start_us, w.end_us, FAILED, w.fingerprint, None, None, err))
-                failed = True
-                continue
-            d = dst.get(w.start_us, 0)
-            if self.options.validate_counts and d != w.src:
-                err = f"Rowcount mismatch window={w.key} src {w.src} dst {d}"
-                outcomes.append((w.start_us, w.end_us, FAILED, w.fingerprint, w.src, d, err))
-                failed = True
-            else:
-                outcomes.append((w.start_us, w.end_us, DONE, w.fingerprint, w.src, d, None))
-        return outcomes, failed
+    def _attempt(self, windows: list[PlannedWindow], rows: DataFrame | None = None) -> list[tuple]:
+        """Load claimed windows and return their outcomes; an error fails the window that met it."""
+        try:
+            dst = self._transfer(windows, rows)
+        except Exception as error:
+            doubled = self._writing and self.job["write_mode"] == APPEND
+            if len(windows) > 1 and not doubled:
+                half = len(windows) // 2  # by halves the window at fault is soon alone
+                return self._attempt(windows[:half]) + self._attempt(windows[half:])
+            self.errors.append(error)
+            return [(w.start_us, w.end_us, FAILED, w.fingerprint, None, None, f"{type(error).__name__}: {error}")
+                    for w in windows]
+        return [self._outcome(w, dst.get(w.start_us, 0)) for w in windows]
+
+    def _outcome(self, w: PlannedWindow, dst: int) -> tuple:
+        if w.rejected > 0:
+            error = f"{w.rejected} row(s) of window={w.key} cannot be loaded: {w.reason}"
+            return w.start_us, w.end_us, FAILED, w.fingerprint, None, None, error
+        if self.options.validate_counts and dst != w.src:
+            error = f"Rowcount mismatch window={w.key} src {w.src} dst {dst}"
+            return w.start_us, w.end_us, FAILED, w.fingerprint, w.src, dst, error
+        return w.start_us, w.end_us, DONE, w.fingerprint, w.src, dst, None
+
+    def load(self, windows: list[PlannedWindow], claimed: bool = False) -> bool:
+        """Claim, load and record a group of windows; whether any of them failed.
+
+        ``claimed`` tells that the first of them is claimed already.
+        """
+        ahead = self.options.stop == STOP_AT_WINDOW and len(windows) > 1
+        if not claimed:
+            self.progress.claim(self.spark, self.job, windows[:1] if ahead else windows)
+        if not ahead:
+            return self._finish(windows, None)
+        try:
+            rows = self._read(windows)
+            windows = self._until_failure(windows)
+        except Exception:
+            # One of the windows met an error: go on by halves, so that it alone fails.
+            half = len(windows) // 2
+            return self.load(windows[:half], claimed=True) or self.load(windows[half:])
+        if windows[1:]:
+            self.progress.claim(self.spark, self.job, windows[1:])
+        return self._finish(windows, rows)
+
+    def _finish(self, windows: list[PlannedWindow], rows: DataFrame | None) -> bool:
+        """Load and record claimed windows; whether any of them failed."""
+        outcomes = self._attempt(windows, rows)
+        self.progress.record(self.spark, self.job, outcomes)
+        while self._extracts:
+            remove_own(self.spark, self._extracts.pop())  # written and recorded: no longer needed
+        done = sum(1 for o in outcomes if o[2] == DONE)
+        self.done_in_run += done
+        self.last_us = windows[-1].start_us
+        return done < len(outcomes)
 
     def quarantine(self) -> DataFrame | None:
-        """For files sources: lines whose trade time does not parse, written aside."""
-        if not self.is_files:
-            return None
-        raw = read_job_source(self.spark, self.job, None, self.relations)
-        bad = raw.where(parse_timestamp_text(self.job["timestamp_column"]).isNull())
-        path = f"{self.run_dir}/quarantine"
-        bad.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(bad.schema).parquet(path)
-
-    def run(self) -> DataFrame:
-        """Load the pending windows and return one report row per planned window."""
-        plan = self.plan()
-        pending = self.pending(plan)
+        """For files sources: lines of the last run whose trade time does not parse."""
+        return self._lines.without_time() if self._lines is not None else None
+
+    def run(self, windows: list[PlannedWindow] | None = None) -> DataFrame:
+        """Load ``windows`` (by default the pending ones) and return one report row per planned window.
+
+        An error that a window met is raised once all outcomes are recorded.
+        """
+        pending = self.pending(self.plan()) if windows is None else windows
         self.done_in_run = 0
-        if self.is_files and pending:
-            self.quarantine()
+        self.errors: list[Exception] = []
         self.stopped_us = None
+        relation = (self.relations or {}).get(self.job["relation"])
+        if self.is_files and pending and not callable(relation):
+            # Each window then reads only its own days of the export lines.
+            lines = read_job_source(self.spark, self.job, None, self.relations)
+            self._lines = SplitLines(lines, self.job["timestamp_column"], f"{self.run_dir}/lines-{self._groups}",
+                                     merged_ranges([t for w in pending for t in w.times()]))
+            self.relations = {**(self.relations or {}), self.job["relation"]: self._lines}
         size = self.options.windows_per_batch
-        for i in range(0, len(pending), size):
-            stop = self._load_batch(pending[i:i + size])
-            if stop:
-                break
+        try:
+            for i in range(0, len(pending), size):
+                if self.load(pending[i:i + size]) and self.options.stop != NEVER_STOP:
+                    self.stopped_us = self.last_us
+                    break
+        finally:
+            if self._lines is not None:
+                self.relations = {**self.relations, self.job["relation"]: relation}
+        if self.errors:
+            raise self.errors[0]
         return self.report(self.stopped_us)
 
     def report(self, stopped_us: int | None = None) -> DataFrame:
@@ -439,20 +478,31 @@ def progress_for(job: dict, ledger: LedgerStore | None, control: C.ControlStore
     raise ValueError(f"unsupported state store type {kind!r}")
 
 
+def job_target(job: dict, targets: TargetCatalog):
+    """The target table a job's configuration names, with the columns its source gives."""
+    schema = EXPORT_SCHEMA if job["source"]["type"] == FILES else TRADE_SCHEMA
+    return targets.table(target_name(job["target"]), job["timestamp_column"], schema)
+
+
 def run_job(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,
-            relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
+            relations: Mapping[str, Relation] | None, targets: TargetCatalog,
             ledger: LedgerStore | None = None, control: C.ControlStore | None = None,
-            options: BackfillOptions = BackfillOptions()) -> DataFrame:
-    """Run one job with the target and store its configuration names."""
+            options: BackfillOptions = BackfillOptions(), decisions: DataFrame | None = None) -> DataFrame:
+    """Run one job with the target and store its configuration names.
+
+    With ``decisions`` (see :mod:`chunkwise.plans.admission`) a job that was
+    not admitted is refused before it claims or writes anything.
+    """
     job = job_config(load_jobs, job_id, dataset)
-    schema = EXPORT_SCHEMA if job["source"]["type"] == FILES else TRADE_SCHEMA
-    target = targets.table(target_name(job["target"]), job["timestamp_column"], schema)
+    if decisions is not None:
+        require_admission(decisions, job["config_path"])
+    target = job_target(job, targets)
     progress = progress_for(job, ledger, control)
     return Backfill(spark, load_jobs, job_id, dataset, relations, target, progress, options).run()
 
 
 def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,
-                   relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
+                   relations: Mapping[str, Relation] | None, targets: TargetCatalog,
                    ledger: LedgerStore, windows_per_batch: int = 4) -> DataFrame:
     """Repeat batched runs until one makes no window DONE; report the final state.
 
@@ -460,8 +510,7 @@ def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, datas
     holding a FAILED window.  ``attempted`` is true for windows any run loaded.
     """
     job = job_config(load_jobs, job_id, dataset)
-    schema = EXPORT_SCHEMA if job["source"]["type"] == FILES else TRADE_SCHEMA
-    target = targets.table(target_name(job["target"]), job["timestamp_column"], schema)
+    target = job_target(job, targets)
     first = LedgerProgress(ledger)
     options = BackfillOptions(windows_per_batch=windows_per_batch, stop=STOP_AT_BATCH)
     runner = Backfill(spark, load_jobs, job_id, dataset, relations, target, first, options)
@@ -475,7 +524,7 @@ def run_until_done(spark: SparkSession, load_jobs: DataFrame, job_id: str, datas
 
 
 def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset: str,
-                 relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
+                 relations: Mapping[str, Relation] | None, targets: TargetCatalog,
                  ledger: LedgerStore, max_attempts: int = 3) -> DataFrame:
     """Retry the windows FAILED at the start until DONE or ``max_attempts`` FAILED events.
 
@@ -484,7 +533,7 @@ def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset
     status, its FAILED events and the counts of its last attempt.
     """
     job = job_config(load_jobs, job_id, dataset)
-    target = targets.table(target_name(job["target"]), job["timestamp_column"], TRADE_SCHEMA)
+    target = job_target(job, targets)
     first = LedgerProgress(ledger)
     probe = Backfill(spark, load_jobs, job_id, dataset, relations, target, first)
     failed_at_start = {(w.start_us, w.end_us) for w in probe.plan() if w.status == FAILED}
@@ -518,7 +567,7 @@ def retry_failed(spark: SparkSession, load_jobs: DataFrame, job_id: str, dataset
 
 
 def run_all_ledger_jobs(spark: SparkSession, load_jobs: DataFrame,
-                        relations: Mapping[str, DataFrame] | None, targets: TargetCatalog,
+                        relations: Mapping[str, Relation] | None, targets: TargetCatalog,
                         ledger: LedgerStore, parallel: int = 4) -> DataFrame:
     """Run every valid ledger-store job once, each on its own plan, source and target.
 

@@ -131,7 +131,7 @@ def previous_in_ledger(ledger: DataFrame, value: str, seq_range: int = SEQ_RANGE
     tails = df.groupBy("__part").agg(F.max_by(value, "seq").alias("__tail"))
     # One row per non-empty seq range: small, ordered on one task.
     tails = tails.withColumn("__carry", F.lag("__tail").over(Window.orderBy("__part")))
-    joined = inner.join(F.broadcast(tails.select("__part", "__carry")), "__part", "left")
+    joined = inner.join(tails.select("__part", "__carry"), "__part", "left")
     prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
     return joined.withColumn(f"prev_{value}", prev).drop("__part", "__prev", "__first", "__carry")
 

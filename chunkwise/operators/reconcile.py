@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from chunkwise.operators.normalize import LENIENT, Normalizer
 from chunkwise.operators.windows import tag_job_windows
-from chunkwise.sources.relation import FILES, read_job_source
+from chunkwise.sources.relation import read_job_source
 from chunkwise.tables import TRADE_COLUMNS
 
 JOB_WINDOW = ["job_id", "dataset", "range_start"]
@@ -43,13 +43,7 @@ def job_window_rows(spark: SparkSession, job: dict,
     rows = norm.apply_with_reason(raw) if with_reason else norm.apply(raw)
     if transform is not None:
         rows = transform(rows)
-    tagged = tag_job_windows(rows, job, F.col(ts_col))
-    if job["source"]["type"] == FILES and ranges is not None:
-        keep = F.lit(False)
-        for lo, hi in ranges:
-            keep = keep | ((F.unix_micros(ts_col) >= lo) & (F.unix_micros(ts_col) < hi))
-        tagged = tagged.where(keep)
-    return tagged
+    return tag_job_windows(rows, job, F.col(ts_col))
 
 
 def count_by_window(rows: DataFrame, name: str) -> DataFrame:

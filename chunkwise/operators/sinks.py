@@ -31,23 +31,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.functions.buckets import utc_day
+from chunkwise.functions.buckets import DAY_MICROS, utc_day
 from chunkwise.operators.windows import in_ranges
-from chunkwise.session import list_children, pin_utc
+from chunkwise.session import exists, list_children, pin_utc, remove_own, scratch_path
 
 APPEND, OVERWRITE_PARTITIONS = "append", "overwrite_partitions"
 
+WRITE_MODES = (APPEND, OVERWRITE_PARTITIONS)
+DAY_COLUMN = "ts_day"
+BATCH_COLUMN = "stream_batch"
+# Spark's folder name for rows without a day; no window holds them.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def utc_date(micros: int) -> date:
     """UTC calendar day of an epoch-microsecond instant."""
     return (_EPOCH + timedelta(microseconds=micros)).date()
-WRITE_MODES = (APPEND, OVERWRITE_PARTITIONS)
-DAY_COLUMN = "ts_day"
-BATCH_COLUMN = "stream_batch"
-# Spark's folder name for rows without a day; no window holds them.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def day_micros(day: date) -> int:
+    """Epoch microseconds of a UTC day's first instant."""
+    return (day - _EPOCH.date()).days * DAY_MICROS
 
 
 def check_write_mode(mode: str) -> str:
@@ -86,12 +92,21 @@ class DayPartitionedTable:
         # Day folders hold files and folders of streamed batches alike.
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         if ranges is None:
-            df = reader.parquet(self.path)
+            # A row without a time in a day's folder marks an emptied day.
+            df = reader.parquet(self.path).where(
+                F.col(self.ts_col).isNotNull() | F.input_file_name().contains(NO_DAY))
         else:
             df = reader.parquet(*[f"{self.path}/{DAY_COLUMN}={d.isoformat()}" for d in days])
             df = df.where(in_ranges(F.col(self.ts_col), ranges))
         return df
 
+    def read_without_day(self) -> DataFrame:
+        """The rows without a time."""
+        folder = f"{self.path}/{DAY_COLUMN}={NO_DAY}"
+        if not exists(self.spark, folder):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(folder)
+
     def days(self) -> list[date]:
         """Day partitions present, from one listing of the table folder."""
         out = []
@@ -116,6 +131,29 @@ class DayPartitionedTable:
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def replace_times(self, df: DataFrame, ranges: list[tuple[int, int]], num_partitions: int | None = None) -> None:
+        """Replace exactly the rows in the given times (epoch-µs half-open ranges) by ``df``.
+
+        The days that the ranges touch are written anew from ``df`` and their
+        rows at other times.  A day that ends empty keeps one row without a
+        time, which reads leave out, because a write replaces only days that
+        receive rows.
+        """
+        touched = {d for lo, hi in ranges for d in self.days() if utc_date(lo) <= d <= utc_date(hi - 1)}
+        folder = scratch_path(self.spark, "kept-rows")
+        whole_days = [(day_micros(d), day_micros(d + timedelta(days=1))) for d in sorted(touched)]
+        kept = self.read(whole_days).where(~in_ranges(F.col(self.ts_col), ranges))
+        kept.write.parquet(folder)  # what is replaced cannot be read during the write
+        kept = self.spark.read.schema(self.schema).parquet(folder)
+        rows = self._by_day(kept.unionByName(df.select(*self.columns)), num_partitions)
+        filled = {r[0] for r in rows.select(DAY_COLUMN).distinct().collect()}
+        if emptied := sorted(touched - filled):
+            marks = self.spark.createDataFrame([(d,) for d in emptied], f"{DAY_COLUMN} date")
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        (rows.write.partitionBy(DAY_COLUMN).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.path))
+        remove_own(self.spark, folder)
+
     def write_batch(self, df: DataFrame, stream: str, batch_id: int) -> None:
         """Add one micro-batch of the named stream; writing it again replaces only its own rows.
 
@@ -131,6 +169,8 @@ class DayPartitionedTable:
         n = num_partitions or int(conf.get("spark.sql.shuffle.partitions"))
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         rows = df.select(*cols).withColumn(DAY_COLUMN, utc_day(F.col(self.ts_col)))
+        if n == 1:
+            return rows.coalesce(1)
         return rows.repartitionByRange(n, F.col(DAY_COLUMN), F.xxhash64(*[F.col(c) for c in self.columns]))
 
 
@@ -150,7 +190,8 @@ class CatalogTable:
         df = self.spark.table(self.name)
         return df if ranges is None else df.where(in_ranges(F.col(self.ts_col), ranges))
 
-    def write(self, df: DataFrame, mode: str) -> None:
+    def write(self, df: DataFrame, mode: str, num_partitions: int | None = None) -> None:
+        """Write rows; the catalog's table decides how they are spread over tasks."""
         check_write_mode(mode)
         writer = df.writeTo(self.name)
         if mode == APPEND:
@@ -158,6 +199,10 @@ class CatalogTable:
         else:
             writer.overwritePartitions()
 
+    def replace_times(self, df: DataFrame, ranges: list[tuple[int, int]], num_partitions: int | None = None) -> None:
+        """Replace exactly the rows in the given times by ``df``."""
+        df.writeTo(self.name).overwrite(in_ranges(F.col(self.ts_col), ranges))
+
 
 class TargetCatalog:
     """Path tables named ``catalog.database.table`` under one root folder."""

@@ -12,10 +12,6 @@ pairs by a join on the month, which Spark broadcasts when it is small.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,17 +80,13 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
     }).drop("__job_id", "__dataset", "__lo", "__hi", "__n", "__symbol", "__ts", "__month"))
 
 
-def text_window(bounds: list[str]) -> Callable[[Column], Column]:
+def text_window(text: Column, bounds: list[str]) -> Column:
     """Position of the half-open range ``[bounds[i], bounds[i + 1])`` that holds a text, by code point.
 
     ``bounds`` are sorted.  Texts before the first bound get -1, those from
-    the last one on its position; NULL is not accepted.
+    the last one on its position.
     """
-    @F.pandas_udf("int")
-    def position(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: bisect_right(bounds, text) - 1).astype("int32")
-
-    return position
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= text)) - 1
 
 
 def merged_ranges(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -111,6 +103,21 @@ def merged_ranges(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without(ranges: list[tuple[int, int]], covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The times of half-open ``ranges`` that no range of ``covered`` holds; covered ranges may overlap."""
+    left = []
+    for lo, hi in ranges:
+        for a, b in sorted(covered):
+            if b <= lo or a >= hi:
+                continue
+            if a > lo:
+                left.append((lo, a))
+            lo = max(lo, b)
+        if lo < hi:
+            left.append((lo, hi))
+    return left
+
+
 def in_ranges(ts: Column, ranges: list[tuple[int, int]]) -> Column:
     """OR of half-open range predicates (FALSE for no range)."""
     cond = F.lit(False)

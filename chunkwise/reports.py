@@ -25,7 +25,9 @@ from chunkwise.operators import progress as P
 from chunkwise.operators import reconcile as R
 from chunkwise.operators.compaction import compact, snapshot_states
 from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs, text_window
+from chunkwise.plans.admission import admission
 from chunkwise.plans.config import job_config, job_config_validation as _validation, job_plans
+from chunkwise.plans.read_ranges import balanced_ranges
 from chunkwise.plans.spine import plan_windows, window_spine as _spine
 from chunkwise.sources.files import as_text, file_window_scan as _file_scan
 from chunkwise.sources.jdbc import DEFAULT_DRIVER, DEFAULT_FETCH_SIZE
@@ -181,7 +183,7 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     schema_rows = [(n, sorted(tables.relation(n).columns)) for n in names if n is not None]
     available = spark.createDataFrame(
         schema_rows, "relation string, available array<string>")
-    joined = jobs.join(F.broadcast(available), "relation", "left")
+    joined = jobs.join(available, "relation", "left")
     missing = F.filter(F.array(F.col("timestamp_column")),
                        lambda c: ~F.coalesce(F.array_contains("available", c), F.lit(False)))
     return joined.select("config_path", "relation", missing.alias("missing"),
@@ -189,6 +191,27 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.size(missing) == 0).alias("ok"))
 
 
+def backfill_admission(spark: SparkSession, data_dir: str,
+                       by_month: tuple[str, ...] = ("lake.market.trades_eu",)) -> DataFrame:
+    """Whether each configuration may run, or would erase or double rows that are already loaded.
+
+    Targets in ``by_month`` are partitioned by UTC month, all others by day.
+    """
+    tables = Tables(spark, data_dir)
+    names = [r[0] for r in job_plans(tables.load_jobs).select("relation").distinct().collect() if r[0] is not None]
+    return admission(tables.load_jobs, tables.load_ledger, tables.load_control,
+                     {n: tables.relation(n).columns for n in names}, by_month)
+
+
+def balanced_read_ranges(spark: SparkSession, data_dir: str, job_id: str = "ticks-2023",
+                         dataset: str = "ticks", parts: int = 64) -> DataFrame:
+    """The job's windows cut into time ranges that hold about equally many source rows."""
+    ctx = JobContext(spark, data_dir, job_id, dataset)
+    ts = F.col(ctx.job["timestamp_column"])
+    rows = tag_job_windows(read_job_source(spark, ctx.job, None, ctx.relations).select(ts.alias("ts")), ctx.job, F.col("ts"))
+    return balanced_ranges(ctx.spine, rows, parts)
+
+
 # Scans and filters --------------------------------------------------------
 
 
@@ -672,7 +695,7 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
     as_bound = "yyyy-MM-dd'T'HH:mm:ss'Z'"
     bounds = ctx.spine.orderBy("window_index").select(
         F.date_format("range_start", as_bound).alias("lo"), F.date_format("range_end", as_bound).alias("hi")).collect()
-    find_window = text_window([b["lo"] for b in bounds] + [bounds[-1]["hi"]])
+    every_bound = [b["lo"] for b in bounds] + [bounds[-1]["hi"]]
     lines = read_job_source(spark, ctx.job, None, ctx.relations).select(
         "line_id", F.col(ctx.job["timestamp_column"]).alias("raw_trade_timestamp"))
     t = F.col("raw_trade_timestamp")
@@ -680,7 +703,7 @@ def out_of_window_rows(spark: SparkSession, data_dir: str, job_id: str = "export
     like_bounds = t.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
     suspects = (lines.withColumn("parsed_trade_timestamp", parse_timestamp_text(t))
                 .where(t.isNotNull() & (p.isNull() | ~like_bounds)))
-    out = suspects.withColumn("window_index", find_window(t)).join(ctx.spine, "window_index")
+    out = suspects.withColumn("window_index", text_window(t, every_bound)).join(ctx.spine, "window_index")
     return (out.where(p.isNull() | (p < F.col("range_start")) | (p >= F.col("range_end")))
             .select("job_id", "dataset", "range_start", "range_end", "line_id",
                     "raw_trade_timestamp", "parsed_trade_timestamp"))

@@ -1,13 +1,13 @@
 """Reading a job's windows from a database over JDBC.
 
-The job's SQL template holds ``{start}`` and ``{end}``, replaced by the
-bounds as ISO text ending in ``Z``.  Pending windows are first coalesced into
-contiguous ranges, and each range is then cut into pieces of at most
-``max_range_days`` (the window length by default), one query each.  Every
-query is its own read task, so a long backfill reads its pieces in parallel
-over several connections instead of one range through one connection, and
-the database sees bounded queries.  Rows are then tagged with their window by
-timestamp arithmetic.
+The source is a table, or a SQL template that holds ``{start}`` and ``{end}``,
+replaced by the bounds as ISO text ending in ``Z``.  Pending windows are first
+coalesced into contiguous ranges, and each range is then cut into pieces of at
+most ``max_range_days`` (the window length by default).  All pieces belong to
+one read: Spark asks the database for the columns once, and each piece is a
+condition on the timestamp that one task sends with its query.  A long
+backfill thus reads its pieces in parallel over several connections, and the
+database sees bounded queries.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import os
 import re
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,15 +50,16 @@ def resolve_secret(reference: str | None) -> str | None:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A database relation given by a SQL template over a time range."""
+    """A database relation: a SQL template over a time range, or a plain ``table``."""
 
     url: str
-    template: str
+    template: str | None = None
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     driver: str | None = None
     fetch_size: int | None = None
     max_range_days: int | None = 7
+    table: str | None = None
 
     @classmethod
     def from_config(cls, source: dict, password: str | None = None,
@@ -70,21 +70,11 @@ class JdbcSource:
                    driver=source.get("driver"), fetch_size=source.get("fetch_size"),
                    max_range_days=max_range_days)
 
-    def _reader(self, spark: SparkSession):
-        reader = (spark.read.format("jdbc")
-                  .option("url", self.url)
-                  .option("driver", self.driver or DEFAULT_DRIVER)
-                  .option("fetchsize", str(self.fetch_size or DEFAULT_FETCH_SIZE)))
-        if self.user is not None:
-            reader = reader.option("user", self.user)
-        if self.password is not None:
-            reader = reader.option("password", self.password)
-        return reader
-
-    def read_range(self, spark: SparkSession, start_us: int, end_us: int) -> DataFrame:
-        """One query for ``[start, end)``."""
-        sql = fill_template(self.template, start_us, end_us)
-        return self._reader(spark).option("query", sql).load()
+    def properties(self) -> dict[str, str]:
+        """The connection settings that Spark's reader takes."""
+        found = {"driver": self.driver or DEFAULT_DRIVER, "fetchsize": str(self.fetch_size or DEFAULT_FETCH_SIZE),
+                 "user": self.user, "password": self.password}
+        return {k: v for k, v in found.items() if v is not None}
 
     def pieces(self, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
         """Ranges cut into pieces of at most ``max_range_days``."""
@@ -98,9 +88,11 @@ class JdbcSource:
                 lo += step
         return out
 
-    def read_ranges(self, spark: SparkSession, ranges: list[tuple[int, int]]) -> DataFrame:
-        """One query per piece of the ranges, combined by name."""
+    def read_ranges(self, spark: SparkSession, ranges: list[tuple[int, int]], timestamp_column: str) -> DataFrame:
+        """The rows of the ranges, one task per piece."""
         if not ranges:
             raise ValueError("no range to read")
-        frames = [self.read_range(spark, lo, hi) for lo, hi in self.pieces(ranges)]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        source = self.table or f"({fill_template(self.template, min(ranges)[0], max(hi for _, hi in ranges))}) pending"
+        predicates = [f"{timestamp_column} >= '{iso_z(lo)}' AND {timestamp_column} < '{iso_z(hi)}'"
+                      for lo, hi in self.pieces(ranges)]
+        return spark.read.jdbc(self.url, source, predicates=predicates, properties=self.properties())

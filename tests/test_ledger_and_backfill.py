@@ -17,6 +17,7 @@ from chunkwise.operators.backfill import BackfillOptions, run_job, run_until_don
 from chunkwise.operators.ledger import (LedgerStore, ledger_current_state, ledger_integrity_check,
                                         window_attempt_history, window_load_durations)
 from chunkwise.operators.sinks import DayPartitionedTable, TargetCatalog
+from chunkwise.operators.windows import in_ranges
 from chunkwise.tables import CONTROL_SCHEMA, LEDGER_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 
 from test_plans import JOBS_SCHEMA, job
@@ -280,6 +281,10 @@ def test_windows_after_the_stop_carry_no_counts(spark, world):
     assert (last["status"], last["attempted"], last["src_row_count"]) == ("DONE", False, None)
 
 
+def events_of(ledger):
+    return [(r["range_start"], r["status"], r["error"]) for r in ledger.read().orderBy("seq").collect()]
+
+
 def test_failing_write_is_recorded_and_raised(spark, world, monkeypatch):
     jobs, rel, targets, ledger, control = world
 
@@ -288,10 +293,68 @@ def test_failing_write_is_recorded_and_raised(spark, world, monkeypatch):
 
     monkeypatch.setattr(DayPartitionedTable, "write", broken)
     with pytest.raises(OSError, match="disk full"):
-        run_job(spark, jobs, "j", "d", rel, targets, ledger, control, BackfillOptions(windows_per_batch=2))
-    events = [(r["range_start"], r["status"], r["error"]) for r in ledger.read().orderBy("seq").collect()]
-    assert events == [(W[0][0], "RUNNING", None), (W[1][0], "RUNNING", None),
-                      (W[0][0], "FAILED", "OSError: disk full"), (W[1][0], "FAILED", "OSError: disk full")]
+        run_job(spark, jobs, "j", "d", rel, targets, ledger, control, BackfillOptions(windows_per_batch=1))
+    assert events_of(ledger) == [(W[0][0], "RUNNING", None), (W[0][0], "FAILED", "OSError: disk full")]
+
+
+class Source:
+    """A source that notes what it is asked for and fails, or returns a stray row, where told."""
+
+    def __init__(self, ticks, fails_at=None, strays_at=None):
+        self.ticks, self.fails_at, self.strays_at, self.asked = ticks, fails_at, strays_at, []
+
+    def __call__(self, ranges):
+        self.asked.append(ranges)
+        holds = lambda at: at is not None and any(lo <= micros(at) < hi for lo, hi in ranges)
+        if holds(self.fails_at):
+            raise ConnectionError("source read interrupted")
+        rows = self.ticks.where(in_ranges(F.col("trade_timestamp"), ranges))
+        return rows.unionByName(self.ticks.where("tick_id = 7")) if holds(self.strays_at) else rows
+
+
+def micros(at):
+    return int(at.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+@pytest.mark.parametrize("per_batch,reads", [(1, 2), (60, 4)])
+def test_failing_read_is_recorded_for_its_window_and_raised(spark, world, per_batch, reads):
+    jobs, rel, targets, ledger, control = world
+    source = Source(rel["ticks"], fails_at=W[1][0])
+    with pytest.raises(ConnectionError, match="source read interrupted"):
+        run_job(spark, jobs, "j", "d", {"ticks": source}, targets, ledger, control, BackfillOptions(windows_per_batch=per_batch))
+    assert events_of(ledger) == [
+        (W[0][0], "RUNNING", None), (W[0][0], "DONE", None),
+        (W[1][0], "RUNNING", None), (W[1][0], "FAILED", "ConnectionError: source read interrupted")]
+    assert len(source.asked) == reads
+
+
+@pytest.mark.parametrize("stop", ["batch", "never"])
+def test_one_failing_read_fails_one_window_of_a_batch(spark, world, stop):
+    jobs, rel, targets, ledger, control = world
+    source = Source(rel["ticks"].where("tick_id != 4"), fails_at=W[1][0])
+    with pytest.raises(ConnectionError):
+        run_job(spark, jobs, "j", "d", {"ticks": source}, targets, ledger, control, BackfillOptions(stop=stop))
+    final = {r["range_start"]: r["status"] for r in ledger_current_state(ledger.read()).collect()}
+    assert [final[s] for s, _ in W] == ["DONE", "FAILED", "DONE", "DONE", "DONE"]
+    assert sorted(r["tick_id"] for r in targets.table("lake.db.t").read().collect()) == [1, 2, 5, 6]
+
+
+@pytest.mark.parametrize("stop", ["window", "batch"])
+def test_a_batch_reads_its_source_once(spark, world, stop):
+    jobs, rel, targets, ledger, control = world
+    source = Source(rel["ticks"].where("tick_id != 4"))
+    run_job(spark, jobs, "j", "d", {"ticks": source}, targets, ledger, control, BackfillOptions(stop=stop))
+    assert source.asked == [[(micros(W[0][0]), micros(W[4][1]))]]
+
+
+@pytest.mark.parametrize("stop,loaded", [("window", [1, 2]), ("never", [1, 2, 5, 6])])
+def test_a_row_outside_its_window_fails_the_window_before_anything_is_written(spark, world, stop, loaded):
+    jobs, rel, targets, ledger, control = world
+    source = Source(rel["ticks"].where("tick_id != 4"), strays_at=W[1][0])
+    report = by_start(run_job(spark, jobs, "j", "d", {"ticks": source}, targets, ledger, control, BackfillOptions(stop=stop)))
+    assert report[W[1][0]]["status"] == "FAILED"
+    assert "outside the window" in ledger.read().where("status = 'FAILED'").first()["error"]
+    assert sorted(r["tick_id"] for r in targets.table("lake.db.t").read().collect()) == loaded
 
 
 def test_row_arriving_between_check_and_read_is_loaded_and_counted(spark, world, monkeypatch):

@@ -139,34 +139,41 @@ def test_settle_times_do_not_depend_on_shuffle_reuse(spark, sf001):
     assert results[0] == results[1] and len(results[0]) == 59
 
 
-def test_database_reader_gets_the_configured_settings(monkeypatch):
-    from chunkwise.sources.jdbc import JdbcSource
-
-    class Reader:
-        """Stands in for Spark's reader and keeps the options it is given."""
-
-        def __init__(self):
-            self.read, self.options = self, {}
+class Database:
+    """Stands in for a session and its reader, and keeps what is asked of the database."""
 
-        def format(self, name):
-            return self
+    def __init__(self):
+        self.read, self.asked = self, []
 
-        def option(self, name, value):
-            self.options[name] = value
-            return self
+    def jdbc(self, url, table, predicates, properties):
+        self.asked.append((url, table, predicates, properties))
+        return self
 
-        def load(self):
-            return self.options
 
+def test_many_windows_are_one_read_with_the_configured_settings(monkeypatch):
+    from chunkwise.sources.jdbc import JdbcSource
     monkeypatch.setenv("LOADER_PASSWORD", "made-up for this test")
     source = JdbcSource.from_config({"jdbc_url": "jdbc:x", "user": "loader", "password": "${LOADER_PASSWORD}",
                                      "driver": "some.Driver", "fetch_size": 50, "query_template": "{start} {end}"})
-    options = source.read_range(Reader(), 0, 86_400_000_000)
-    assert options == {"url": "jdbc:x", "driver": "some.Driver", "fetchsize": "50", "user": "loader",
-                       "password": "made-up for this test", "query": "1970-01-01T00:00:00Z 1970-01-02T00:00:00Z"}
+    day, database = 86_400_000_000, Database()
+    source.read_ranges(database, [(0, 8 * day), (20 * day, 21 * day)], "ts")
+    assert database.asked == [("jdbc:x", "(1970-01-01T00:00:00Z 1970-01-22T00:00:00Z) pending", [
+        "ts >= '1970-01-01T00:00:00Z' AND ts < '1970-01-08T00:00:00Z'",
+        "ts >= '1970-01-08T00:00:00Z' AND ts < '1970-01-09T00:00:00Z'",
+        "ts >= '1970-01-21T00:00:00Z' AND ts < '1970-01-22T00:00:00Z'"],
+        {"driver": "some.Driver", "fetchsize": "50", "user": "loader", "password": "made-up for this test"})]
     assert "made-up" not in repr(source)
 
 
+def test_a_plain_table_needs_no_template():
+    from chunkwise.sources.jdbc import DEFAULT_DRIVER, JdbcSource
+    database = Database()
+    JdbcSource(url="jdbc:x", table="market.ticks").read_ranges(database, [(0, 1)], "ts")
+    (_, table, predicates, properties), = database.asked
+    assert table == "market.ticks" and len(predicates) == 1
+    assert properties == {"driver": DEFAULT_DRIVER, "fetchsize": "10000"}
+
+
 def test_reports_over_all_jobs_run_without_file_jobs(spark, sf001, monkeypatch):
     from chunkwise.operators.windows import tag_many_jobs
     from chunkwise.plans.config import job_plans
