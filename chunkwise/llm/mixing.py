@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwise.llm.text import whole, word_count, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3.0
+DRAWS = 64
 
 
 def plan_sources(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
@@ -37,20 +38,41 @@ def plan_sources(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: flo
                     F.least("_cap", F.col("_weight") * F.col("_level")).alias("target")))
 
 
-def _with_copies(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float],
-                 most: float, seed: int) -> DataFrame:
-    """Each document as struct ``doc``, so its columns clash with none, with its measures and copies."""
-    text = F.col(f"doc.`{text_col}`")
-    sized = (docs.select(F.struct("*").alias("doc"))
-             .select("doc", F.col(f"doc.`{source_col}`").alias("_name"), word_count(text).alias("size"),
-                     (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"doc.`{id_col}`"), whole(text)), 11)
-                      / F.lit(float(1 << 53))).alias("_draw")))
-    sizes = sized.groupBy(F.col("_name").alias("_source")).agg(F.sum("size").alias("source_size"))
-    plan = written(plan_sources(sizes, weights, most), "source-plan")
+def _draw(seed: int | Column, text: Column) -> Column:
+    """A number in [0, 1) for a seed and the hash of a document."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed) if isinstance(seed, int) else seed, text), 11) / F.lit(float(1 << 53))
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """Id, source, size and hash of every document, written so that texts are measured once."""
+    text = F.col(text_col)
+    return written(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_name"), word_count(text).alias("size"),
+                               F.xxhash64(F.lit(seed), F.col(id_col), whole(text)).alias("_hash")), "sizes")
+
+
+def _plan(measured: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
+    """Each source's target, its rate, and the draw that brings it nearest to its target.
+
+    With few or uneven documents one draw can miss by far.  All draws are
+    added up in one pass, and the best of each source counts.
+    """
+    sizes = measured.groupBy(F.col("_name").alias("_source")).agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    more = (F.col("_draw") < rate - F.floor(rate)).cast("long")
-    return (sized.join(plan, F.col("_name").eqNullSafe(F.col("_source")))
-            .select("doc", "size", "source_size", "target", (F.floor(rate) + more).alias("copies")))
+    plan = written(plan_sources(sizes, weights, most).withColumn("_rate", rate), "source-targets")
+    joined = measured.join(plan, F.col("_name").eqNullSafe(F.col("_source")))
+    more = F.col("_rate") - F.floor("_rate")
+    totals = joined.groupBy("_source").agg(*[
+        F.sum(F.when(_draw(k, F.col("_hash")) < more, F.col("size")).otherwise(0)).alias(f"_{k}") for k in range(DRAWS)])
+    miss = lambda k: F.abs(F.col(f"_{k}") - more * F.col("source_size"))
+    best = F.array_min(F.array(*[F.struct(miss(k).alias("miss"), F.lit(k).alias("draw")) for k in range(DRAWS)]))["draw"]
+    chosen = totals.withColumnRenamed("_source", "_of").join(plan, F.col("_of").eqNullSafe(F.col("_source")))
+    return written(chosen.select("_source", "source_size", "target", "_rate", best.alias("_best")), "source-plan")
+
+
+def _copies() -> Column:
+    """Copies of a document (``_hash``) under its source's plan."""
+    more = F.col("_rate") - F.floor("_rate")
+    return F.floor("_rate") + (_draw(F.col("_best"), F.col("_hash")) < more).cast("long")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -59,16 +81,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A source's rate is its target over its size.  A document gets the whole
     part of the rate as copies, plus one more if a number drawn from a hash of
-    seed, id and text lies under the fraction; reruns thus agree, and repeated
-    rows get the same copies.  Null texts have size 0, null sources form one
-    source, and sources without words have target 0 and no copies.
+    id and text lies under the fraction.  Of ``DRAWS`` draws, each source uses
+    the one that brings it nearest to its target.  Reruns thus agree, and
+    repeated rows get the same copies.  Null texts have size 0, null sources
+    form one source, and sources without words have target 0 and no copies.
     """
-    mixed = _with_copies(docs, id_col, text_col, source_col, weights, most, seed)
-    return mixed.select(F.col(f"doc.`{id_col}`").alias(id_col), "size", "source_size", "target", "copies")
+    measured = _measured(docs, id_col, text_col, source_col, seed)
+    plan = _plan(measured, weights, most)
+    return measured.join(plan, F.col("_name").eqNullSafe(F.col("_source"))).select(
+        F.col("_id").alias(id_col), "size", "source_size", "target", _copies().alias("copies"))
 
 
 def emit_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seed: int = 17) -> DataFrame:
     """The mixed corpus: every document as often as it was given copies, with its own columns."""
-    mixed = _with_copies(docs, id_col, text_col, source_col, weights, most, seed).where("copies > 0")
-    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+    plan = _plan(_measured(docs, id_col, text_col, source_col, seed), weights, most)
+    # The document is kept as a struct, so its columns clash with none.
+    given = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("_name"),
+                        F.xxhash64(F.lit(seed), F.col(id_col), whole(F.col(text_col))).alias("_hash"))
+    mixed = given.join(plan, F.col("_name").eqNullSafe(F.col("_source"))).select("doc", _copies().alias("copies"))
+    return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

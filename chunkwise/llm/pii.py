@@ -52,6 +52,10 @@ FEATURES = {
 }
 
 
+#: What a stretch needs at least to be added, whatever stands around it: an @ sign, the dots of an address, or seven digits.
+PLAUSIBLE = lambda t: t.contains("@") | t.rlike(r"[0-9](?:\.[0-9]+){3}") | (F.length(_digits(t)) >= 7)
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -93,18 +97,19 @@ def _accepted(candidates: DataFrame, most_examples: int, precision: float, seed:
     around = HashingTF(numFeatures=WORD_PLACES, binary=True, inputCol="context", outputCol="around")
     features = VectorAssembler(inputCols=[*FEATURES, "around"], outputCol="features")
     ready = features.transform(around.transform(candidates)).select(
-        "row", "start", "end", "checked", "features", F.col("checked").cast("double").alias("label"),
-        F.xxhash64(F.lit(seed), "row", "start", "end").alias("draw"))
+        "row", "start", "end", "checked", "plausible", "features", F.col("checked").cast("double").alias("label"),
+        F.xxhash64(F.lit(seed), "origin", "start", "end").alias("draw"))
     size = {r["checked"]: r["n"] for r in candidates.groupBy("checked").agg(F.count(F.lit(1)).alias("n")).collect()}
     if min(size.get(True, 0), size.get(False, 0)) < 2:
         return None
     personal, other = (ready.where(F.col("checked") == c).orderBy("draw").limit(max(1, min(most_examples // 2, size[c] * 3 // 4)))
                        for c in (True, False))
-    chosen = written(personal.union(other), "pii-examples")
+    # One sorted file: the trees depend on the order of the examples, whose number is bounded.
+    chosen = written(personal.union(other).coalesce(1).sortWithinPartitions("draw", "start", "end"), "pii-examples")
     last = {r["checked"]: r["last"] for r in chosen.groupBy("checked").agg(F.max("draw").alias("last")).collect()}
     trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=seed).fit(chosen)
     scored = written(trees.transform(ready).select(
-        "row", "start", "end", "checked", F.round(vector_to_array("probability")[1], 3).alias("score"),
+        "row", "start", "end", "checked", "plausible", F.round(vector_to_array("probability")[1], 3).alias("score"),
         (F.col("draw") <= F.when(F.col("checked"), last[True]).otherwise(last[False])).alias("learnt")), "pii-scores")
     graded = scored.where("NOT learnt").groupBy("score").agg(
         F.count_if("checked").alias("right"), F.count_if(~F.col("checked")).alias("wrong")).collect()  # at most 1,001 scores
@@ -125,31 +130,31 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Known kinds are ``email``, ``ip``, ``card`` and ``phone``.  Likely spans
     are stretches that the trees accept, that hold no known span and that lie
-    in no other such stretch.  The
-    trees are fitted on at most ``most_examples`` stretches, half of them
+    in no other such stretch.  They follow from ids and texts alone, however
+    the rows are partitioned.  The trees are fitted on at most ``most_examples`` stretches, half of them
     personal data where there is enough.  Where fewer than two stretches are
     of one class, or no score gives the wanted ``precision`` over all
     stretches, nothing is added.  A null text has no spans.
     """
     text = F.col("text")
     found = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).select(
-        "id", _known(text).alias("known"), _stretches(text, TOKEN).alias("tokens"), _stretches(text, GROUPS).alias("groups"))
+        "id", F.xxhash64("id", "text").alias("origin"), _known(text).alias("known"), _stretches(text, TOKEN).alias("tokens"), _stretches(text, GROUPS).alias("groups"))
     rows = written(found.withColumn("row", F.monotonically_increasing_id()), "pii-spans")
     inside = F.exists("known", lambda k: (k["start"] < F.col("span.end")) & (F.col("span.start") < k["end"]))
     # Digit groups that are a whole token are among the tokens already.
     whole_token = (~F.contains("near.span.found", F.lit(" ")) & ~F.col("near.before").rlike(r"[^\x20\x09-\x0D]\z")
                    & ~F.col("near.after").rlike(r"\A[^\x20\x09-\x0D]"))
-    near = rows.select("row", "known", F.explode("tokens").alias("near")).union(
-        rows.select("row", "known", F.explode("groups").alias("near")).where(~whole_token))
-    candidates = near.select("row", "known", "near.*").select(
-        "row", "span.start", "span.end", inside.alias("checked"), _context(F.col("before"), F.col("after")).alias("context"),
+    near = rows.select("row", "origin", "known", F.explode("tokens").alias("near")).union(
+        rows.select("row", "origin", "known", F.explode("groups").alias("near")).where(~whole_token))
+    candidates = near.select("row", "origin", "known", "near.*").select(
+        "row", "origin", "span.start", "span.end", inside.alias("checked"), PLAUSIBLE(F.col("span.found")).alias("plausible"), _context(F.col("before"), F.col("after")).alias("context"),
         *[f(F.col("span.found")).cast("double").alias(name) for name, f in FEATURES.items()])
     candidates = written(candidates, "pii-candidates")
     accepted = _accepted(candidates, most_examples, precision, seed)
     if accepted is None:
         return rows.select(F.col("id").alias(id_col), "known", F.array().cast(f"array<{S.SPAN}>").alias("likely"))
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    outermost = (accepted.where("NOT checked").withColumn("reached", F.max("end").over(earlier))
+    outermost = (accepted.where("NOT checked AND plausible").withColumn("reached", F.max("end").over(earlier))
                  .where("reached IS NULL OR reached < end"))
     likely = outermost.groupBy("row").agg(F.collect_list(F.struct(
         "start", "end", F.lit("likely").alias("kind"), F.lit(4).alias("rank"), F.lit("").alias("found"))).alias("likely"))

@@ -8,6 +8,8 @@ back, byte for byte.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def header_field(header: Column, name: str) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
-                  html_col: str = "html", revisit_from: int = REVISIT_FROM) -> None:
+                  html_col: str = "html", revisit_from: int = REVISIT_FROM, date: str | None = None) -> None:
     """Write one record per page into a new archive folder.
 
     The payload is the page's HTML in UTF-8; null is an empty payload.  Of
@@ -40,8 +42,10 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     with the largest id is the response, and the others revisit it; repeated
     rows of that page are responses too.  If no such page has an id, all are
     responses.  Shorter payloads are always responses.  White space in a URL
-    is written as %20; a null URL has no header line.
+    is written as %20; a null URL has no header line.  All records carry one
+    ``date`` (like 2024-01-31T12:00:00Z, by default now).
     """
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                          F.encode(whole(F.col(html_col)), "UTF-8").alias("payload"))
             .withColumn("digest", F.unhex(F.sha2("payload", 256))).withColumn("sha1", F.sha1("payload"))
@@ -56,6 +60,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     header = header_block({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.concat(F.lit(f"<{RECORD_ID}"), F.col("id"), F.lit(">")),
+        "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.regexp_replace("url", r"[\x00-\x20]+", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("sha1")),
         "WARC-Refers-To": refers_to,

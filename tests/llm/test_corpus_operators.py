@@ -141,6 +141,20 @@ def test_source_targets_and_copies(docs, given):
     assert emitted.columns == docs.columns and emitted.count() == sum(r.copies for r in rows)
 
 
+@pytest.mark.parametrize("count,gap", [(10, 0.1), (50, 0.02)])
+def test_sources_of_few_uneven_documents_come_near_their_targets(spark, count, gap):
+    rng = random.Random(count)
+    rows = [(k * 1000 + i, "w " * rng.choice((5, 40, 300, 900)), f"s{k}") for k in range(6) for i in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken: Counter = Counter()
+    for r in (found := mixing.mix_sources(docs).collect()):
+        taken[r.target, r.doc_id // 1000] += r.size * r.copies
+    sizes = {r.doc_id // 1000: r.source_size for r in found}
+    assert all(abs(total - target) <= gap * sizes[k] for (target, k), total in taken.items())
+    emitted = Counter(r.doc_id for r in mixing.emit_mix(docs).collect())
+    assert emitted == Counter({r.doc_id: r.copies for r in found if r.copies})
+
+
 def test_quality_measures_and_ablation(docs, given):
     ledger = quality.rule_ledger(docs)
     for r in ledger.collect():
@@ -221,6 +235,17 @@ def test_words_around_numbers_of_one_format_tell_them_apart(spark):
     assert {i: s for i, s in likely.items() if s} == {1000: [(8, 24)], 1001: [(8, 27)]}
 
 
+def test_likely_personal_data_does_not_depend_on_partitions(spark):
+    rng = random.Random(8)
+    cards = card_numbers(300, 3)
+    rows = [(i, f"my card {n if i % 40 else mistyped(n)} and {rng.randint(0, 9)} of {rng.randint(0, 10 ** 9)}") for i, n in enumerate(cards)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, other = (pii.find_personal_data(d, most_examples=200) for d in (docs.coalesce(1), docs.repartition(7)))
+    found = spans_of(one, "likely", "likely")
+    assert found == spans_of(other, "likely", "likely") and any(found.values())
+    assert all(end - start >= 7 for spans in found.values() for start, end in spans)
+
+
 def test_archive_gives_every_page_back(spark, scratch):
     page = "<p>ü</p>" * 200
     rows = [(1, "http://a/ b", page), (5, "http://b", page), (3, None, "short"), (4, "http://c", "short"), (6, "http://d", None)]
@@ -229,6 +254,12 @@ def test_archive_gives_every_page_back(spark, scratch):
     found = {r.page_id: r for r in records.withColumn("record", warc.record_bytes(records)).collect()}
     assert {i: bytes(r.payload).decode() for i, r in found.items()} == {i: html or "" for i, _, html in rows}
     assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.record_type == "revisit"} == {1: ("revisit", 5)}
+    for r in found.values():  # a record is a version, named fields with a date, an empty line and its content
+        head, _, content = bytes(r.record).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert int(fields["Content-Length"]) == len(content) - 4 and fields["WARC-Type"] == r.record_type
     assert found[5].payload_digest == hashlib.sha1(page.encode()).hexdigest()
     assert bytes(found[5].record).endswith(page.encode() + b"\r\n\r\n") and b"http://a/%20b" in bytes(found[1].record)
 
