@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.operators.normalize import LENIENT, Normalizer
+from chunkwise.operators.normalize import LENIENT, REJECT_REASON, Normalizer
 from chunkwise.operators.windows import tag_job_windows
 from chunkwise.sources.relation import read_job_source
 from chunkwise.tables import TRADE_COLUMNS
@@ -124,6 +124,23 @@ def window_content_diff(src_rows: DataFrame, dst_rows: DataFrame,
                       F.col("dst").alias("dst_copies"))
 
 
+def months_not_in_target(source: DataFrame, target: DataFrame, normalizer: Normalizer = LENIENT) -> DataFrame:
+    """Per UTC month of source rows: ``source_rows``, ``missing_rows`` and ``lossy_rows``.
+
+    Missing are the copies of a normalized row that the source has beyond the
+    target; what the target has beyond the source does not matter.  Lossy rows
+    hold a price or volume that does not fit the target's type.  Both sides
+    meet in one grouping by content, so nulls and nested values compare.
+    """
+    lossy = F.coalesce(F.col(REJECT_REASON).endswith("out of range"), F.lit(False)).cast("int")
+    src = normalizer.apply_with_reason(source).select(*TRADE_COLUMNS, F.lit(1).alias("__src"), F.lit(0).alias("__dst"), lossy.alias("__lossy"))
+    dst = target.select(*TRADE_COLUMNS, F.lit(0).alias("__src"), F.lit(1).alias("__dst"), F.lit(0).alias("__lossy"))
+    contents = src.unionByName(dst).groupBy(*TRADE_COLUMNS).agg(*[F.sum(c).alias(c) for c in ("__src", "__dst", "__lossy")])
+    return (contents.where("__src > 0").groupBy(F.date_trunc("MONTH", normalizer.timestamp_col).alias("month_start"))
+            .agg(F.sum("__src").alias("source_rows"), F.sum(F.greatest(F.col("__src") - F.col("__dst"), F.lit(0))).alias("missing_rows"),
+                 F.sum("__lossy").alias("lossy_rows")).where("month_start IS NOT NULL"))
+
+
 def repeated_source_rows(spine: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Rows, distinct rows (all columns, NULLs equal) and exact repeats per window."""
     per_content = rows.groupBy(*JOB_WINDOW, *columns).agg(F.count(F.lit(1)).alias("copies"))

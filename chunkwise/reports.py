@@ -420,6 +420,20 @@ def empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("job_id", "dataset", "range_start", "range_end"))
 
 
+def source_retirement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the source can be dropped because the target holds every row and no window is open."""
+    tables = Tables(spark, data_dir)
+    name = F.concat_ws(".", *[F.col("target")[k] for k in ("catalog", "database", "table")])
+    jobs = job_plans(tables.load_jobs).where(name == MAIN_TARGET)
+    states = P.planned_states(jobs, tables.load_ledger, tables.load_control)
+    still_open = (states.where(~F.coalesce(F.col("status") == L.DONE, F.lit(False)))
+                  .groupBy(month_start("range_start").alias("month_start")).agg(F.count(F.lit(1)).alias("open_windows")))
+    months = R.months_not_in_target(tables.ticks, tables.target_trades).join(still_open, "month_start", "left")
+    open_windows = F.coalesce("open_windows", F.lit(0))
+    return months.select("month_start", "source_rows", "missing_rows", "lossy_rows", open_windows.alias("open_windows"),
+                         (F.col("missing_rows") + F.col("lossy_rows") + open_windows == 0).alias("retirable"))
+
+
 # Ledger and control table ---------------------------------------------------
 
 
