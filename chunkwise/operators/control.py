@@ -48,7 +48,7 @@ class ControlStore:
         nxt = (versions[-1] + 1) if versions else 1
         out = f"{self.path}/v={nxt:08d}"
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CONTROL_SCHEMA.fields]
-        table.select(*cols).coalesce(1).write.mode("errorifexists").parquet(out)
+        table.select(*cols).write.mode("errorifexists").parquet(out)
         return self.spark.read.schema(CONTROL_SCHEMA).parquet(out)
 
 

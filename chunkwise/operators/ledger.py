@@ -222,10 +222,13 @@ class LedgerStore:
             events = events.withColumn("event_at", F.current_timestamp())
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in events.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
+        rows = events.select(*cols)
+        if max_seq is not None:
+            rows = rows.coalesce(1)  # the few events of a run, numbered by it: one small file
         # Appends to one folder share the committer's temporary directory, so
-        # writers of this store take turns; each append is a single small file.
+        # writers of this store take turns.
         with self._lock:
-            events.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
+            rows.write.mode("append").parquet(self.path)
             if max_seq is None or self._max_seq is None:
                 self._max_seq = None
             else:

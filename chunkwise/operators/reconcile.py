@@ -47,8 +47,9 @@ def job_window_rows(spark: SparkSession, job: dict,
 
 
 def count_by_window(rows: DataFrame, name: str) -> DataFrame:
-    """Row count per job window."""
-    return rows.groupBy(*JOB_WINDOW).agg(F.count(F.lit(1)).alias(name))
+    """Row count per job window; rows with ``copies`` stand for so many."""
+    copies = F.sum("copies") if "copies" in rows.columns else F.count(F.lit(1))
+    return rows.groupBy(*JOB_WINDOW).agg(copies.alias(name))
 
 
 def with_zero_counts(spine: DataFrame, counts: DataFrame, *names: str) -> DataFrame:

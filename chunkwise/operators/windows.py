@@ -12,6 +12,8 @@ pairs by a join on the month, which Spark broadcasts when it is small.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,23 @@ def tag_many_jobs(rows: DataFrame, jobs: DataFrame, ts: Column, with_symbol: boo
     }).drop("__job_id", "__dataset", "__lo", "__hi", "__n", "__symbol", "__ts", "__month"))
 
 
+def split_days(jobs: DataFrame) -> list[date]:
+    """Days within which a job's plan ends, so that a window holds only part of them."""
+    ends = jobs.where(F.date_trunc("DAY", "plan_end") != F.col("plan_end"))
+    return [r[0] for r in ends.select(F.to_date("plan_end")).distinct().collect()]
+
+
+def rows_per_day(rows: DataFrame, ts: Column, split: list[date]) -> DataFrame:
+    """Rows counted by ``day`` and ``symbol``, as ``copies``, to be matched to the windows of many jobs.
+
+    Windows hold whole days, so a day's rows of one symbol always belong
+    together.  Only on ``split`` days are rows counted by their exact time.
+    """
+    exact = F.to_date(ts).isin(split) if split else F.lit(False)
+    return (rows.groupBy(F.when(exact, ts).otherwise(F.date_trunc("DAY", ts)).alias("day"), "symbol")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
 def text_window(text: Column, bounds: list[str]) -> Column:
     """Position of the half-open range ``[bounds[i], bounds[i + 1])`` that holds a text, by code point.
 

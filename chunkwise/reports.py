@@ -24,7 +24,7 @@ from chunkwise.operators import profile as Prof
 from chunkwise.operators import progress as P
 from chunkwise.operators import reconcile as R
 from chunkwise.operators.compaction import compact, snapshot_states
-from chunkwise.operators.windows import in_range, merged_ranges, tag_job_windows, tag_many_jobs, text_window
+from chunkwise.operators.windows import in_range, merged_ranges, rows_per_day, split_days, tag_job_windows, tag_many_jobs, text_window
 from chunkwise.plans.admission import admission
 from chunkwise.plans.config import job_config, job_config_validation as _validation, job_plans
 from chunkwise.plans.read_ranges import balanced_ranges
@@ -387,17 +387,23 @@ def symbol_window_counts(spark: SparkSession, data_dir: str, job_id: str = "tick
 
 
 def _all_jobs_rows(tables: Tables, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Source rows and target rows of every valid job, tagged with job and window."""
-    keep = ["job_id", "dataset", "range_start", "symbol"]
+    """Source rows and target rows of every valid job, counted by window (``copies``).
+
+    Rows are counted by day and symbol before they are matched to jobs.
+    """
+    keep = ["job_id", "dataset", "range_start", "copies"]
+    day, split = F.col("day"), split_days(jobs)
     jdbc_jobs = jobs.where((F.col("source_type") == JDBC) & (F.col("relation") == "ticks"))
     file_jobs = jobs.where((F.col("source_type") == FILES) & (F.col("relation") == "tick_exports"))
-    src_ticks = tag_many_jobs(tables.ticks, jdbc_jobs, F.col("trade_timestamp")).select(*keep)
+    ts = F.col("trade_timestamp")
+    src_ticks = tag_many_jobs(rows_per_day(tables.ticks, ts, split), jdbc_jobs, day).select(*keep)
     exports = as_text(tables.tick_exports)
-    src_files = tag_many_jobs(exports, file_jobs, parse_timestamp_text("trade_timestamp")).select(*keep)
+    parsed = exports.select("symbol", parse_timestamp_text("trade_timestamp").alias("parsed"))
+    src_files = tag_many_jobs(rows_per_day(parsed, F.col("parsed"), split), file_jobs, day).select(*keep)
     target_name = F.concat_ws(".", F.col("target")["catalog"], F.col("target")["database"],
                               F.col("target")["table"])
     main = jobs.where(target_name == MAIN_TARGET)
-    dst = tag_many_jobs(tables.target_trades, main, F.col("trade_timestamp"), with_symbol=False)
+    dst = tag_many_jobs(rows_per_day(tables.target_trades, ts, split), main, day, with_symbol=False)
     return src_ticks.unionByName(src_files), dst.select(*keep)
 
 
