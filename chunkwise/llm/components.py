@@ -19,6 +19,12 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return linked.select(F.col("col.v").alias("u"), F.col("col.m").alias("v")).where("u > v").distinct()
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node has two parents or some parent has a parent."""
+    twice = edges.groupBy("u").count().where("count > 1").select("u")
+    return not twice.union(edges.select("v").distinct().join(edges.select(F.col("u").alias("v")), "v", "left_semi")).isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node with an edge.
 
@@ -29,14 +35,8 @@ def components(edges: DataFrame) -> DataFrame:
     """
     u, v = edges.columns
     now = written(edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).where("u > v").distinct(), "edges")
-    while True:
+    while _unsettled(now):
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        spread = _to_smallest(both)
-        now = written(_to_smallest(spread), "edges")
-        # Done when no node has two parents and no parent has a parent.
-        unsettled = now.groupBy("u").count().where("count > 1").select("u").union(
-            now.select("v").distinct().join(now.select(F.col("u").alias("v")), "v", "left_semi"))
-        if unsettled.isEmpty():
-            break
+        now = written(_to_smallest(_to_smallest(both)), "edges")
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
