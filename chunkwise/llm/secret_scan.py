@@ -1,19 +1,26 @@
 """Secrets in texts: known forms, and tokens that look random.
 
 Known forms are found by pattern.  Any other long token of letters and digits
-is tested for randomness in the encoding it seems to be written in (hex,
-base32 or base64): are its characters spread evenly over the alphabet, does it
-switch between the halves of the alphabet as often as chance would, and does
-each character leave the next one open?  A token that fails is ordinary text.
-
-Tests on many tokens dismiss some random ones by accident.  The share of such
-accidents among all dismissals is held below a level by the
+is put to two questions.
+
+- Could it be ordinary?  The pairs of neighbouring characters in all texts tell
+  how likely a token is as ordinary writing.  Divided by how likely it is as
+  random characters, that is a p-value: ordinary writing seldom gets a small one.
+- Is it random?  In the encoding it seems to be written in (hex, lower-case
+  letters and digits, base32 or base64), are its characters spread evenly over
+  the alphabet, does it switch between the halves of the alphabet as often as
+  chance would, and does each character leave the next one open?
+
+Testing many tokens makes some ordinary ones look unlikely by accident.  The
+share of such accidents among all tokens reported is held below a level by the
 Benjamini-Hochberg procedure, run for each encoding and length class on its
-own, as short tokens give coarser evidence than long ones.
+own, as short tokens give weaker evidence than long ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +37,16 @@ ORDER = ("start", "rank")
 #: Encodings: pattern of a whole token, and alphabet.
 ENCODINGS = {
     "hex": (r"^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),
+    "base36": (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     "base32": (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     "base64": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 BINS_PER_DECADE = 20
 LEVEL = 0.05
+#: Random tokens fail the three tests of randomness this often.
+IRREGULAR = 0.001
+#: Characters as the pair counts see them: letters without case, any digit as 0, anything else as -.
+FOLDED = "abcdefghijklmnopqrstuvwxyz0-"
 
 
 def _two_sided(z: Column) -> Column:
@@ -62,26 +74,61 @@ def _p_value(token: Column, alphabet: str) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(one_sided, _two_sided(runs), _two_sided(serial)))
 
 
-def _tested(span: Column) -> Column:
-    """A token's span with its encoding, length class and p-value."""
+def pair_scores(texts: DataFrame) -> list[float]:
+    """For each pair of folded characters, how much likelier it is in the given texts than at random, as a logarithm.
+
+    ``texts`` has one column, ``text``.  Distinct words are counted first, so a
+    frequent word is one row; the result has one number per pair of characters.
+    """
+    words = (texts.select(F.explode(F.split(F.lower("text"), "[^a-z0-9]+")).alias("word")).groupBy("word")
+             .agg(F.count(F.lit(1)).alias("n")).where("word != ''"))
+    shown = F.concat(F.lit("-"), F.regexp_replace("word", "[0-9]", "0"), F.lit("-"))
+    pairs = (words.select("n", shown.alias("shown"))
+             .select("n", F.explode(F.expr("transform(sequence(1, length(shown) - 1), i -> substring(shown, i, 2))")).alias("pair"))
+             .groupBy("pair").agg(F.sum("n").alias("n")))
+    counts = {r.pair: r.n for r in pairs.collect()}  # at most one row per pair of the folded alphabet
+    by_chance = {c: 10 / 64 if c == "0" else 2 / 64 for c in FOLDED}
+    scores = []
+    for a in FOLDED:
+        total = sum(counts.get(a + c, 0) for c in FOLDED)
+        # Pairs never seen count as one occurrence, spread as by chance.
+        scores += [math.log((counts.get(a + c, 0) + by_chance[c]) / (total + 1) / by_chance[c]) for c in FOLDED]
+    return scores
+
+
+def _ordinary(token: Column, scores: list[float]) -> Column:
+    """A bound on the chance that ordinary writing looks as random as this token.
+
+    Among ordinary tokens, those that are c times less likely as such than as
+    random characters have a share of at most 1 / c.
+    """
+    folded = F.concat(F.lit("-"), F.translate(F.lower(token), "123456789+/_", "000000000---"))
+    places = F.transform(F.split(folded, ""), lambda c: F.instr(F.lit(FOLDED), c) - 1)
+    pairs = F.zip_with(F.slice(places, 1, F.length(folded) - 1), F.slice(places, 2, F.length(folded) - 1),
+                       lambda a, b: F.get(F.lit(scores), a * len(FOLDED) + b))
+    return F.least(F.lit(1.0), F.exp(F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)))
+
+
+def _tested(span: Column, scores: list[float]) -> Column:
+    """A token's span with its encoding, length class and p-value as ordinary writing, 1 where it is not random."""
     token = span["found"]
     name, p = F.lit("base64"), _p_value(F.translate(token, "-_", "+/"), ENCODINGS["base64"][1])
-    for encoding in ("base32", "hex"):
+    for encoding in ("base36", "base32", "hex"):
         pattern, alphabet = ENCODINGS[encoding]
         folded = F.lower(token) if encoding == "hex" else token
         name = F.when(token.rlike(pattern), encoding).otherwise(name)
         p = F.when(token.rlike(pattern), _p_value(folded, alphabet)).otherwise(p)
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit("random").alias("kind"),
                     F.lit(3).alias("rank"), F.lit("").alias("found"), name.alias("encoding"),
-                    F.floor(F.log2(F.length(token))).alias("length_class"), F.greatest(p, F.lit(1e-30)).alias("p"))
+                    F.floor(F.log2(F.length(token))).alias("length_class"), F.when(p >= IRREGULAR, F.greatest(_ordinary(token, scores), F.lit(1e-30))).otherwise(1.0).alias("p"))
 
 
-def dismissal_levels(tests: DataFrame, level: float = LEVEL) -> DataFrame:
-    """Per ``encoding`` and ``length_class``, the p-value up to which tokens count as ordinary text.
+def report_levels(tests: DataFrame, level: float = LEVEL) -> DataFrame:
+    """Per ``encoding`` and ``length_class``, the p-value up to which tokens are reported.
 
     P-values are counted in bins, twenty to a factor of ten, so the procedure
     runs over a few hundred rows whatever the number of tokens; a bin counts
-    by its largest p-value, which errs towards keeping a token.
+    by its largest p-value, which errs towards leaving a token out.
     """
     group = ["encoding", "length_class"]
     bins = (tests.withColumn("bin", F.floor(-F.log10("p") * BINS_PER_DECADE)).groupBy(*group, "bin")
@@ -98,9 +145,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Known kinds are ``assign`` (a value of 8 or more characters given to a
     name like password), ``access`` (access key ids) and ``hex`` (32 or more
     hex digits).  Random tokens are reported beside them unless they lie in a
-    known span; they need 20 characters, a letter and a digit.  A null text
-    has no spans.
+    known span; they need 20 characters, a letter and a digit, and at most
+    ``level`` of those reported are ordinary writing.  A null text has no spans.
     """
+    scores = pair_scores(docs.select(whole(F.col(text_col)).alias("text")))
     text = F.col("text")
     mixed = lambda token: token.rlike("[0-9]") & token.rlike("[A-Za-z]")
     found = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).select(
@@ -109,12 +157,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        S.find(text, HEX, "hex", 2, lambda m: F.lit(True))).alias("known"),
         S.find(text, TOKEN, "random", 3, mixed).alias("tokens"))
     outside = F.filter("tokens", lambda t: ~F.exists("known", lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
-    tested = written(found.withColumn("tokens", outside).withColumn("tokens", F.transform("tokens", _tested)), "secret-tests")
-    levels = dismissal_levels(tested.select(F.explode("tokens").alias("t")).select("t.encoding", "t.length_class", "t.p"), level)
+    tested = written(found.withColumn("tokens", outside).withColumn("tokens", F.transform("tokens", lambda t: _tested(t, scores))), "secret-tests")
+    levels = report_levels(tested.select(F.explode("tokens").alias("t")).select("t.encoding", "t.length_class", "t.p"), level)
     # One number for each encoding and power of two of the length.
     limits = {f"{r.encoding}{r.length_class}": r.upto for r in levels.collect()}
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else None
     upto = lambda t: F.coalesce(limit[F.concat(t["encoding"], t["length_class"])], F.lit(0.0)) if limits else F.lit(0.0)
-    random = F.filter("tokens", lambda t: t["p"] > upto(t))
+    random = F.filter("tokens", lambda t: t["p"] <= upto(t))
     return tested.select(F.col("id").alias(id_col), "known", F.transform(random, lambda t: t.dropFields(
         "encoding", "length_class", "p")).alias("random"))

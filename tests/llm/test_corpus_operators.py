@@ -98,6 +98,40 @@ def test_groups_cut_into_blocks_keep_their_links(docs, monkeypatch):
     assert sorted(near_dedup.find_near_copies(docs, shingle=4).collect()) == sorted(whole)
 
 
+def test_large_groups_keep_links_that_cross_blocks(spark, monkeypatch):
+    """Two chains of near copies whose first texts are far apart, and pages of one template that are not linked."""
+    rng = random.Random(4)
+    vocabulary = [f"v{i}" for i in range(5000)]
+    text, rows = rng.choices(vocabulary, k=120), []
+    for i in range(60):  # each differs from the one before by a few words at one place
+        text = text[:2 * i] + rng.choices(vocabulary, k=4) + text[2 * i + 4:]
+        rows.append((i, " ".join(text)))
+    template = rng.choices(vocabulary, k=100)
+    rows += [(i, " ".join(template + rng.choices(vocabulary, k=50))) for i in range(100, 200)]
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
+    found = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), shingle=4).collect()
+    sets = {i: shingles(t, 4) for i, t in rows}
+    group = {i: i for i in sets}
+    for i in sets:
+        for j in sets:
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    assert {r.doc_id: r.component_id for r in found} == group
+    assert group[59] == 0 and group[199] == 199
+
+
+def test_pages_of_one_template_part_before_texts_are_compared(spark):
+    rng = random.Random(9)
+    vocabulary = [f"v{i}" for i in range(50000)]
+    template = rng.choices(vocabulary, k=200)
+    pages = [" ".join(template + rng.choices(vocabulary, k=100)) for _ in range(600)]
+    pages.append(pages[0] + " end")
+    sketch = near_dedup.sketches(spark.createDataFrame(list(enumerate(pages)), "id long, text string"), 5)
+    alike = near_dedup.candidates(sketch.withColumnRenamed("id", "node"), 80)
+    assert {r.node for r in alike.collect()} == {0, 600}
+
+
 def test_repeated_passages(docs, given):
     words = {i: t.encode().split() for i, t in given.items()}
     first: dict[tuple, int] = {}
@@ -185,12 +219,15 @@ def test_secrets(spark):
 def test_random_tokens_stand_out_from_names(spark):
     rng = random.Random(1)
     alphabet = secret_scan.ENCODINGS["base64"][1]
-    parts = ["build", "server", "north", "cache", "release", "index", "worker", "2024", "v2"]
-    rows = [(i, f"see {''.join(rng.choices(alphabet, k=48))} there") for i in range(200)]
-    rows += [(i, f"see {'-'.join(rng.choices(parts, k=6))}-7 there") for i in range(200, 400)]
-    found = spans_of(secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")), "random", "random")
-    assert sum(found[i] == [(4, 52)] for i in range(200)) >= 180
-    assert sum(bool(found[i]) for i in range(200, 400)) <= 10
+    words = ["north", "river", "station", "cache", "server", "release", "index", "worker", "build", "garden", "paper"]
+    prose = [(i, " ".join(rng.choices(words + ["the", "of", "and", "under", "17", "2024"], k=80))) for i in range(1000, 1200)]
+    tokens = {i: "".join(rng.choices(alphabet, k=40)) for i in range(200)}
+    tokens |= {i: "-".join(rng.sample(words, 3)) + f"-{rng.randint(1, 9999)}" for i in range(200, 500)}
+    tokens |= {i: "".join(w.title() for w in rng.sample(words, 4)) + str(rng.randint(10, 99)) for i in range(500, 800)}
+    rows = [(i, f"see {token} there") for i, token in tokens.items()]
+    found = spans_of(secret_scan.find_secrets(spark.createDataFrame(prose + rows, "doc_id long, text string")), "random", "random")
+    assert sum(found[i] == [(4, 44)] for i in range(200)) >= 190
+    assert sum(bool(found[i]) for i in range(200, 500)) < 15 and sum(bool(found[i]) for i in range(500, 800)) < 15
 
 
 def test_personal_data(spark):
