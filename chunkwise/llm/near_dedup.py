@@ -41,6 +41,8 @@ ROWS = 6
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 24 << 20
 BLOCK_SIGNATURES = 4000
+#: Text sketched at once, little enough for its shingles to stay in a core's cache.
+SKETCH_BYTES = 512 << 10
 #: Standard errors by which an estimate may fall short before a pair is ruled out.
 SLACK = 5.0
 
@@ -109,7 +111,7 @@ def may_reach(level: float, one: np.ndarray, many: np.ndarray) -> np.ndarray:
 def _sketch(n: int):
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for a, b in batches(part.column("text")):
+            for a, b in batches(part.column("text"), SKETCH_BYTES):
                 sets = shingle_sets(part.column("text").slice(a, b - a), n)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys: list = [None] * len(sets)
