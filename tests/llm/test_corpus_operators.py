@@ -11,11 +11,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chunkwise.llm import (exact_dedup, mixing, near_dedup, pii, quality, secret_scan, sentencepiece_codec,
                            substring_dedup, toxicity, warc)
+from chunkwise.llm.wordhash import runs_of, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = ("doc_id long, text string, source string, size int, target int, digest string, tokens string, "
@@ -146,6 +148,28 @@ def test_repeated_passages(docs, given):
     rows = substring_dedup.find_repeated_passages(docs).collect()
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in rows} == want
     assert all(sum(f.words for f in r.factors) == r.n_removed for r in rows) and any(r.n_removed for r in rows)
+    for r in rows:
+        for f in r.factors:
+            assert f.source < r.doc_id
+            assert words[r.doc_id][f.first:f.first + f.words] == words[f.source][f.source_first:f.source_first + f.words]
+
+
+def test_factors_run_as_long_as_their_source_and_meet_without_gaps(spark):
+    first, second = [f"a{i}" for i in range(100)], [f"b{i}" for i in range(50)]
+    joined = first[10:90] + second[:20]
+    rows = [(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(["x", *joined, "y"])),
+            (4, " ".join(joined[70:90])), (5, " ".join(first[:12]))]
+    found = substring_dedup.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    parsed = {r.doc_id: [tuple(f) for f in r.factors] for r in found.collect()}
+    assert parsed == {1: [], 2: [], 3: [(1, 80, 1, 10), (81, 20, 2, 0)], 4: [(0, 20, 3, 71)], 5: []}
+
+
+def test_words_with_the_hash_of_others_stay():
+    held = [f"w{i}" for i in range(40)]
+    blocks = pa.array([{"source": 1, "first": 0, "words": " ".join(held)}])
+    runs = runs_of(word_hashes(pa.array([" ".join(held)]))[0], 13)
+    other = [w.encode() for w in held[:20] + ["else"] + held[21:]]  # with the hashes of the block's own words
+    assert [(f["first"], f["words"]) for f in substring_dedup.factors(other, runs, blocks, 13)] == [(0, 20), (21, 19)]
 
 
 def test_source_targets_and_copies(docs, given):
