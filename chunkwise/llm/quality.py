@@ -17,6 +17,20 @@ from chunkwise.llm.text import whole, words
 
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
+AT_WORD = r"(?<![^\x20\x09-\x0D])"
+#: Words that running English text can hardly do without.
+STOP_WORDS = ("the", "be", "to", "of", "and", "that", "have", "with")
+
+#: Measures that count matches in the text: name and pattern.
+PATTERNS = {
+    "n_symbols": SYMBOLS,
+    "n_exclamations": r"!(?=[\x20\x09-\x0D]|$)",
+    "n_capital_words": r"(?<![\p{L}])\p{Lu}{2,}+(?![\p{L}])",
+    "n_letter_words": AT_WORD + r"[^\x20\x09-\x0D\p{L}]*+\p{L}",
+    "n_stop_words": rf"(?i){AT_WORD}(?:{'|'.join(STOP_WORDS)})(?![\p{{L}}\p{{N}}])",
+    "n_bullet_lines": r"(?<![^\n])[\x20\t]*+[-*\u2022\u2023\u25AA\u25CF](?=[\x20\t])",
+    "n_ellipsis_lines": r"(?:\.\.\.|\u2026)[\x20\t\r]*+(?=\n|\z)",
+}
 
 #: Rules in the order of their bits: name and the SQL condition under which a document fails.
 RULES = {
@@ -27,6 +41,12 @@ RULES = {
     "capital_words": "2 * n_capital_words > n_words",
     "exclamations": "4 * n_exclamations > n_words",
     "word_length": "word_chars > 30 * n_words",
+    "short_words": "word_chars < 3 * n_words",
+    "few_letter_words": "10 * n_letter_words < 7 * n_words",
+    "few_stop_words": "n_stop_words < 2",
+    "bullet_lines": "10 * n_bullet_lines > 9 * n_lines",
+    "ellipsis_lines": "10 * n_ellipsis_lines > 3 * n_lines",
+    "repeated_line_chars": "5 * dup_line_chars > line_chars",
 }
 BIT = {rule: 1 << i for i, rule in enumerate(RULES)}
 
@@ -36,10 +56,12 @@ def mask(*rules: str) -> int:
     return sum(BIT[r] for r in set(rules))
 
 
-#: Policies by version.
+#: Policies by name.  Stop words tell only English text apart, so no policy for all languages asks for them.
 POLICIES = {
     "base": mask("few_words", "repeated_windows"),
     "v1": mask("few_words", "repeated_windows", "symbols", "capital_words", "exclamations"),
+    "v2": mask(*(RULES.keys() - {"few_stop_words"})),
+    "english": mask(*RULES),
 }
 
 
@@ -56,6 +78,11 @@ def repeated_words(tokens: str, window: int = WINDOW) -> Column:
     return F.expr(f"CASE WHEN size({tokens}) >= {window} THEN {hashes} END")
 
 
+def characters(texts: str) -> Column:
+    """Code points in all texts of an array."""
+    return F.length(F.array_join(texts, "")).cast("long")
+
+
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and the measures that the rules read.
 
@@ -65,15 +92,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     lines = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).select(
         "_id", words(F.col("_text")).alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("!(?=[\\x20\\x09-\\x0D]|$)")).cast("long").alias("n_exclamations"),
-        F.regexp_count(text, F.lit(r"(?<![\p{L}])\p{Lu}{2,}+(?![\p{L}])")).cast("long").alias("n_capital_words"))
+        *[F.regexp_count(text, F.lit(pattern)).cast("long").alias(name) for name, pattern in PATTERNS.items()])
     hashed = lines.select(
         "_id", F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"), "n_symbols", "n_exclamations",
-        "n_capital_words", F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words("_words").alias("_windows"))
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"), *PATTERNS,
+        F.size("_lines").cast("long").alias("n_lines"), F.array_distinct("_lines").alias("_distinct"), "_lines",
+        repeated_words("_words").alias("_windows")).select(
+        "*", (F.col("n_lines") - F.size("_distinct")).alias("n_dup_lines"), characters("_lines").alias("line_chars"),
+        (characters("_lines") - characters("_distinct")).alias("dup_line_chars")).drop("_lines", "_distinct")
     # Sorted (hash, position) pairs, only where some window repeats.
     paired = hashed.withColumn("_pairs", F.expr(
         "CASE WHEN size(array_distinct(_windows)) < size(_windows) "

@@ -27,11 +27,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its measures, failed rules and verdict under the current policy."""
-    judged = quality.judge(quality.rule_ledger(documents(spark, data_dir)), quality.POLICIES["v1"])
+    judged = quality.judge(quality.rule_ledger(documents(spark, data_dir)), quality.POLICIES["v2"])
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("failed").bitwiseAND(quality.POLICIES["base"]) != 0).alias("base_failed"), "kept", "failed",
-        "n_lines", "n_capital_words", "n_exclamations")
+        "n_lines", "n_capital_words", "n_exclamations", "n_letter_words", "n_stop_words", "n_bullet_lines",
+        "n_ellipsis_lines", "line_chars", "dup_line_chars")
+
+
+def quality_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every policy and rule, the documents that fail the rule, and those that only it rejects."""
+    return quality.ablation(quality.rule_ledger(documents(spark, data_dir)))
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,11 +221,41 @@ def test_quality_measures_and_ablation(docs, given):
         counts = Counter(windows)
         repeated = {i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(5)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in given[r.doc_id].split("\n") if WORD.search(line)]
+        assert (r.n_dup_lines, r.n_symbols) == (len(lines) - len(set(lines)), len(re.findall("[#*$%&|<>]", given[r.doc_id])))
         assert bool(r.failed & quality.BIT["few_words"]) == (len(words) < 10)
     effect = {(r.policy, r.rule): r.failing for r in quality.ablation(ledger).collect()}
     assert effect["base", "few_words"] == sum(len(WORD.findall(t)) < 10 for t in given.values())
 
 
+#: Made-up texts, each with the rules it fails among those for texts of at least ten words.
+FAULTY = {
+    "The cat and the dog sat near that old tree with their many friends.": set(),
+    "Le chat noir dort toujours devant la vieille maison pendant que nous mangeons.": {"few_stop_words"},
+    "to be a b c d e f g to be i j k": {"short_words"},
+    "the 10 20 30 40 and 50000 60000 70000 80000 90000 100000": {"few_letter_words"},
+    "- the first line of the list\n  * another line of that\n\u2022 third one with words": {"bullet_lines"},
+    "the start of that story...\nand then it goes on\u2026 \nto the very end of it": {"ellipsis_lines"},
+    "the same long line of words\nand one more\nthe same long line of words": {"repeated_windows", "repeated_line_chars"},
+    "the# words$ of% that& text| carry< more> signs* than others should have": {"symbols"},
+    "THE CAT AND THE DOG sat NEAR THAT old TREE WITH friends": {"capital_words"},
+    "the cat! and! the! dog! sat! near that old tree with friends": {"exclamations"},
+    "of the " + "x" * 400 + " and that one with some more words here": {"word_length"},
+    "the cat and the dog sat near that old tree\nok\nok\nok\nok": {"repeated_lines"},
+}
+
+
+def test_every_quality_rule_and_what_it_alone_rejects(spark):
+    docs = spark.createDataFrame(list(enumerate(FAULTY)), "doc_id int, text string")
+    ledger = quality.rule_ledger(docs)
+    failed = {r.doc_id: {rule for rule, bit in quality.BIT.items() if r.failed & bit} for r in ledger.collect()}
+    assert failed == dict(enumerate(FAULTY.values()))
+    effect = {r.rule: (r.failing, r.rejected_only_by_rule) for r in quality.ablation(ledger).where("policy = 'english'").collect()}
+    for rule in quality.RULES:
+        assert effect[rule] == (sum(rule in f for f in FAULTY.values()), sum({rule} == f for f in FAULTY.values()))
+    assert quality.judge(ledger, quality.POLICIES["v2"]).where("kept").count() == 2
+
+
 def spans_of(df, column, kind):
     return {r.doc_id: [(s.start, s.end) for s in r[column] if s.kind == kind] for r in df.collect()}
 
