@@ -241,7 +241,7 @@ FAULTY = {
     "THE CAT AND THE DOG sat NEAR THAT old TREE WITH friends": {"capital_words"},
     "the cat! and! the! dog! sat! near that old tree with friends": {"exclamations"},
     "of the " + "x" * 400 + " and that one with some more words here": {"word_length"},
-    "the cat and the dog sat near that old tree\nok\nok\nok\nok": {"repeated_lines"},
+    "the curious cat and the friendly dog rested near that ancient tree\nok\nok\nok\nok": {"repeated_lines"},
 }
 
 
