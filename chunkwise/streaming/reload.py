@@ -6,10 +6,11 @@ the batch that fall in a DONE window of the job and arrived after the
 window's last read (``read_at``, the claim before its last DONE event)
 trigger a reload of those windows: their rows received so far are
 normalized strictly, replace the windows' target days, and new RUNNING and
-DONE (or FAILED) events are appended.  The reload's claim is dated just before
-the batch's latest ``ingested_at``, so every row of a later batch, one with
-the same arrival time included, triggers the next reload.  All the windows a
-batch touches are reloaded together, as one backfill batch.
+DONE (or FAILED) events are appended.  The reload's claim is dated at the
+batch's latest ``ingested_at``, up to which it has read.  Whatever a later batch
+brings for a window that was reloaded before is late too, even with that same
+arrival time.  All the windows a batch touches are reloaded together, as one
+backfill batch.
 
 The windows to reload are written down before they are claimed.  A window
 whose reload was cut off (RUNNING) or ended FAILED is therefore reloaded with
@@ -36,13 +37,18 @@ from chunkwise.tables import DONE, WINDOW_KEY
 ASKED_SCHEMA = T.StructType([T.StructField("s", T.LongType())])
 
 
-def late_windows(batch: DataFrame, job: dict, ledger: DataFrame) -> list[int]:
-    """Starts (epoch µs) of DONE windows receiving rows after their last read."""
+def late_windows(batch: DataFrame, job: dict, ledger: DataFrame, reloaded: DataFrame) -> list[int]:
+    """Starts (epoch µs) of DONE windows receiving rows after their last read.
+
+    ``reloaded`` holds the starts (``s``) of windows that earlier batches reloaded.
+    """
     mine = (F.col("job_id") == job["job_id"]) & (F.col("dataset") == job["dataset"])
     done = done_read_times(ledger.where(mine))
     rows = tag_job_windows(batch, job).select(*WINDOW_KEY, "ingested_at")
-    late = rows.join(done, WINDOW_KEY).where(F.col("ingested_at") > F.col("read_at"))
-    return [r["s"] for r in late.select(F.unix_micros("range_start").alias("s")).distinct().collect()]
+    touched = rows.join(done, WINDOW_KEY).groupBy(F.unix_micros("range_start").alias("s")).agg(
+        F.bool_or(F.col("ingested_at") > F.col("read_at")).alias("late"))
+    again = reloaded.select("s").distinct().withColumn("again", F.lit(True))
+    return [r["s"] for r in touched.join(again, "s", "left").where("late OR again").collect()]
 
 
 def unfinished_reloads(asked: DataFrame, job: dict, ledger: DataFrame) -> list[int]:
@@ -67,7 +73,7 @@ def start_late_reload(spark: SparkSession, ticks: DataFrame, load_jobs: DataFram
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         received.write_batch(batch, "received", batch_id)
         asked = read_batches(spark, asked_root, ASKED_SCHEMA)
-        starts = {*late_windows(batch, job, ledger.read()), *unfinished_reloads(asked, job, ledger.read())}
+        starts = {*late_windows(batch, job, ledger.read(), asked), *unfinished_reloads(asked, job, ledger.read())}
         if not starts:
             return
         write_batch(spark.createDataFrame([(s,) for s in starts], ASKED_SCHEMA), asked_root, batch_id)
@@ -75,7 +81,7 @@ def start_late_reload(spark: SparkSession, ticks: DataFrame, load_jobs: DataFram
         options = BackfillOptions(windows=frozenset(starts), reload_done=True, stop=NEVER_STOP)
         rows = received.read([(s, s + job["chunk_days"] * DAY_MICROS) for s in starts])
         Backfill(spark, load_jobs, job_id, dataset, {job["relation"]: rows}, target,
-                 LedgerProgress(ledger, clock_us=None if clock is None else clock - 1), options).run()
+                 LedgerProgress(ledger, clock_us=clock), options).run()
 
     writer = ticks.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:

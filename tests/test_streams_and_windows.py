@@ -11,7 +11,7 @@ from chunkwise import reports
 from chunkwise.functions.timetext import parse_timestamp_text
 from chunkwise.operators.backfill import LedgerProgress
 from chunkwise.operators.ledger import LedgerStore, window_states
-from chunkwise.operators.progress import window_plan_overlaps
+from chunkwise.operators.progress import done_read_times, window_plan_overlaps
 from chunkwise.operators.sinks import DayPartitionedTable
 from chunkwise.plans.config import job_plans
 from chunkwise.streaming.ingest import start_tick_ingest
@@ -56,9 +56,9 @@ def test_streams_and_backfills_share_a_table(spark, sf001, scratch):
     assert ids(table) == [2, 3, 6]
 
 
-def test_a_reload_cut_off_after_its_claim_is_repeated(spark, sf001, scratch, monkeypatch):
-    tables = Tables(spark, sf001)
-    ledger = LedgerStore(spark, f"{scratch}/ledger")
+def finished_week(spark, path):
+    """A ledger in which one week of the job was loaded on 9 January."""
+    ledger = LedgerStore(spark, path)
     ledger.append(spark.createDataFrame(
         [(1, "RUNNING", "2023-01-09T00:00:00Z"), (2, "DONE", "2023-01-09T00:05:00Z")],
         "seq long, status string, at string").select(
@@ -66,6 +66,28 @@ def test_a_reload_cut_off_after_its_claim_is_repeated(spark, sf001, scratch, mon
         F.lit("2023-01-01T00:00:00Z").cast("timestamp").alias("range_start"),
         F.lit("2023-01-08T00:00:00Z").cast("timestamp").alias("range_end"),
         F.col("at").cast("timestamp").alias("event_at")))
+    return ledger
+
+
+def test_reloaded_rows_are_not_late_and_later_ones_of_the_same_time_are(spark, sf001, scratch):
+    tables = Tables(spark, sf001)
+    ledger = finished_week(spark, f"{scratch}/ledger")
+    target = DayPartitionedTable(spark, f"{scratch}/target", TRADE_SCHEMA)
+    symbol = tables.load_jobs.where("job_id = 'ticks-2023' AND dataset = 'ticks'").first()["source"]["symbol"]
+    arrived = "2023-01-10T00:00:00Z"
+    for tick in (1, 2):  # the second arrives at the same time, in a later batch
+        row = trades(spark, tables.ticks, [(tick, "2023-01-03T00:00:00Z", arrived)])
+        row.withColumn("symbol", F.lit(symbol or "AAA")).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(tables.ticks.schema).parquet(f"{scratch}/landing")
+        start_late_reload(spark, stream, tables.load_jobs, "ticks-2023", "ticks", target, ledger,
+                          f"{scratch}/received", f"{scratch}/progress").awaitTermination()
+        assert ids(target) == list(range(1, tick + 1))
+        assert done_read_times(ledger.read()).where(F.col("read_at") >= F.lit(arrived).cast("timestamp")).count() == 1
+
+
+def test_a_reload_cut_off_after_its_claim_is_repeated(spark, sf001, scratch, monkeypatch):
+    tables = Tables(spark, sf001)
+    ledger = finished_week(spark, f"{scratch}/ledger")
     target = DayPartitionedTable(spark, f"{scratch}/target", TRADE_SCHEMA)
 
     def watch():
