@@ -17,7 +17,6 @@ from chunkwise.llm.text import whole, words
 
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
-AT_WORD = r"(?<![^\x20\x09-\x0D])"
 #: Words that running English text can hardly do without.
 STOP_WORDS = ("the", "be", "to", "of", "and", "that", "have", "with")
 
@@ -26,8 +25,6 @@ PATTERNS = {
     "n_symbols": SYMBOLS,
     "n_exclamations": r"!(?=[\x20\x09-\x0D]|$)",
     "n_capital_words": r"(?<![\p{L}])\p{Lu}{2,}+(?![\p{L}])",
-    "n_letter_words": AT_WORD + r"[^\x20\x09-\x0D\p{L}]*+\p{L}",
-    "n_stop_words": rf"(?i){AT_WORD}(?:{'|'.join(STOP_WORDS)})(?![\p{{L}}\p{{N}}])",
     "n_bullet_lines": r"(?<![^\n])[\x20\t]*+[-*\u2022\u2023\u25AA\u25CF](?=[\x20\t])",
     "n_ellipsis_lines": r"(?:\.\.\.|\u2026)[\x20\t\r]*+(?=\n|\z)",
 }
@@ -96,6 +93,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     hashed = lines.select(
         "_id", F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"), *PATTERNS,
+        F.size(F.filter("_words", lambda word: word.rlike(r"\p{L}"))).cast("long").alias("n_letter_words"),
+        F.size(F.filter("_words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.size("_lines").cast("long").alias("n_lines"), F.array_distinct("_lines").alias("_distinct"), "_lines",
         repeated_words("_words").alias("_windows")).select(
         "*", (F.col("n_lines") - F.size("_distinct")).alias("n_dup_lines"), characters("_lines").alias("line_chars"),
