@@ -17,7 +17,7 @@ from chunkwise.llm.text import whole, words
 
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
-#: Words that running English text can hardly do without.
+#: Words that running English text can hardly do without, counted where they stand alone.
 STOP_WORDS = ("the", "be", "to", "of", "and", "that", "have", "with")
 
 #: Measures that count matches in the text: name and pattern.

@@ -237,7 +237,7 @@ FAULTY = {
     "- the first line of the list\n  * another line of that\n\u2022 third one with words": {"bullet_lines"},
     "the start of that story...\nand then it goes on\u2026 \nto the very end of it": {"ellipsis_lines"},
     "the same long line of words\nand one more\nthe same long line of words": {"repeated_windows", "repeated_line_chars"},
-    "the# words$ of% that& text| carry< more> signs* than others should have": {"symbols"},
+    "the words$ of that& text| carry< more> signs* than% others# should have": {"symbols"},
     "THE CAT AND THE DOG sat NEAR THAT old TREE WITH friends": {"capital_words"},
     "the cat! and! the! dog! sat! near that old tree with friends": {"exclamations"},
     "of the " + "x" * 400 + " and that one with some more words here": {"word_length"},
