@@ -12,6 +12,10 @@ brings for a window that was reloaded before is late too, even with that same
 arrival time.  All the windows a batch touches are reloaded together, as one
 backfill batch.
 
+A reload reads and writes whole windows, however few rows are late.  Many small
+micro-batches therefore load a window many times over: read a backlog in few
+large ones (``maxFilesPerTrigger``).
+
 The windows to reload are written down before they are claimed.  A window
 whose reload was cut off (RUNNING) or ended FAILED is therefore reloaded with
 the next batch, or with the same one when it is replayed after a stop.
@@ -44,9 +48,9 @@ def late_windows(batch: DataFrame, job: dict, ledger: DataFrame, reloaded: DataF
     """
     mine = (F.col("job_id") == job["job_id"]) & (F.col("dataset") == job["dataset"])
     done = done_read_times(ledger.where(mine))
-    rows = tag_job_windows(batch, job).select(*WINDOW_KEY, "ingested_at")
-    touched = rows.join(done, WINDOW_KEY).groupBy(F.unix_micros("range_start").alias("s")).agg(
-        F.bool_or(F.col("ingested_at") > F.col("read_at")).alias("late"))
+    latest = tag_job_windows(batch, job).groupBy(*WINDOW_KEY).agg(F.max("ingested_at").alias("latest"))
+    touched = latest.join(done, WINDOW_KEY).select(
+        F.unix_micros("range_start").alias("s"), (F.col("latest") > F.col("read_at")).alias("late"))
     again = reloaded.select("s").distinct().withColumn("again", F.lit(True))
     return [r["s"] for r in touched.join(again, "s", "left").where("late OR again").collect()]
 
